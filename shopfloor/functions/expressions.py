@@ -20,14 +20,11 @@ def col(c) -> Column:
 
 def parse_wire_ts(c) -> Column:
     """Parse a wire timestamp into a UTC instant; NULL unless it has the
-    exact wire form and names a real instant. Independent of the session
-    time zone because the pattern reads the 'Z' designator."""
+    exact wire form and names a real instant. The pattern check comes
+    first, so the fast ISO cast (which reads the 'Z' designator, whatever
+    the session time zone) only sees text of the one allowed shape."""
     s = col(c)
-    six = F.when(F.length(s) == 24, F.concat(F.substring(s, 1, 23), F.lit("000Z"))).otherwise(s)
-    return F.when(
-        s.rlike(WIRE_TS_PATTERN),
-        F.try_to_timestamp(six, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")),
-    )
+    return F.when(s.rlike(WIRE_TS_PATTERN), s.try_cast("timestamp"))
 
 
 def format_wire_ts(c) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import rules, schemas
 from shopfloor.functions.expressions import literal_map, seconds_between, wear
 from shopfloor.operators import sequence
+from shopfloor.session import materialize
 from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
@@ -114,6 +115,7 @@ def fault_episodes(flags: DataFrame, readings: DataFrame, max_gap_s: int = 300,
     long = x.select("metric_id", M, "ts", F.explode(F.array(*parts)).alias("f")).select(
         "metric_id", M, "ts", "f.fault_type", "f.flag", "f.value"
     ).where(F.col("flag").isNotNull())
+    long = materialize(long)
     keys = [M, "fault_type"]
     long = sequence.previous_row(long, keys, ["ts", "metric_id"], ["flag", "ts"], prefix="prev_", bucket_s=bucket_s)
     flagged = long.where(F.col("flag"))

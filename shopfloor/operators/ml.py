@@ -19,6 +19,7 @@ from shopfloor.functions import rules, schemas
 from shopfloor.functions.expressions import seconds_between
 from shopfloor.operators import sequence
 from shopfloor.operators.stats import exact_median
+from shopfloor.session import materialize
 from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
@@ -33,8 +34,9 @@ def outlier_scores(readings: DataFrame) -> DataFrame:
     long = x.select("metric_id", M, "ts", "status", *[F.col(c).cast("double").alias(c) for c in schemas.READINGS]).unpivot(
         ["metric_id", M, "ts", "status"], schemas.READINGS, "sensor", "value"
     )
+    long = materialize(long)
     med = exact_median(long, keys, "value", "med")
-    dev = long.join(med, keys, "inner").withColumn("_dev", F.abs(F.col("value") - F.col("med")))
+    dev = materialize(long.join(med, keys, "inner").withColumn("_dev", F.abs(F.col("value") - F.col("med"))))
     mad = exact_median(dev, keys, "_dev", "mad")
     z = dev.join(mad, keys, "left").select(
         "metric_id",
@@ -49,7 +51,7 @@ def outlier_scores(readings: DataFrame) -> DataFrame:
     wide = z.groupBy("metric_id", M, "ts", "status").pivot("sensor", schemas.READINGS).agg(F.first("z"))
     zs = [F.col(c) for c in schemas.READINGS]
     max_abs = F.greatest(*[F.abs(c) for c in zs])
-    out = x.select("metric_id", M, "ts", "status").join(wide, ["metric_id", M, "ts", "status"], "left")
+    out = long.select("metric_id", M, "ts", "status").distinct().join(wide, ["metric_id", M, "ts", "status"], "left")
     return out.select(
         "metric_id", M, "ts", "status", *[F.col(c).alias(f"z_{c}") for c in schemas.READINGS], max_abs.alias("max_abs_z")
     )

@@ -44,35 +44,35 @@ def sensor_rollup(sm: DataFrame, width_s: int) -> DataFrame:
     return g.select(M, "window_start", end.alias("window_end"), *[c for c in g.columns if c not in (M, "window_start")])
 
 
-def sensor_state_asof(sm: DataFrame, me: DataFrame, iv: DataFrame, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
+def sensor_state_asof(
+    sm: DataFrame,
+    me: DataFrame,
+    iv: DataFrame,
+    bucket_s: int = sequence.DEFAULT_BUCKET_S,
+    carry: list[str] | None = None,
+) -> DataFrame:
     """Each reading with the machine state in force at its time.
 
     An as-of join done as union plus fill-forward: events, run starts and
     readings are ordered per machine by (ts, kind, id) with events and run
-    starts before readings at the same instant, so events win ties."""
+    starts before readings at the same instant, so events win ties. Reading
+    columns named in ``carry`` ride along in the union, so no join back to
+    the readings is needed."""
+    carry = list(carry or [])
+    rd_types = {f.name: f.dataType for f in sm.schema.fields}
+    nulls = [F.lit(None).cast(rd_types[c]).alias(c) for c in carry]
+    ev_t = "struct<status:string,event_id:string>"
     ev = me.select(
-        M,
-        "ts",
-        F.lit(0).alias("_k"),
-        F.col("event_id").alias("_id"),
-        F.struct("status", "event_id").alias("_ev"),
-        F.lit(None).cast("timestamp").alias("_run"),
+        M, "ts", F.lit(0).alias("_k"), F.col("event_id").alias("_id"),
+        F.struct("status", "event_id").alias("_ev"), F.lit(None).cast("timestamp").alias("_run"), *nulls,
     )
     runs = iv.select(
-        M,
-        F.col("start_ts").alias("ts"),
-        F.lit(0).alias("_k"),
-        F.lit("").alias("_id"),
-        F.lit(None).cast("struct<status:string,event_id:string>").alias("_ev"),
-        F.col("start_ts").alias("_run"),
+        M, F.col("start_ts").alias("ts"), F.lit(0).alias("_k"), F.lit("").alias("_id"),
+        F.lit(None).cast(ev_t).alias("_ev"), F.col("start_ts").alias("_run"), *nulls,
     )
     rd = sm.select(
-        M,
-        "ts",
-        F.lit(1).alias("_k"),
-        F.col("metric_id").alias("_id"),
-        F.lit(None).cast("struct<status:string,event_id:string>").alias("_ev"),
-        F.lit(None).cast("timestamp").alias("_run"),
+        M, "ts", F.lit(1).alias("_k"), F.col("metric_id").alias("_id"),
+        F.lit(None).cast(ev_t).alias("_ev"), F.lit(None).cast("timestamp").alias("_run"), *carry,
     )
     u = ev.unionByName(runs).unionByName(rd)
     u = sequence.fill_forward(u, [M], ["ts", "_k", "_id"], ["_ev", "_run"], ["_st", "_since"], bucket_s=bucket_s)
@@ -83,6 +83,7 @@ def sensor_state_asof(sm: DataFrame, me: DataFrame, iv: DataFrame, bucket_s: int
         F.col("_st.status").alias("status"),
         F.col("_st.event_id").alias("event_id"),
         F.col("_since").alias("status_since"),
+        *carry,
     )
 
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
+ACCURACY = 1_000
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", accuracy: int = ACCURACY) -> DataFrame:

@@ -173,8 +173,8 @@ def readings_with_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     """Conformed readings with the state in force at each (``status``)."""
     sm = sensor_metrics(spark, root)
     me = machine_events(spark, root)
-    asof = sensors.sensor_state_asof(sm, me, states.state_intervals(me, as_of))
-    return sensors.with_state(sm, asof)
+    carry = [*schemas.READINGS, "operating_hours"]
+    return sensors.sensor_state_asof(sm, me, states.state_intervals(me, as_of), carry=carry)
 
 
 def run_sensor_rollup_1m(spark: SparkSession, root: str) -> DataFrame:
