@@ -78,6 +78,10 @@ def failure_labels(sm: DataFrame, iv: DataFrame, as_of, horizon_s: int = 3600, b
 
 LOG_FEATURES = ["temperature", "vibration", "pressure", "rpm", "power"]
 
+# Highest healthy temperature and vibration of any state at full wear (running: 45 x 1.2 + 8 and 2.5 x 1.5 + 0.5).
+HEALTHY_MAX_TEMPERATURE = 62.0
+HEALTHY_MAX_VIBRATION = 4.25
+
 
 def fault_classifier(labelled: DataFrame, dim: DataFrame, seed: int = 7) -> DataFrame:
     """Normal versus anomalous per logged reading. Machines whose id ends in
@@ -96,7 +100,19 @@ def fault_classifier(labelled: DataFrame, dim: DataFrame, seed: int = 7) -> Data
         (F.col("rpm") / F.col("rated_speed")).alias("rpm_ratio"),
         F.col("anomalous").cast("double").alias("_y"),
     )
-    feats = LOG_FEATURES + ["max_temperature", "max_vibration", "optimal_pressure", "rated_speed", "temp_ratio", "vib_ratio", "press_ratio", "rpm_ratio"]
+    # One feature shared by all fault types: how many values lie beyond both the machine's limit
+    # and every healthy state's envelope (full wear), so a fault type absent from training can
+    # still score high. Limits alone are not enough: some machines run healthy above their
+    # catalogue vibration maximum.
+    out_of_limits = [
+        (F.col("temperature") >= F.lit(1.05) * F.col("max_temperature")) & (F.col("temperature") > F.lit(HEALTHY_MAX_TEMPERATURE)),
+        (F.col("vibration") >= F.lit(1.1) * F.col("max_vibration")) & (F.col("vibration") > F.lit(HEALTHY_MAX_VIBRATION)),
+        (F.col("pressure") <= F.lit(0.6) * F.col("optimal_pressure")) & (F.col("rpm") > F.lit(0.5) * F.col("rated_speed")),
+        F.col("rpm") > F.floor(F.lit(0.98) * F.col("rated_speed")) + F.lit(1),
+        F.col("power") > F.lit(max(rules.POWER_MAX.values())),
+    ]
+    x = x.withColumn("out_of_limits", sum(F.coalesce(c, F.lit(False)).cast("double") for c in out_of_limits))
+    feats = LOG_FEATURES + ["max_temperature", "max_vibration", "optimal_pressure", "rated_speed", "press_ratio", "rpm_ratio", "out_of_limits"]
     for c in feats:
         x = x.withColumn(c, F.col(c).cast("double"))
     digit = F.substring(F.col(M), -1, 1).cast("int")
