@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.functions import schemas
 from shopfloor.operators import faults, maintenance, ml, production, quality, sensors, states
 from shopfloor.plans import layers, reports
-from shopfloor.session import new_run_folder
+from shopfloor.session import materialize, new_run_folder
 from shopfloor.sources import catalog as cat
 from shopfloor.sources import logs, tables, telemetry, wire
 
@@ -33,16 +33,25 @@ def raws(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {k: raw(spark, root, k) for k in schemas.STREAMS}
 
 
-def machine_events(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.conform_machine_events(raw(spark, root, schemas.MACHINE_EVENTS))
+def machine_events(spark: SparkSession, root: str, reuse: bool = True) -> DataFrame:
+    """Conformed machine events. With ``reuse`` they are written once to the
+    shared checkpoint folder, so a job that reads them in several branches
+    of its plan reads that copy instead of re-running validation and
+    deduplication per branch; single-pass jobs pass ``reuse=False``."""
+    df = telemetry.conform_machine_events(raw(spark, root, schemas.MACHINE_EVENTS))
+    return materialize(df) if reuse else df
 
 
-def sensor_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.conform_sensor_metrics(raw(spark, root, schemas.SENSOR_METRICS))
+def sensor_metrics(spark: SparkSession, root: str, reuse: bool = True) -> DataFrame:
+    """Conformed sensor readings, written once like ``machine_events``."""
+    df = telemetry.conform_sensor_metrics(raw(spark, root, schemas.SENSOR_METRICS))
+    return materialize(df) if reuse else df
 
 
-def quality_events(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.conform_quality_events(raw(spark, root, schemas.QUALITY_EVENTS))
+def quality_events(spark: SparkSession, root: str, reuse: bool = True) -> DataFrame:
+    """Conformed inspections, written once like ``machine_events``."""
+    df = telemetry.conform_quality_events(raw(spark, root, schemas.QUALITY_EVENTS))
+    return materialize(df) if reuse else df
 
 
 def machine_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -69,15 +78,15 @@ def run_validate_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_conform_machine_events(spark: SparkSession, root: str) -> DataFrame:
-    return machine_events(spark, root)
+    return machine_events(spark, root, reuse=False)
 
 
 def run_conform_sensor_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return sensor_metrics(spark, root)
+    return sensor_metrics(spark, root, reuse=False)
 
 
 def run_conform_quality_events(spark: SparkSession, root: str) -> DataFrame:
-    return quality_events(spark, root)
+    return quality_events(spark, root, reuse=False)
 
 
 def run_catalog_load(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +114,7 @@ def run_latest_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def run_transition_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return states.transition_reasons(machine_events(spark, root))
+    return states.transition_reasons(machine_events(spark, root, reuse=False))
 
 
 def run_transition_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -178,15 +187,15 @@ def readings_with_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 
 def run_sensor_rollup_1m(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.sensor_rollup(sensor_metrics(spark, root), 60)
+    return sensors.sensor_rollup(sensor_metrics(spark, root, reuse=False), 60)
 
 
 def run_sensor_rollup_5m(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.sensor_rollup(sensor_metrics(spark, root), 300)
+    return sensors.sensor_rollup(sensor_metrics(spark, root, reuse=False), 300)
 
 
 def run_sensor_rollup_1h(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.sensor_rollup(sensor_metrics(spark, root), 3600)
+    return sensors.sensor_rollup(sensor_metrics(spark, root, reuse=False), 3600)
 
 
 def run_sensor_state_asof(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -195,11 +204,11 @@ def run_sensor_state_asof(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 
 def run_enrich_specs(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.enrich_specs(sensor_metrics(spark, root), machine_dim(spark, root))
+    return sensors.enrich_specs(sensor_metrics(spark, root, reuse=False), machine_dim(spark, root))
 
 
 def run_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.threshold_alerts(sensor_metrics(spark, root), machine_dim(spark, root))
+    return sensors.threshold_alerts(sensor_metrics(spark, root, reuse=False), machine_dim(spark, root))
 
 
 def run_rolling_features(spark: SparkSession, root: str) -> DataFrame:
@@ -207,11 +216,11 @@ def run_rolling_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sensor_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.sensor_percentiles_approx(sensor_metrics(spark, root))
+    return sensors.sensor_percentiles_approx(sensor_metrics(spark, root, reuse=False))
 
 
 def run_approx_reporting_machines(spark: SparkSession, root: str) -> DataFrame:
-    return sensors.approx_reporting_machines(sensor_metrics(spark, root))
+    return sensors.approx_reporting_machines(sensor_metrics(spark, root, reuse=False))
 
 
 def run_energy_by_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -224,15 +233,15 @@ def run_energy_by_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
 
 
 def run_defect_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return quality.defect_breakdown(quality_events(spark, root))
+    return quality.defect_breakdown(quality_events(spark, root, reuse=False))
 
 
 def run_inspector_defects(spark: SparkSession, root: str) -> DataFrame:
-    return quality.inspector_defects(quality_events(spark, root))
+    return quality.inspector_defects(quality_events(spark, root, reuse=False))
 
 
 def run_batch_quality(spark: SparkSession, root: str) -> DataFrame:
-    return quality.batch_quality(quality_events(spark, root))
+    return quality.batch_quality(quality_events(spark, root, reuse=False))
 
 
 def run_inspection_context(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +292,7 @@ def run_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inject_faults(spark: SparkSession, root: str, q: float = 0.2, seed: int = 42) -> DataFrame:
-    return faults.inject_faults(sensor_metrics(spark, root), machine_dim(spark, root), q=q, seed=seed)
+    return faults.inject_faults(sensor_metrics(spark, root, reuse=False), machine_dim(spark, root), q=q, seed=seed)
 
 
 def run_detection_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -356,7 +365,7 @@ def run_degradation_trend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 
 def run_behaviour_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    return ml.behaviour_clusters(sensors.sensor_rollup(sensor_metrics(spark, root), 3600), k=k)
+    return ml.behaviour_clusters(sensors.sensor_rollup(sensor_metrics(spark, root, reuse=False), 3600), k=k)
 
 
 # ---- reports ----------------------------------------------------------------
@@ -388,7 +397,7 @@ def run_data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_assign_shift(spark: SparkSession, root: str) -> DataFrame:
-    return reports.assign_shift(sensor_metrics(spark, root), shift_plan(spark, root))
+    return reports.assign_shift(sensor_metrics(spark, root, reuse=False), shift_plan(spark, root))
 
 
 def run_daily_line_report(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -5,15 +5,14 @@ the old 'maintance' spelling, redelivered copies. ``violations`` lists the
 broken wire rules of a row in a fixed code order; rows without a violation
 are conformed (typed ``ts``, normalised enums) and deduplicated on
 ``(id, machine_id, ts)``, keeping the copy with the earliest ``ingested_at``.
-Deduplication is a hash aggregate with map-side partial aggregation, so
-redelivered copies collapse before the shuffle.
+Deduplication ranks copies within each shuffled message key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import rules, schemas
@@ -65,9 +64,22 @@ def violation_checks(kind: str) -> list[tuple[str, F.Column]]:
     return checks
 
 
+def is_valid(kind: str) -> F.Column:
+    """True when a raw row breaks no wire rule (a plain boolean, so the scan
+    filter stays inside whole-stage code generation)."""
+    broken = None
+    for _, cond in violation_checks(kind):
+        c = F.coalesce(cond, F.lit(False))
+        broken = c if broken is None else (broken | c)
+    return ~broken
+
+
 def with_violations(raw: DataFrame, kind: str) -> DataFrame:
-    """Add ``violations``: the array of broken rule codes (empty when valid)."""
-    arr = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in violation_checks(kind)]))
+    """Add ``violations``: the array of broken rule codes (empty when valid).
+    Built with concat_ws (which skips NULLs) and split rather than a lambda
+    over an array, so it is code-generated."""
+    codes = F.concat_ws(",", *[F.when(cond, F.lit(code)) for code, cond in violation_checks(kind)])
+    arr = F.when(codes == "", F.array().cast("array<string>")).otherwise(F.split(codes, ","))
     return raw.withColumn("violations", arr)
 
 
@@ -110,13 +122,16 @@ def _typed(valid: DataFrame, kind: str) -> DataFrame:
 def dedup_messages(typed: DataFrame, kind: str) -> DataFrame:
     """One row per message (id, machine_id, ts): the copy ingested first.
     Ties on ingested_at are broken by the remaining columns, so the result
-    does not depend on input order."""
+    does not depend on input order.
+
+    Redelivered copies are rare, so a map-side partial aggregate would
+    shrink little and cost a sort in the scan tasks; a rank within the
+    shuffled key keeps the only sort on the parallel side of the shuffle."""
     idc = schemas.ID_COLUMN[kind]
     key = [idc, "machine_id", "ts"]
     rest = [c for c in typed.columns if c not in key and c != "ingested_at"]
-    best = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in rest])).alias("_first")
-    out = typed.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_first.{c}").alias(c) for c in rest], F.col("_first.ingested_at").alias("ingested_at"))
+    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest])
+    return typed.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def _order(df: DataFrame, kind: str) -> DataFrame:
@@ -126,7 +141,7 @@ def _order(df: DataFrame, kind: str) -> DataFrame:
 
 def valid_rows(raw: DataFrame, kind: str) -> DataFrame:
     """Raw rows with no violation."""
-    return with_violations(raw, kind).where(F.size("violations") == 0).drop("violations")
+    return raw.where(is_valid(kind))
 
 
 def conform(raw: DataFrame, kind: str) -> DataFrame:
