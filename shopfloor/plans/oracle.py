@@ -201,3 +201,195 @@ SELECT machine_id, batch_id, count(*) AS inspected, count_if(result = 'ok') AS o
        count_if(result = 'ok') / count(*) < 0.9 AS warning
 FROM qe GROUP BY machine_id, batch_id
 """
+
+_CODES = r"""
+  CASE WHEN coalesce(trim(machine_id), '') = '' THEN 'empty_machine_id' END,
+  CASE WHEN {ts} IS NULL THEN 'bad_timestamp' END,
+  CASE WHEN NOT coalesce(starts_with({id}, '{prefix}'), false) THEN 'bad_id_prefix' END"""
+
+VALIDATION_REPORT = f"""
+WITH m AS (SELECT *, {_TS} AS ts FROM machine_events),
+s AS (SELECT *, {_TS} AS ts FROM sensor_metrics),
+q AS (SELECT *, {_TS} AS ts, lower(trim(result)) AS r FROM quality_events),
+v AS (
+  SELECT 'machine_events' AS stream, event_id AS id, machine_id, timestamp, ingested_at,
+         list_filter([{_CODES.format(ts='ts', id='event_id', prefix='evt-')},
+           CASE WHEN NOT coalesce(event_type IN ('status_change', 'cycle_complete', 'alert'), false) THEN 'unknown_event_type' END,
+           CASE WHEN NOT coalesce(lower(trim(status)) IN {_STATES}, false)
+                  OR (previous_status IS NOT NULL AND lower(trim(previous_status)) NOT IN {_STATES}) THEN 'unknown_status' END],
+           lambda x: x IS NOT NULL) AS violations
+  FROM m
+  UNION ALL
+  SELECT 'sensor_metrics', metric_id, machine_id, timestamp, ingested_at,
+         list_filter([{_CODES.format(ts='ts', id='metric_id', prefix='met_')}], lambda x: x IS NOT NULL)
+  FROM s
+  UNION ALL
+  SELECT 'quality_events', inspection_id, machine_id, timestamp, ingested_at,
+         list_filter([{_CODES.format(ts='ts', id='inspection_id', prefix='qlt_')},
+           CASE WHEN NOT coalesce(r IN ('ok', 'nok'), false) THEN 'unknown_result' END,
+           CASE WHEN defect_severity IS NOT NULL AND defect_severity NOT BETWEEN 1 AND 5 THEN 'bad_severity' END,
+           CASE WHEN r = 'ok' AND (defect_type IS NOT NULL OR defect_severity IS NOT NULL) THEN 'defect_on_ok' END,
+           CASE WHEN r = 'nok' AND (defect_type IS NULL OR defect_severity IS NULL) THEN 'missing_defect' END],
+           lambda x: x IS NOT NULL)
+  FROM q
+)
+SELECT * FROM v WHERE len(violations) > 0
+"""
+
+CATALOG_DIMENSION = """
+SELECT id AS machine_id, trim(name) AS name, upper(trim(type)) AS machine_type, location AS line,
+       coalesce(specs.max_temperature, 85.0) AS max_temperature, coalesce(specs.optimal_temperature, 65.0) AS optimal_temperature,
+       coalesce(specs.max_vibration, 5.0) AS max_vibration, coalesce(specs.optimal_vibration, 1.5) AS optimal_vibration,
+       specs.max_rpm AS max_rpm, specs.optimal_rpm AS optimal_rpm,
+       coalesce(specs.max_pressure, 8.0) AS max_pressure, coalesce(specs.optimal_pressure, 6.5) AS optimal_pressure,
+       specs.cycle_time AS cycle_time, specs.optimal_rpm AS rated_speed,
+       reliability.base_uptime AS base_uptime, reliability.mtbf_hours AS mtbf_hours, reliability.mttr_hours AS mttr_hours,
+       coalesce(reliability.failure_injection_rate, 0.05) AS failure_injection_rate,
+       degradation.temperature_increase_rate AS temperature_increase_rate,
+       degradation.vibration_increase_rate AS vibration_increase_rate,
+       degradation.quality_degradation_rate AS quality_degradation_rate,
+       'operator_' || id AS operator_id, 'day' AS shift, coalesce(len(shift_schedule), 0)::INT AS shift_count
+FROM machine_catalog
+"""
+
+SHIFT_PLAN = """
+SELECT id AS machine_id, (i + 1)::INT AS shift_no,
+       (split_part(s.start, ':', 1)::INT * 60 + split_part(s.start, ':', 2)::INT) AS start_minute,
+       (split_part(s."end", ':', 1)::INT * 60 + split_part(s."end", ':', 2)::INT) AS end_minute,
+       s.efficiency AS efficiency,
+       (split_part(s."end", ':', 1)::INT * 60 + split_part(s."end", ':', 2)::INT)
+         <= (split_part(s.start, ':', 1)::INT * 60 + split_part(s.start, ':', 2)::INT) AS crosses_midnight
+FROM (SELECT id, unnest(shift_schedule) AS s, unnest(range(len(shift_schedule))) AS i FROM machine_catalog)
+"""
+
+LATEST_STATE = f"""
+WITH {_ME_CTE}, {_RUNS_CTE}
+SELECT me.machine_id, arg_max(status, (ts, event_id)) AS status, max(ts) AS last_ts, arg_max(event_id, (ts, event_id)) AS event_id,
+       (SELECT max(start_ts) FROM runs r WHERE r.machine_id = me.machine_id) AS status_since
+FROM me GROUP BY me.machine_id
+"""
+
+TIME_IN_STATE_HOURLY = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+h AS (
+  SELECT r.*, unnest(generate_series(date_trunc('hour', r.start_ts), date_trunc('hour', r.end_ts - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM runs r
+)
+SELECT machine_id, hour_start, status,
+       sum(epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR) - greatest(start_ts, hour_start))) / 1e6 AS seconds
+FROM h GROUP BY ALL HAVING seconds > 0
+"""
+
+THRESHOLD_ALERTS = f"""
+WITH {_SM_CTE},
+k AS ({CATALOG_DIMENSION}),
+x AS (
+  SELECT sm.metric_id, sm.machine_id, sm.ts, 'temperature' AS sensor, temperature AS value, k.max_temperature AS "limit",
+         CASE WHEN temperature > k.max_temperature THEN 'critical' WHEN temperature >= 0.85 * k.max_temperature THEN 'warning' END AS level
+  FROM sm JOIN k USING (machine_id)
+  UNION ALL
+  SELECT sm.metric_id, sm.machine_id, sm.ts, 'vibration', vibration, k.max_vibration,
+         CASE WHEN vibration > k.max_vibration THEN 'critical' WHEN vibration >= 0.80 * k.max_vibration THEN 'warning' END
+  FROM sm JOIN k USING (machine_id)
+)
+SELECT metric_id, machine_id, ts, sensor, value, "limit", value / "limit" AS ratio, level FROM x WHERE level IS NOT NULL
+"""
+
+INSPECTOR_DEFECTS = f"""
+WITH {_QE_CTE},
+tot AS (SELECT inspector_id, count(*) AS inspections FROM qe GROUP BY inspector_id)
+SELECT q.inspector_id, q.defect_type, t.inspections, count(*) AS defects, count(*) / t.inspections AS rate,
+       avg(q.defect_severity) AS mean_severity
+FROM qe q JOIN tot t ON t.inspector_id IS NOT DISTINCT FROM q.inspector_id
+WHERE q.result = 'nok' GROUP BY q.inspector_id, q.defect_type, t.inspections
+UNION ALL
+SELECT t.inspector_id, NULL, t.inspections, coalesce(n.defects, 0), coalesce(n.defects, 0) / t.inspections, n.mean_severity
+FROM tot t LEFT JOIN (
+  SELECT inspector_id, count(*) AS defects, avg(defect_severity) AS mean_severity FROM qe WHERE result = 'nok' GROUP BY inspector_id
+) n ON n.inspector_id IS NOT DISTINCT FROM t.inspector_id
+"""
+
+SENSOR_STATE_ASOF = f"""
+WITH {_ME_CTE}, {_SM_CTE}, {_RUNS_CTE}
+SELECT sm.metric_id, sm.machine_id, sm.ts,
+       (SELECT arg_max(status, (ts, event_id)) FROM me WHERE me.machine_id = sm.machine_id AND me.ts <= sm.ts) AS status,
+       (SELECT arg_max(event_id, (ts, event_id)) FROM me WHERE me.machine_id = sm.machine_id AND me.ts <= sm.ts) AS event_id,
+       (SELECT max(start_ts) FROM runs r WHERE r.machine_id = sm.machine_id AND r.start_ts <= sm.ts) AS status_since
+FROM sm
+"""
+
+INSPECTION_CONTEXT = f"""
+WITH {_QE_CTE}, {_SM_CTE},
+ok AS (SELECT * FROM sm WHERE NOT coalesce(temperature = 0 AND vibration = 0 AND speed_rpm = 0 AND pressure = 0
+                                           AND power_consumption = 0 AND operating_hours = 0, false)),
+c AS (
+  SELECT qe.inspection_id, qe.machine_id, qe.ts, qe.result,
+         (SELECT max_by(struct_pack(reading_ts := ok.ts, metric_id := ok.metric_id, temperature := ok.temperature,
+                                    vibration := ok.vibration, operating_hours := ok.operating_hours), (ok.ts, ok.metric_id))
+          FROM ok WHERE ok.machine_id = qe.machine_id AND ok.ts <= qe.ts) AS r
+  FROM qe
+),
+d AS (SELECT *, CASE WHEN epoch_us(ts - r.reading_ts) <= 600000000 THEN r END AS k FROM c)
+SELECT inspection_id, machine_id, ts, result, k.reading_ts AS reading_ts, k.metric_id AS metric_id, k.temperature AS temperature,
+       k.vibration AS vibration, k.operating_hours AS operating_hours, least(1.0, k.operating_hours / 168.0) AS wear
+FROM d
+"""
+
+WEAR_CURVE = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+c AS (
+  SELECT *, sum(CASE WHEN status = 'running' THEN epoch_us(end_ts - start_ts) ELSE 0 END)
+              OVER (PARTITION BY machine_id ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM runs
+),
+b AS (
+  SELECT *, last_value(CASE WHEN status = 'maintenance' THEN cum END IGNORE NULLS)
+              OVER (PARTITION BY machine_id ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS base
+  FROM c
+)
+SELECT machine_id, start_ts, status, (cum - coalesce(base, 0)) / 3.6e9 AS running_h,
+       least(1.0, (cum - coalesce(base, 0)) / 3.6e9 / 168.0) AS wear, base IS NOT NULL AS since_maintenance
+FROM b
+"""
+
+RELIABILITY_KPIS = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+k AS ({CATALOG_DIMENSION}),
+p AS (SELECT *, lag(status) OVER (PARTITION BY machine_id ORDER BY start_ts) AS prev FROM runs),
+g AS (
+  SELECT machine_id, count_if(status = 'unplanned_downtime' AND prev = 'running') AS failures,
+         sum(CASE WHEN status = 'running' THEN duration_s ELSE 0 END) / 3600.0 AS running_h,
+         avg(CASE WHEN status = 'unplanned_downtime' AND NOT is_open THEN duration_s END) / 3600.0 AS mttr_h,
+         sum(CASE WHEN status = 'running' THEN duration_s ELSE 0 END) / sum(duration_s) AS uptime
+  FROM p GROUP BY machine_id
+)
+SELECT g.machine_id, failures, running_h, CASE WHEN failures > 0 THEN running_h / failures END AS mtbf_h, mttr_h, uptime,
+       k.mtbf_hours AS mtbf_target_h, k.mttr_hours AS mttr_target_h, k.base_uptime
+FROM g LEFT JOIN k USING (machine_id)
+"""
+
+DUPLICATE_REPORT = """
+SELECT 'machine_events' AS stream, event_id AS id, count(*) AS copies,
+       count(DISTINCT (coalesce(machine_id, chr(0)), coalesce(timestamp, chr(0)))) AS messages,
+       count(*) - count(DISTINCT machine_events) AS exact_copies
+FROM machine_events GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'sensor_metrics', metric_id, count(*), count(DISTINCT (coalesce(machine_id, chr(0)), coalesce(timestamp, chr(0)))),
+       count(*) - count(DISTINCT sensor_metrics)
+FROM sensor_metrics GROUP BY metric_id HAVING count(*) > 1
+UNION ALL
+SELECT 'quality_events', inspection_id, count(*), count(DISTINCT (coalesce(machine_id, chr(0)), coalesce(timestamp, chr(0)))),
+       count(*) - count(DISTINCT quality_events)
+FROM quality_events GROUP BY inspection_id HAVING count(*) > 1
+"""
+
+EVENT_TIMELINE = f"""
+WITH {_ME_CTE}, {_SM_CTE}, {_QE_CTE}
+SELECT 'machine_events' AS stream, event_id AS id, machine_id, ts, event_type AS kind, status, cycle_count, NULL::VARCHAR AS result,
+       NULL::DOUBLE AS temperature, NULL::DOUBLE AS vibration, NULL::INT AS speed_rpm, NULL::DOUBLE AS pressure, NULL::DOUBLE AS power_consumption
+FROM me
+UNION ALL
+SELECT 'sensor_metrics', metric_id, machine_id, ts, 'reading', NULL, NULL, NULL, temperature, vibration, speed_rpm, pressure, power_consumption FROM sm
+UNION ALL
+SELECT 'quality_events', inspection_id, machine_id, ts, 'inspection', NULL, cycle_count, result, NULL, NULL, NULL, NULL, NULL FROM qe
+"""

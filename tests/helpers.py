@@ -14,6 +14,9 @@ def to_rows(pdf: pd.DataFrame, key: list[str]) -> list[tuple]:
             pdf[c] = pdf[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             pdf[c] = pdf[c].astype("datetime64[us]")
+    for c in pdf.columns:
+        if pdf[c].dtype == object:
+            pdf[c] = pdf[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v)
     pdf = pdf.sort_values(key, na_position="first").reset_index(drop=True)
     return [tuple(r) for r in pdf.itertuples(index=False)]
 
@@ -21,6 +24,8 @@ def to_rows(pdf: pd.DataFrame, key: list[str]) -> list[tuple]:
 def same_value(a, b, tol=1e-6) -> bool:
     na = a is None or (not isinstance(a, (list, tuple)) and bool(pd.isna(a)))
     nb = b is None or (not isinstance(b, (list, tuple)) and bool(pd.isna(b)))
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return tuple(a) == tuple(b)
     if na or nb:
         return na and nb
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

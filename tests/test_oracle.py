@@ -20,6 +20,19 @@ CASES = [
     ("machine_stats", jobs.run_machine_stats, oracle.MACHINE_STATS, ["machine_id"]),
     ("defect_breakdown", jobs.run_defect_breakdown, oracle.DEFECT_BREAKDOWN, ["defect_type"]),
     ("batch_quality", jobs.run_batch_quality, oracle.BATCH_QUALITY, ["machine_id", "batch_id"]),
+    ("validate_events", jobs.run_validate_events, oracle.VALIDATION_REPORT, ["stream", "id", "machine_id", "timestamp", "ingested_at"]),
+    ("catalog_load", jobs.run_catalog_load, oracle.CATALOG_DIMENSION, ["machine_id"]),
+    ("catalog_shift_plan", jobs.run_catalog_shift_plan, oracle.SHIFT_PLAN, ["machine_id", "shift_no"]),
+    ("latest_state", jobs.run_latest_state, oracle.LATEST_STATE, ["machine_id"]),
+    ("time_in_state_hourly", jobs.run_time_in_state_hourly, oracle.TIME_IN_STATE_HOURLY, ["machine_id", "hour_start", "status"]),
+    ("threshold_alerts", jobs.run_threshold_alerts, oracle.THRESHOLD_ALERTS, ["metric_id", "machine_id", "ts", "sensor"]),
+    ("inspector_defects", jobs.run_inspector_defects, oracle.INSPECTOR_DEFECTS, ["inspector_id", "defect_type"]),
+    ("sensor_state_asof", jobs.run_sensor_state_asof, oracle.SENSOR_STATE_ASOF, ["metric_id", "machine_id", "ts"]),
+    ("inspection_context", jobs.run_inspection_context, oracle.INSPECTION_CONTEXT, ["inspection_id", "machine_id", "ts"]),
+    ("wear_curve", jobs.run_wear_curve, oracle.WEAR_CURVE, ["machine_id", "start_ts"]),
+    ("reliability_kpis", jobs.run_reliability_kpis, oracle.RELIABILITY_KPIS, ["machine_id"]),
+    ("duplicate_report", jobs.run_duplicate_report, oracle.DUPLICATE_REPORT, ["stream", "id"]),
+    ("event_timeline", jobs.run_event_timeline, oracle.EVENT_TIMELINE, ["stream", "id", "machine_id", "ts"]),
 ]
 
 
