@@ -393,3 +393,188 @@ SELECT 'sensor_metrics', metric_id, machine_id, ts, 'reading', NULL, NULL, NULL,
 UNION ALL
 SELECT 'quality_events', inspection_id, machine_id, ts, 'inspection', NULL, cycle_count, result, NULL, NULL, NULL, NULL, NULL FROM qe
 """
+
+
+TRANSITION_REASONS = f"""
+WITH {_ME_CTE},
+f AS (
+  SELECT event_id, machine_id, ts, reason,
+         CASE WHEN reason IS NOT NULL THEN reason
+              WHEN event_type = 'cycle_complete' THEN 'Cycle ' || cycle_count || ' completed'
+              WHEN event_type = 'status_change' AND previous_status IS NOT NULL THEN
+                CASE previous_status || '>' || status
+                  WHEN 'idle>warmup' THEN 'Starting production shift'
+                  WHEN 'warmup>running' THEN 'Machine ready for production'
+                  WHEN 'running>setup' THEN 'Tool change required'
+                  WHEN 'running>planned_downtime' THEN 'Scheduled break'
+                  WHEN 'running>unplanned_downtime' THEN 'Unexpected failure'
+                  WHEN 'running>maintenance' THEN 'Preventive maintenance'
+                  WHEN 'running>cooldown' THEN 'End of shift'
+                  WHEN 'setup>running' THEN 'Setup completed'
+                  WHEN 'planned_downtime>warmup' THEN 'Resuming production'
+                  WHEN 'unplanned_downtime>maintenance' THEN 'Repair needed'
+                  WHEN 'unplanned_downtime>warmup' THEN 'Issue resolved'
+                  WHEN 'maintenance>warmup' THEN 'Maintenance completed'
+                  WHEN 'cooldown>idle' THEN 'Machine stopped'
+                  ELSE 'Transition from ' || previous_status || ' to ' || status END
+         END AS reason_filled
+  FROM me
+)
+SELECT event_id, machine_id, ts, reason_filled, reason IS NULL AND reason_filled IS NOT NULL AS filled FROM f
+"""
+
+# Legal edges of the state graph and the automatic (dwell-expiry) ones, as 'from>to'.
+_LEGAL = (
+    "'idle>warmup', 'idle>maintenance', 'warmup>running', 'warmup>unplanned_downtime', 'running>setup', "
+    "'running>planned_downtime', 'running>unplanned_downtime', 'running>maintenance', 'running>cooldown', "
+    "'setup>running', 'setup>unplanned_downtime', 'planned_downtime>warmup', 'unplanned_downtime>maintenance', "
+    "'unplanned_downtime>warmup', 'maintenance>warmup', 'cooldown>idle'"
+)
+_AUTO = "'idle>warmup', 'warmup>running', 'setup>running', 'planned_downtime>warmup', 'maintenance>warmup', 'cooldown>idle'"
+
+TRANSITION_AUDIT = f"""
+WITH {_ME_CTE},
+p AS (SELECT *, lag(status) OVER (PARTITION BY machine_id ORDER BY ts, event_id) AS last_status FROM me)
+SELECT event_id, machine_id, ts, previous_status, status,
+       coalesce(previous_status || '>' || status IN ({_LEGAL}), false) AS edge_legal,
+       CASE WHEN last_status IS NOT NULL AND last_status IS DISTINCT FROM previous_status THEN 'gap'
+            WHEN coalesce(previous_status || '>' || status IN ({_LEGAL}), false) THEN 'legal' ELSE 'illegal' END AS verdict,
+       coalesce(previous_status || '>' || status IN ({_AUTO}), false) AS automatic
+FROM p WHERE event_type = 'status_change'
+"""
+
+DWELL_AUDIT = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+prof(status, lo, hi) AS (VALUES ('idle', 5, 15), ('warmup', 10, 20), ('running', 30, 120), ('setup', 15, 30),
+  ('planned_downtime', 20, 40), ('unplanned_downtime', 25, 60), ('maintenance', 40, 80), ('cooldown', 10, 20))
+SELECT machine_id, start_ts, runs.status, duration_s,
+       CASE WHEN duration_s < lo THEN 'short' WHEN duration_s > hi + 5 THEN 'overrun' ELSE 'normal' END AS verdict,
+       CASE WHEN hi = 0 THEN 0.0 ELSE least(1.0, duration_s / hi) END AS progress
+FROM runs JOIN prof USING (status) WHERE NOT is_open
+"""
+
+TRANSITION_MATRIX = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+pairs AS (SELECT status AS from_status, lead(status) OVER (PARTITION BY machine_id ORDER BY start_ts) AS to_status FROM runs),
+c AS (SELECT from_status, to_status, count(*) AS transitions FROM pairs WHERE to_status IS NOT NULL GROUP BY ALL),
+h AS (SELECT status AS from_status, sum(duration_s) / 3600.0 AS hours FROM runs GROUP BY ALL)
+SELECT c.from_status, to_status, transitions, transitions / sum(transitions) OVER (PARTITION BY c.from_status) AS share,
+       transitions / h.hours AS rate_per_hour
+FROM c JOIN h USING (from_status)
+"""
+
+DOWNTIME_PARETO = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+s AS (
+  SELECT machine_id, coalesce(trim(split_part(reason, ': ', 1)), '(none)') AS reason, duration_s FROM runs
+  WHERE status IN ('setup', 'planned_downtime', 'unplanned_downtime', 'maintenance')
+),
+g AS (SELECT machine_id, reason, count(*) AS stops, sum(duration_s) AS lost_s FROM s GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY lost_s DESC, reason) AS rank,
+         sum(lost_s) OVER (PARTITION BY machine_id ORDER BY lost_s DESC, reason ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(lost_s) OVER (PARTITION BY machine_id) AS tot
+  FROM g
+)
+SELECT machine_id, rank::INT AS rank, reason, stops, lost_s, cum / tot AS cumulative_share FROM r WHERE rank <= 3
+"""
+
+_HOUR_OEE = OEE_BY_MACHINE_SHIFT.replace(_SHIFT.format(c="r.start_ts"), "date_trunc('hour', r.start_ts)")
+_HOUR_OEE = _HOUR_OEE.replace(_SHIFT.format(c="(r.end_ts - INTERVAL 1 MICROSECOND)"), "date_trunc('hour', r.end_ts - INTERVAL 1 MICROSECOND)")
+_HOUR_OEE = _HOUR_OEE.replace(_SHIFT.format(c="ts"), "date_trunc('hour', ts)").replace("INTERVAL 8 HOUR", "INTERVAL 1 HOUR")
+_HOUR_OEE = _HOUR_OEE.replace("CASE hour(shift_start) WHEN 6 THEN 1 WHEN 14 THEN 2 ELSE 3 END AS shift_no,", "")
+OEE_BY_MACHINE_HOUR = f"SELECT * RENAME (shift_start AS hour_start) FROM ({_HOUR_OEE})"
+
+FLEET_SUMMARY = f"""
+SELECT count(*) AS machines, sum(total_cycles)::BIGINT AS total_cycles, (sum(good_parts) + sum(bad_parts))::BIGINT AS inspected,
+       sum(good_parts)::BIGINT AS good_parts, sum(bad_parts)::BIGINT AS bad_parts,
+       CASE WHEN sum(good_parts) + sum(bad_parts) = 0 THEN 0.0
+            ELSE round(100.0 * sum(good_parts) / (sum(good_parts) + sum(bad_parts)), 2) END AS quality_rate
+FROM ({MACHINE_STATS})
+"""
+
+HOURLY_THROUGHPUT = f"""
+WITH {_ME_CTE}, {_QE_CTE}, {_RUNS_CTE}, {_CYCLES_CTE},
+h AS (
+  SELECT r.*, unnest(generate_series(date_trunc('hour', r.start_ts), date_trunc('hour', r.end_ts - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM runs r WHERE status = 'running'
+),
+r AS (
+  SELECT machine_id, hour_start, sum(epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR) - greatest(start_ts, hour_start))) / 1e6 AS run_s
+  FROM h GROUP BY ALL HAVING run_s > 0
+),
+c AS (SELECT machine_id, date_trunc('hour', ts) AS hour_start, sum(cycles) AS cycles FROM cyc GROUP BY ALL),
+x AS (SELECT * FROM c FULL JOIN r USING (machine_id, hour_start))
+SELECT x.machine_id, hour_start, coalesce(cycles, 0)::BIGINT AS cycles, coalesce(run_s, 0.0) AS run_s,
+       coalesce(run_s, 0.0) / k.specs.cycle_time AS ideal_cycles
+FROM x LEFT JOIN machine_catalog k ON k.id = x.machine_id
+"""
+
+ROLLING_FEATURES = f"""
+WITH {_SM_CTE}
+SELECT metric_id, machine_id, ts,
+       avg(temperature) OVER w5 AS temp_mean_5m, stddev_samp(temperature) OVER w5 AS temp_std_5m,
+       avg(vibration) OVER w5 AS vib_mean_5m, stddev_samp(vibration) OVER w5 AS vib_std_5m,
+       avg(temperature) OVER w60 AS temp_mean_1h, avg(vibration) OVER w60 AS vib_mean_1h, avg(power_consumption) OVER w60 AS power_mean_1h,
+       temperature - lag(temperature) OVER wl AS temp_delta, vibration - lag(vibration) OVER wl AS vib_delta
+FROM sm
+WINDOW w5 AS (PARTITION BY machine_id ORDER BY epoch_us(ts) RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW),
+       w60 AS (PARTITION BY machine_id ORDER BY epoch_us(ts) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+       wl AS (PARTITION BY machine_id ORDER BY ts, metric_id)
+"""
+
+MAINTENANCE_DUE = f"""
+WITH {_SM_CTE},
+r AS (
+  SELECT machine_id, ts, metric_id, operating_hours,
+         lag(operating_hours) OVER (PARTITION BY machine_id ORDER BY ts, metric_id) AS prev
+  FROM sm
+  WHERE operating_hours IS NOT NULL AND NOT coalesce(temperature = 0 AND vibration = 0 AND speed_rpm = 0 AND pressure = 0
+                                                     AND power_consumption = 0 AND operating_hours = 0, false)
+),
+seg AS (SELECT machine_id, max((ts, metric_id)) FILTER (WHERE prev IS NULL OR operating_hours < prev) AS s,
+               arg_max(operating_hours, (ts, metric_id)) AS latest FROM r GROUP BY machine_id),
+cr AS (SELECT r.machine_id, min(r.ts) AS crossed_at FROM r JOIN seg USING (machine_id)
+       WHERE (r.ts, r.metric_id) >= seg.s AND r.operating_hours >= 159.6 GROUP BY r.machine_id)
+SELECT machine_id, latest AS latest_hours, least(1.0, latest / 168.0) AS wear, least(1.0, latest / 168.0) >= 0.95 AS due,
+       crossed_at, greatest(0.0, 159.6 - latest) AS hours_left
+FROM seg LEFT JOIN cr USING (machine_id)
+"""
+
+ALERT_EPISODES = f"""
+WITH a AS ({THRESHOLD_ALERTS}),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY machine_id, sensor ORDER BY ts, metric_id) AS prev FROM a),
+e AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts - prev) > 300000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY machine_id, sensor ORDER BY ts, metric_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM p)
+SELECT machine_id, sensor, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS alerts, count_if(level = 'critical') AS critical,
+       max(ratio) AS peak_ratio
+FROM e GROUP BY machine_id, sensor, ep
+"""
+
+FAILURE_LABELS = f"""
+WITH {_ME_CTE}, {_SM_CTE}, {_RUNS_CTE},
+x AS (
+  SELECT metric_id, machine_id, ts,
+         (SELECT min(start_ts) FROM runs r WHERE r.machine_id = sm.machine_id AND r.status = 'unplanned_downtime' AND r.start_ts > sm.ts)
+           AS next_failure_ts
+  FROM sm
+)
+SELECT *, epoch_us(next_failure_ts - ts) / 1e6 AS time_to_failure_s,
+       CASE WHEN epoch_us(next_failure_ts - ts) <= 3600000000 THEN true
+            WHEN epoch_us({_AS_OF} - ts) >= 3600000000 THEN false END AS fails_within_1h
+FROM x
+"""
+
+ASSIGN_SHIFT = f"""
+WITH {_SM_CTE},
+p AS ({SHIFT_PLAN}),
+x AS (SELECT *, epoch_us(ts) // 1000000 % 86400 AS sec FROM sm)
+SELECT x.metric_id, x.machine_id, x.ts, p.shift_no,
+       CASE WHEN p.shift_no IS NOT NULL THEN
+         date_trunc('day', x.ts) + to_seconds(p.start_minute * 60)
+         - CASE WHEN p.crosses_midnight AND x.sec < p.end_minute * 60 THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END END AS shift_start,
+       p.efficiency
+FROM x LEFT JOIN p ON p.machine_id = x.machine_id AND (
+  (NOT p.crosses_midnight AND x.sec >= p.start_minute * 60 AND x.sec < p.end_minute * 60)
+  OR (p.crosses_midnight AND (x.sec >= p.start_minute * 60 OR x.sec < p.end_minute * 60)))
+"""

@@ -33,6 +33,19 @@ CASES = [
     ("reliability_kpis", jobs.run_reliability_kpis, oracle.RELIABILITY_KPIS, ["machine_id"]),
     ("duplicate_report", jobs.run_duplicate_report, oracle.DUPLICATE_REPORT, ["stream", "id"]),
     ("event_timeline", jobs.run_event_timeline, oracle.EVENT_TIMELINE, ["stream", "id", "machine_id", "ts"]),
+    ("transition_reasons", jobs.run_transition_reasons, oracle.TRANSITION_REASONS, ["event_id", "machine_id", "ts"]),
+    ("transition_audit", jobs.run_transition_audit, oracle.TRANSITION_AUDIT, ["event_id", "machine_id", "ts"]),
+    ("dwell_audit", jobs.run_dwell_audit, oracle.DWELL_AUDIT, ["machine_id", "start_ts"]),
+    ("transition_matrix", jobs.run_transition_matrix, oracle.TRANSITION_MATRIX, ["from_status", "to_status"]),
+    ("downtime_pareto", jobs.run_downtime_pareto, oracle.DOWNTIME_PARETO, ["machine_id", "rank"]),
+    ("oee_hourly", jobs.run_oee_hourly, oracle.OEE_BY_MACHINE_HOUR, ["machine_id", "hour_start"]),
+    ("fleet_summary", jobs.run_fleet_summary, oracle.FLEET_SUMMARY, ["machines"]),
+    ("hourly_throughput", jobs.run_hourly_throughput, oracle.HOURLY_THROUGHPUT, ["machine_id", "hour_start"]),
+    ("rolling_features", jobs.run_rolling_features, oracle.ROLLING_FEATURES, ["metric_id", "machine_id", "ts"]),
+    ("maintenance_due", jobs.run_maintenance_due, oracle.MAINTENANCE_DUE, ["machine_id"]),
+    ("alert_episodes", jobs.run_alert_episodes, oracle.ALERT_EPISODES, ["machine_id", "sensor", "start_ts"]),
+    ("failure_labels", jobs.run_failure_labels, oracle.FAILURE_LABELS, ["metric_id", "machine_id", "ts"]),
+    ("assign_shift", jobs.run_assign_shift, oracle.ASSIGN_SHIFT, ["metric_id", "machine_id", "ts"]),
 ]
 
 
