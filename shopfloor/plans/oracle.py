@@ -578,3 +578,134 @@ FROM x LEFT JOIN p ON p.machine_id = x.machine_id AND (
   (NOT p.crosses_midnight AND x.sec >= p.start_minute * 60 AND x.sec < p.end_minute * 60)
   OR (p.crosses_midnight AND (x.sec >= p.start_minute * 60 OR x.sec < p.end_minute * 60)))
 """
+
+LATE_ARRIVAL_REPORT = f"""
+WITH {_ME_CTE}, {_SM_CTE}, {_QE_CTE},
+x AS (
+  SELECT 'machine_events' AS stream, ts, epoch_us(ingested_at - ts) / 1e6 AS lat FROM me
+  UNION ALL SELECT 'sensor_metrics', ts, epoch_us(ingested_at - ts) / 1e6 FROM sm
+  UNION ALL SELECT 'quality_events', ts, epoch_us(ingested_at - ts) / 1e6 FROM qe
+),
+r AS (
+  SELECT stream, date_trunc('hour', ts) AS hour_start, lat,
+         row_number() OVER (PARTITION BY stream, date_trunc('hour', ts) ORDER BY lat) AS rn,
+         count(*) OVER (PARTITION BY stream, date_trunc('hour', ts)) AS n
+  FROM x
+)
+SELECT stream, hour_start, count(*) AS rows, count_if(lat > 600) AS late_10m, count_if(lat > 3600) AS late_1h,
+       max(lat) AS max_lateness_s, max(CASE WHEN rn = ceil(0.99 * n) THEN lat END) AS p99_lateness_s
+FROM r GROUP BY stream, hour_start
+"""
+
+DATA_QUALITY_SCORECARD = f"""
+WITH v AS ({VALIDATION_REPORT}),
+raw AS (
+  SELECT 'machine_events' AS stream, event_id AS id, machine_id, timestamp, ingested_at, NULL::BOOLEAN AS null_any, {_TS} AS ts
+  FROM machine_events
+  UNION ALL SELECT 'sensor_metrics', metric_id, machine_id, timestamp, ingested_at,
+    temperature IS NULL OR vibration IS NULL OR speed_rpm IS NULL OR pressure IS NULL OR power_consumption IS NULL, {_TS} FROM sensor_metrics
+  UNION ALL SELECT 'quality_events', inspection_id, machine_id, timestamp, ingested_at, NULL, {_TS} FROM quality_events
+),
+bad AS (SELECT stream, id, machine_id, timestamp, ingested_at, count(*) AS n FROM v GROUP BY ALL),
+t AS (
+  SELECT r.*, b.n IS NOT NULL AS quarantined FROM raw r
+  LEFT JOIN bad b ON b.stream = r.stream AND b.id IS NOT DISTINCT FROM r.id AND b.machine_id IS NOT DISTINCT FROM r.machine_id
+       AND b.timestamp IS NOT DISTINCT FROM r.timestamp AND b.ingested_at IS NOT DISTINCT FROM r.ingested_at
+),
+d AS (
+  SELECT stream, machine_id, sum(c - 1) AS duplicates FROM (
+    SELECT stream, id, machine_id, ts, count(*) AS c FROM t WHERE NOT quarantined GROUP BY ALL) GROUP BY ALL
+)
+SELECT t.stream, t.machine_id, count(*) AS raw_rows, count_if(quarantined) AS quarantined,
+       coalesce(any_value(d.duplicates), 0)::BIGINT AS duplicates,
+       count_if(NOT quarantined AND epoch_us(ingested_at - ts) > 600000000) AS late_10m,
+       count_if(regexp_matches(t.timestamp, '\\.\\d{{3}}Z$')) AS ms_stamps, count_if(coalesce(null_any, false)) AS null_readings
+FROM t LEFT JOIN d ON d.stream = t.stream AND d.machine_id IS NOT DISTINCT FROM t.machine_id
+GROUP BY t.stream, t.machine_id
+"""
+
+_STATE_READINGS = f"""
+{_ME_CTE}, {_SM_CTE}, {_RUNS_CTE},
+rs AS (
+  SELECT sm.*, (SELECT arg_max(status, (ts, event_id)) FROM me WHERE me.machine_id = sm.machine_id AND me.ts <= sm.ts) AS status
+  FROM sm
+),
+k AS ({CATALOG_DIMENSION})"""
+
+ENERGY_BY_STATE = f"""
+WITH {_STATE_READINGS},
+h AS (SELECT *, lead(ts) OVER (PARTITION BY machine_id ORDER BY ts, metric_id) AS nxt FROM rs)
+SELECT machine_id, {_SHIFT.format(c='ts')} AS shift_start, status, count(*) AS readings,
+       sum(coalesce(power_consumption * least(epoch_us(nxt - ts) / 1e6, 600.0) / 3600.0, 0.0)) AS kwh
+FROM h GROUP BY ALL
+"""
+
+RULE_FAULT_FLAGS = f"""
+WITH {_STATE_READINGS},
+x AS (SELECT rs.*, k.max_temperature, k.max_vibration, k.optimal_pressure, k.rated_speed FROM rs LEFT JOIN k USING (machine_id)),
+f AS (
+  SELECT metric_id, machine_id, ts, status,
+         temperature >= 1.05 * max_temperature AS temperature_spike,
+         vibration >= 1.1 * max_vibration AS vibration_anomaly,
+         CASE WHEN status IS NOT NULL AND pressure IS NOT NULL AND optimal_pressure IS NOT NULL
+              THEN status = 'running' AND pressure <= 0.6 * optimal_pressure END AS pressure_drop,
+         CASE WHEN status = 'running' THEN speed_rpm < floor(0.9 * rated_speed) OR speed_rpm > floor(0.98 * rated_speed)
+              WHEN status = 'warmup' THEN speed_rpm < 0 OR speed_rpm > floor(0.5 * rated_speed)
+              WHEN status IN ('setup', 'cooldown') THEN speed_rpm < 0 OR speed_rpm > floor(0.3 * rated_speed)
+              WHEN status IS NOT NULL THEN speed_rpm <> 0 END AS speed_fluctuation,
+         power_consumption > CASE status WHEN 'idle' THEN 2 WHEN 'warmup' THEN 15 WHEN 'running' THEN 20 WHEN 'setup' THEN 8
+                                 WHEN 'planned_downtime' THEN 1 WHEN 'unplanned_downtime' THEN 1 WHEN 'maintenance' THEN 0.5
+                                 WHEN 'cooldown' THEN 5 END AS power_surge
+  FROM x
+)
+SELECT *, coalesce(temperature_spike, false) OR coalesce(vibration_anomaly, false) OR coalesce(pressure_drop, false)
+          OR coalesce(speed_fluctuation, false) OR coalesce(power_surge, false) AS any_fault
+FROM f
+"""
+
+FAULT_EPISODES = f"""
+WITH fl AS ({RULE_FAULT_FLAGS}),
+{_SM_CTE},
+j AS (SELECT fl.*, sm.temperature, sm.vibration, sm.speed_rpm, sm.pressure, sm.power_consumption FROM fl JOIN sm USING (metric_id, machine_id, ts)),
+l AS (
+  SELECT metric_id, machine_id, ts, 'temperature_spike' AS fault_type, temperature_spike AS flag, temperature AS value FROM j
+  UNION ALL SELECT metric_id, machine_id, ts, 'vibration_anomaly', vibration_anomaly, vibration FROM j
+  UNION ALL SELECT metric_id, machine_id, ts, 'pressure_drop', pressure_drop, pressure FROM j
+  UNION ALL SELECT metric_id, machine_id, ts, 'speed_fluctuation', speed_fluctuation, speed_rpm FROM j
+  UNION ALL SELECT metric_id, machine_id, ts, 'power_surge', power_surge, power_consumption FROM j
+),
+p AS (
+  SELECT *, lag(flag) OVER w AS pflag, lag(ts) OVER w AS pts FROM l WHERE flag IS NOT NULL
+  WINDOW w AS (PARTITION BY machine_id, fault_type ORDER BY ts, metric_id)
+),
+e AS (
+  SELECT *, sum(CASE WHEN NOT coalesce(pflag, false) OR epoch_us(ts - pts) > 300000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY machine_id, fault_type ORDER BY ts, metric_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM p WHERE flag
+)
+SELECT machine_id, fault_type, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings,
+       CASE WHEN fault_type = 'pressure_drop' THEN min(value) ELSE max(value) END AS peak
+FROM e GROUP BY machine_id, fault_type, ep
+"""
+
+OUTLIER_SCORES = f"""
+WITH {_STATE_READINGS},
+l AS (
+  SELECT metric_id, machine_id, ts, status, s.sensor, s.value FROM rs,
+  LATERAL (VALUES ('temperature', temperature), ('vibration', vibration), ('speed_rpm', speed_rpm::DOUBLE),
+                  ('pressure', pressure), ('power_consumption', power_consumption)) s(sensor, value)
+  WHERE status IS NOT NULL
+),
+m AS (SELECT machine_id, status, sensor, median(value) AS med FROM l GROUP BY ALL),
+d AS (SELECT l.*, m.med, abs(l.value - m.med) AS dev FROM l JOIN m USING (machine_id, status, sensor)),
+a AS (SELECT machine_id, status, sensor, median(dev) AS mad FROM d GROUP BY ALL),
+z AS (SELECT d.*, CASE WHEN value IS NOT NULL AND mad <> 0 THEN (value - med) / (1.4826 * mad) END AS z FROM d JOIN a USING (machine_id, status, sensor)),
+w AS (
+  SELECT metric_id, machine_id, ts, status,
+         max(z) FILTER (WHERE sensor = 'temperature') AS z_temperature, max(z) FILTER (WHERE sensor = 'vibration') AS z_vibration,
+         max(z) FILTER (WHERE sensor = 'speed_rpm') AS z_speed_rpm, max(z) FILTER (WHERE sensor = 'pressure') AS z_pressure,
+         max(z) FILTER (WHERE sensor = 'power_consumption') AS z_power_consumption
+  FROM z GROUP BY ALL
+)
+SELECT *, greatest(abs(z_temperature), abs(z_vibration), abs(z_speed_rpm), abs(z_pressure), abs(z_power_consumption)) AS max_abs_z FROM w
+"""

@@ -46,6 +46,12 @@ CASES = [
     ("alert_episodes", jobs.run_alert_episodes, oracle.ALERT_EPISODES, ["machine_id", "sensor", "start_ts"]),
     ("failure_labels", jobs.run_failure_labels, oracle.FAILURE_LABELS, ["metric_id", "machine_id", "ts"]),
     ("assign_shift", jobs.run_assign_shift, oracle.ASSIGN_SHIFT, ["metric_id", "machine_id", "ts"]),
+    ("late_arrival_report", jobs.run_late_arrival_report, oracle.LATE_ARRIVAL_REPORT, ["stream", "hour_start"]),
+    ("data_quality_scorecard", jobs.run_data_quality_scorecard, oracle.DATA_QUALITY_SCORECARD, ["stream", "machine_id"]),
+    ("energy_by_state", jobs.run_energy_by_state, oracle.ENERGY_BY_STATE, ["machine_id", "shift_start", "status"]),
+    ("rule_fault_flags", jobs.run_rule_fault_flags, oracle.RULE_FAULT_FLAGS, ["metric_id", "machine_id", "ts"]),
+    ("fault_episodes", jobs.run_fault_episodes, oracle.FAULT_EPISODES, ["machine_id", "fault_type", "start_ts"]),
+    ("outlier_scores", jobs.run_outlier_scores, oracle.OUTLIER_SCORES, ["metric_id", "machine_id", "ts"]),
 ]
 
 
