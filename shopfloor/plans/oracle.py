@@ -709,3 +709,190 @@ w AS (
 )
 SELECT *, greatest(abs(z_temperature), abs(z_vibration), abs(z_speed_rpm), abs(z_pressure), abs(z_power_consumption)) AS max_abs_z FROM w
 """
+
+_LOG_T = r"(\d{2}:\d{2}:\d{2})"
+_LOG_M = r"([^\s:|\[\]]+)"
+_LOG_N = r"(-?\d+(?:\.\d+)?)"
+_P_TRANSITION = rf"^\[{_LOG_T}\] {_LOG_M}: (\S+) -> (\S+) \(Reason: (.*)\)$"
+_P_CYCLE = rf"^\[{_LOG_T}\] {_LOG_M}: Cycle #(\d+) completed$"
+_P_OK = rf"^\[OK\] \[{_LOG_T}\] {_LOG_M}: Quality check OK$"
+_P_NOK = rf"^\[NOK\] \[{_LOG_T}\] {_LOG_M}: Quality check NOK - (\S+) \(severity: (\d+)\)$"
+_P_HEADER = rf"^\[SENSORS\] \[{_LOG_T}\] metrics collected:$"
+_P_READING = (
+    rf"^\s+{_LOG_M}\s*\|\s*Temp:\s*{_LOG_N}C\s*\|\s*Vib:\s*{_LOG_N}mm/s\s*\|\s*Press:\s*{_LOG_N}bar\s*"
+    rf"\|\s*RPM:\s*(-?\d+)\s*\|\s*Power:\s*{_LOG_N}kW\s*$"
+)
+_P_START = rf"^\[ANOMALY INJECTED\] {_LOG_M}: (\S+) for (\d+)s$"
+_P_END = rf"^\[ANOMALY ENDED\] {_LOG_M}: (.*)$"
+
+
+def _q(p: str) -> str:
+    return "'" + p.replace("'", "''") + "'"
+
+
+def _st(c: str) -> str:
+    return f"CASE WHEN lower({c}) = 'maintance' THEN 'maintenance' ELSE lower({c}) END"
+
+
+CONSOLE_LOG_PARSE = f"""
+WITH k AS (
+  SELECT run_id, line_no, line,
+    CASE WHEN regexp_matches(line, {_q(_P_TRANSITION)}) THEN 'transition'
+         WHEN regexp_matches(line, {_q(_P_CYCLE)}) THEN 'cycle'
+         WHEN regexp_matches(line, {_q(_P_OK)}) OR regexp_matches(line, {_q(_P_NOK)}) THEN 'quality'
+         WHEN regexp_matches(line, {_q(_P_HEADER)}) THEN 'header'
+         WHEN regexp_matches(line, {_q(_P_READING)}) THEN 'reading'
+         WHEN regexp_matches(line, {_q(_P_START)}) THEN 'fault_start'
+         WHEN regexp_matches(line, {_q(_P_END)}) THEN 'fault_end' END AS kind,
+    regexp_matches(line, {_q(_P_NOK)}) AS nok
+  FROM console_logs
+),
+p AS (
+  SELECT run_id, line_no, kind,
+    CASE kind WHEN 'transition' THEN regexp_extract(line, {_q(_P_TRANSITION)}, 1) WHEN 'cycle' THEN regexp_extract(line, {_q(_P_CYCLE)}, 1)
+              WHEN 'quality' THEN CASE WHEN nok THEN regexp_extract(line, {_q(_P_NOK)}, 1) ELSE regexp_extract(line, {_q(_P_OK)}, 1) END
+              WHEN 'header' THEN regexp_extract(line, {_q(_P_HEADER)}, 1) END AS own_clock,
+    CASE kind WHEN 'transition' THEN regexp_extract(line, {_q(_P_TRANSITION)}, 2) WHEN 'cycle' THEN regexp_extract(line, {_q(_P_CYCLE)}, 2)
+              WHEN 'quality' THEN CASE WHEN nok THEN regexp_extract(line, {_q(_P_NOK)}, 2) ELSE regexp_extract(line, {_q(_P_OK)}, 2) END
+              WHEN 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 1) WHEN 'fault_start' THEN regexp_extract(line, {_q(_P_START)}, 1)
+              WHEN 'fault_end' THEN regexp_extract(line, {_q(_P_END)}, 1) END AS machine_id,
+    CASE WHEN kind = 'transition' THEN {_st("regexp_extract(line, " + _q(_P_TRANSITION) + ", 3)")} END AS from_status,
+    CASE WHEN kind = 'transition' THEN {_st("regexp_extract(line, " + _q(_P_TRANSITION) + ", 4)")} END AS to_status,
+    CASE WHEN kind = 'transition' THEN regexp_extract(line, {_q(_P_TRANSITION)}, 5) END AS reason,
+    CASE WHEN kind = 'cycle' THEN regexp_extract(line, {_q(_P_CYCLE)}, 3)::BIGINT END AS cycle_no,
+    CASE WHEN kind = 'quality' THEN CASE WHEN nok THEN 'nok' ELSE 'ok' END END AS result,
+    CASE WHEN kind = 'quality' AND nok THEN regexp_extract(line, {_q(_P_NOK)}, 3) END AS defect_type,
+    CASE WHEN kind = 'quality' AND nok THEN regexp_extract(line, {_q(_P_NOK)}, 4)::INT END AS severity,
+    CASE WHEN kind = 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 2)::DOUBLE END AS temperature,
+    CASE WHEN kind = 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 3)::DOUBLE END AS vibration,
+    CASE WHEN kind = 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 4)::DOUBLE END AS pressure,
+    CASE WHEN kind = 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 5)::INT END AS rpm,
+    CASE WHEN kind = 'reading' THEN regexp_extract(line, {_q(_P_READING)}, 6)::DOUBLE END AS power,
+    CASE WHEN kind = 'fault_start' THEN regexp_extract(line, {_q(_P_START)}, 2) END AS fault_type,
+    CASE WHEN kind = 'fault_start' THEN regexp_extract(line, {_q(_P_START)}, 3)::INT END AS fault_duration_s
+  FROM k WHERE kind IS NOT NULL
+)
+SELECT run_id, line_no, kind,
+       CASE WHEN kind = 'reading' THEN last_value(CASE WHEN kind = 'header' THEN own_clock END IGNORE NULLS)
+              OVER (PARTITION BY run_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) ELSE own_clock END AS clock,
+       machine_id, from_status, to_status, reason, cycle_no, result, defect_type, severity, temperature, vibration, pressure, rpm,
+       power, fault_type, fault_duration_s
+FROM p
+"""
+
+_EPISODES = f"""
+parsed AS ({CONSOLE_LOG_PARSE}),
+st AS (SELECT * FROM parsed WHERE kind = 'fault_start'),
+b AS (
+  SELECT st.run_id, st.machine_id, st.fault_type, st.fault_duration_s AS declared_s, st.line_no AS start_line,
+         (SELECT min(e.line_no) FROM parsed e WHERE e.kind = 'fault_end' AND e.run_id = st.run_id AND e.machine_id = st.machine_id
+            AND e.line_no > st.line_no) AS end_line
+  FROM st
+),
+c AS (
+  SELECT b.*, (SELECT min(r.line_no) FROM parsed r WHERE r.kind = 'reading' AND r.run_id = b.run_id AND r.machine_id = b.machine_id
+                 AND r.line_no > b.end_line) AS cover_end
+  FROM b
+)"""
+
+LOG_FAULT_LABELS = f"""
+WITH {_EPISODES}
+SELECT run_id, machine_id, fault_type, declared_s, start_line, end_line,
+       (SELECT count(*) FROM parsed r WHERE r.kind = 'reading' AND r.run_id = c.run_id AND r.machine_id = c.machine_id
+          AND r.line_no > c.start_line AND (c.cover_end IS NULL OR r.line_no <= c.cover_end)) AS readings
+FROM c
+"""
+
+LOG_LABELLED_READINGS = f"""
+WITH {_EPISODES},
+r AS (SELECT * FROM parsed WHERE kind = 'reading'),
+lab AS (
+  SELECT r.run_id, r.line_no,
+         (SELECT arg_max(c.fault_type, c.start_line) FROM c WHERE c.run_id = r.run_id AND c.machine_id = r.machine_id
+            AND c.start_line < r.line_no) AS ft,
+         (SELECT arg_max(coalesce(c.cover_end, 9223372036854775807), c.start_line) FROM c WHERE c.run_id = r.run_id
+            AND c.machine_id = r.machine_id AND c.start_line < r.line_no) AS ce
+  FROM r
+)
+SELECT r.run_id, r.line_no, r.machine_id, r.clock, r.temperature, r.vibration, r.pressure, r.rpm, r.power,
+       CASE WHEN lab.ft IS NOT NULL AND r.line_no <= lab.ce THEN lab.ft ELSE 'normal' END AS label,
+       (lab.ft IS NOT NULL AND r.line_no <= lab.ce) AS anomalous
+FROM r JOIN lab USING (run_id, line_no)
+"""
+
+OEE_ROLLUP = f"""
+WITH o AS ({OEE_BY_MACHINE_SHIFT}),
+k AS ({CATALOG_DIMENSION}),
+p AS ({SHIFT_PLAN}),
+e AS (SELECT machine_id, start_minute, avg(efficiency) AS efficiency FROM p GROUP BY ALL),
+m AS (
+  SELECT o.*, k.line, k.machine_type, e.efficiency FROM o JOIN k USING (machine_id)
+  LEFT JOIN e ON e.machine_id = o.machine_id AND e.start_minute = hour(o.shift_start) * 60 + minute(o.shift_start)
+),
+g AS (
+  SELECT shift_start, line, machine_type, GROUPING(line, machine_type) AS gid, count(*) AS machines,
+         sum(run_s) AS run_s, sum(planned_s) AS planned_s, sum(cycles)::BIGINT AS cycles,
+         CASE WHEN count_if(ideal_s IS NULL) > 0 THEN NULL ELSE sum(ideal_s) END AS ideal_s,
+         sum(ok)::BIGINT AS ok, sum(inspected)::BIGINT AS inspected, avg(efficiency) AS planned_efficiency
+  FROM m GROUP BY GROUPING SETS ((shift_start, line), (shift_start, machine_type), (shift_start))
+)
+SELECT CASE gid WHEN 1 THEN 'line' WHEN 2 THEN 'type' ELSE 'fleet' END AS level,
+       CASE gid WHEN 1 THEN line WHEN 2 THEN machine_type END AS group_value,
+       shift_start, machines, run_s, planned_s, cycles, ideal_s, ok, inspected,
+       CASE WHEN planned_s > 0 THEN run_s / planned_s END AS availability,
+       CASE WHEN run_s > 0 THEN ideal_s / run_s END AS performance,
+       CASE WHEN inspected = 0 THEN 1.0 ELSE ok / inspected END AS quality,
+       CASE WHEN planned_s > 0 AND run_s = 0 THEN 0.0
+            ELSE (CASE WHEN planned_s > 0 THEN run_s / planned_s END) * (CASE WHEN run_s > 0 THEN ideal_s / run_s END)
+                 * (CASE WHEN inspected = 0 THEN 1.0 ELSE ok / inspected END) END AS oee,
+       planned_efficiency
+FROM g
+"""
+
+DAILY_LINE_REPORT = f"""
+WITH o AS ({OEE_BY_MACHINE_SHIFT}),
+k AS ({CATALOG_DIMENSION}),
+{_ME_CTE}, {_RUNS_CTE},
+f AS (
+  SELECT k.line, {_SHIFT.format(c='start_ts')}::DATE AS day, count(*) AS failures
+  FROM (SELECT *, lag(status) OVER (PARTITION BY machine_id ORDER BY start_ts) AS prev FROM runs) r JOIN k USING (machine_id)
+  WHERE status = 'unplanned_downtime' AND prev = 'running' GROUP BY ALL
+),
+g AS (
+  SELECT k.line, o.shift_start::DATE AS day, count(DISTINCT machine_id) AS machines, sum(run_s) AS run_s, sum(planned_s) AS planned_s,
+         sum(cycles)::BIGINT AS cycles, CASE WHEN count_if(ideal_s IS NULL) > 0 THEN NULL ELSE sum(ideal_s) END AS ideal_s,
+         sum(ok)::BIGINT AS ok, sum(inspected)::BIGINT AS inspected
+  FROM o JOIN k USING (machine_id) GROUP BY ALL
+)
+SELECT g.line, g.day, machines, run_s / 3600.0 AS run_h, planned_s / 3600.0 AS planned_h, cycles, ok, inspected,
+       CASE WHEN planned_s > 0 THEN run_s / planned_s END AS availability,
+       CASE WHEN run_s > 0 THEN ideal_s / run_s END AS performance,
+       CASE WHEN inspected = 0 THEN 1.0 ELSE ok / inspected END AS quality,
+       CASE WHEN planned_s > 0 AND run_s = 0 THEN 0.0
+            ELSE (CASE WHEN planned_s > 0 THEN run_s / planned_s END) * (CASE WHEN run_s > 0 THEN ideal_s / run_s END)
+                 * (CASE WHEN inspected = 0 THEN 1.0 ELSE ok / inspected END) END AS oee,
+       coalesce(f.failures, 0)::BIGINT AS failures
+FROM g LEFT JOIN f ON f.line = g.line AND f.day = g.day
+"""
+
+ENRICH_SPECS = f"""
+WITH {_SM_CTE}, k AS ({CATALOG_DIMENSION})
+SELECT metric_id, sm.machine_id, ts, temperature, vibration, speed_rpm, pressure, power_consumption, k.machine_type, k.line,
+       k.max_temperature, k.max_vibration, k.optimal_pressure, k.rated_speed, k.cycle_time, k.machine_id IS NOT NULL AS known
+FROM sm LEFT JOIN k ON k.machine_id = sm.machine_id
+"""
+
+DEFECT_RATE_BY_WEAR = f"""
+WITH c AS ({INSPECTION_CONTEXT})
+SELECT least(floor(10 * wear), 9)::INT AS decile, count(*) AS inspections, count_if(result = 'nok') AS nok,
+       count_if(result = 'nok') / count(*) AS defect_rate, avg(wear) AS mean_wear, 0.05 + 0.15 * avg(wear) AS expected_rate
+FROM c WHERE wear IS NOT NULL GROUP BY ALL
+"""
+
+FAULT_QUALITY_IMPACT = f"""
+WITH e AS ({FAULT_EPISODES}), {_QE_CTE},
+x AS (SELECT qe.*, EXISTS (SELECT 1 FROM e WHERE e.machine_id = qe.machine_id AND e.start_ts <= qe.ts AND qe.ts <= e.end_ts) AS in_fault FROM qe)
+SELECT f.in_fault, count(x.result) AS inspections, count_if(x.result = 'nok') AS nok,
+       CASE WHEN count(x.result) > 0 THEN count_if(x.result = 'nok') / count(x.result) END AS defect_rate
+FROM (VALUES (true), (false)) f(in_fault) LEFT JOIN x USING (in_fault) GROUP BY f.in_fault
+"""

@@ -30,6 +30,12 @@ def same_value(a, b, tol=1e-6) -> bool:
         return na and nb
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    import datetime
+
+    if isinstance(a, datetime.date) and not isinstance(a, datetime.datetime) and hasattr(b, "date"):
+        return a == b.date()
+    if isinstance(b, datetime.date) and not isinstance(b, datetime.datetime) and hasattr(a, "date"):
+        return b == a.date()
     if hasattr(a, "to_pydatetime"):
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):

@@ -52,6 +52,14 @@ CASES = [
     ("rule_fault_flags", jobs.run_rule_fault_flags, oracle.RULE_FAULT_FLAGS, ["metric_id", "machine_id", "ts"]),
     ("fault_episodes", jobs.run_fault_episodes, oracle.FAULT_EPISODES, ["machine_id", "fault_type", "start_ts"]),
     ("outlier_scores", jobs.run_outlier_scores, oracle.OUTLIER_SCORES, ["metric_id", "machine_id", "ts"]),
+    ("console_log_parse", jobs.run_console_log_parse, oracle.CONSOLE_LOG_PARSE, ["run_id", "line_no"]),
+    ("log_fault_labels", jobs.run_log_fault_labels, oracle.LOG_FAULT_LABELS, ["run_id", "start_line"]),
+    ("log_labelled_readings", jobs.run_log_labelled_readings, oracle.LOG_LABELLED_READINGS, ["run_id", "line_no"]),
+    ("oee_rollup", jobs.run_oee_rollup, oracle.OEE_ROLLUP, ["level", "group_value", "shift_start"]),
+    ("daily_line_report", jobs.run_daily_line_report, oracle.DAILY_LINE_REPORT, ["line", "day"]),
+    ("enrich_specs", jobs.run_enrich_specs, oracle.ENRICH_SPECS, ["metric_id", "machine_id", "ts"]),
+    ("defect_rate_by_wear", jobs.run_defect_rate_by_wear, oracle.DEFECT_RATE_BY_WEAR, ["decile"]),
+    ("fault_quality_impact", jobs.run_fault_quality_impact, oracle.FAULT_QUALITY_IMPACT, ["in_fault"]),
 ]
 
 
