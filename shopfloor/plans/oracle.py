@@ -896,3 +896,140 @@ SELECT f.in_fault, count(x.result) AS inspections, count_if(x.result = 'nok') AS
        CASE WHEN count(x.result) > 0 THEN count_if(x.result = 'nok') / count(x.result) END AS defect_rate
 FROM (VALUES (true), (false)) f(in_fault) LEFT JOIN x USING (in_fault) GROUP BY f.in_fault
 """
+
+SHIFT_HANDOVER_REPORT = f"""
+WITH o AS ({OEE_BY_MACHINE_SHIFT}),
+{_ME_CTE}, {_QE_CTE}, {_RUNS_CTE},
+a AS ({THRESHOLD_ALERTS}),
+f AS (
+  SELECT machine_id, {_SHIFT.format(c='start_ts')} AS shift_start, count(*) AS failures
+  FROM (SELECT *, lag(status) OVER (PARTITION BY machine_id ORDER BY start_ts) AS prev FROM runs)
+  WHERE status = 'unplanned_downtime' AND prev = 'running' GROUP BY ALL
+),
+sp AS (
+  SELECT r.machine_id, coalesce(trim(split_part(r.reason, ': ', 1)), '(none)') AS reason, r.start_ts, r.end_ts, s.shift_start
+  FROM runs r, LATERAL (SELECT unnest(generate_series({_SHIFT.format(c='r.start_ts')},
+      {_SHIFT.format(c="(r.end_ts - INTERVAL 1 MICROSECOND)")}, INTERVAL 8 HOUR)) AS shift_start) s
+  WHERE r.status IN ('setup', 'planned_downtime', 'unplanned_downtime', 'maintenance')
+),
+st AS (
+  SELECT machine_id, shift_start, reason,
+         sum(epoch_us(least(end_ts, shift_start + INTERVAL 8 HOUR) - greatest(start_ts, shift_start))) AS us
+  FROM sp GROUP BY ALL HAVING us > 0
+),
+top AS (
+  SELECT machine_id, shift_start, arg_max(reason, (us, -rank_key)) AS top_reason, max(us) / 1e6 AS top_reason_s
+  FROM (SELECT *, dense_rank() OVER (PARTITION BY machine_id, shift_start ORDER BY reason) AS rank_key FROM st) GROUP BY ALL
+),
+c AS (SELECT machine_id, {_SHIFT.format(c='ts')} AS shift_start, count(*) AS critical_alerts FROM a WHERE level = 'critical' GROUP BY ALL),
+n AS (SELECT machine_id, {_SHIFT.format(c='ts')} AS shift_start, count(*) AS nok FROM qe WHERE result = 'nok' GROUP BY ALL)
+SELECT o.machine_id, o.shift_start, o.oee, o.availability, coalesce(f.failures, 0)::BIGINT AS failures, top.top_reason, top.top_reason_s,
+       coalesce(c.critical_alerts, 0)::BIGINT AS critical_alerts, coalesce(n.nok, 0)::BIGINT AS nok
+FROM o LEFT JOIN f USING (machine_id, shift_start) LEFT JOIN top USING (machine_id, shift_start)
+LEFT JOIN c USING (machine_id, shift_start) LEFT JOIN n USING (machine_id, shift_start)
+"""
+
+MACHINE_HEALTH_SNAPSHOT = f"""
+WITH k AS ({CATALOG_DIMENSION}),
+ls AS ({LATEST_STATE}),
+md AS ({MAINTENANCE_DUE}),
+a AS ({THRESHOLD_ALERTS}),
+{_SM_CTE},
+lr AS (
+  SELECT machine_id, max(ts) AS last_reading_ts, arg_max(temperature, (ts, metric_id)) AS temperature,
+         arg_max(vibration, (ts, metric_id)) AS vibration
+  FROM sm WHERE NOT coalesce(temperature = 0 AND vibration = 0 AND speed_rpm = 0 AND pressure = 0 AND power_consumption = 0
+                             AND operating_hours = 0, false)
+  GROUP BY machine_id
+),
+al AS (
+  SELECT machine_id, count(*) AS alerts_1h, count_if(level = 'critical') AS critical_1h FROM a
+  WHERE ts > {_AS_OF} - INTERVAL 1 HOUR AND ts <= {_AS_OF} GROUP BY machine_id
+)
+SELECT k.machine_id, ls.status, ls.status_since, lr.last_reading_ts, lr.temperature, lr.vibration, md.wear, md.due,
+       coalesce(al.alerts_1h, 0)::BIGINT AS alerts_1h, coalesce(al.critical_1h, 0)::BIGINT AS critical_1h,
+       coalesce(ls.status = 'unplanned_downtime', false) AS in_failure
+FROM k LEFT JOIN ls USING (machine_id) LEFT JOIN lr USING (machine_id) LEFT JOIN md USING (machine_id) LEFT JOIN al USING (machine_id)
+"""
+
+ENVELOPE_CHECK = f"""
+WITH {_STATE_READINGS},
+x AS (
+  SELECT rs.*, k.rated_speed AS r, least(1.0, operating_hours / 168.0) AS w FROM rs JOIN k USING (machine_id) WHERE status IS NOT NULL
+),
+b AS (
+  SELECT metric_id, machine_id, ts, status, e.sensor, e.value, e.low, e.high FROM x,
+  LATERAL (VALUES
+    ('temperature', temperature,
+      CASE status WHEN 'idle' THEN 43 WHEN 'warmup' THEN 19.5 WHEN 'running' THEN 45 * (1 + 0.2 * w) - 5 WHEN 'setup' THEN 34
+                  WHEN 'planned_downtime' THEN 22 WHEN 'unplanned_downtime' THEN 22 WHEN 'maintenance' THEN 23 WHEN 'cooldown' THEN 19.5 END - 0.005,
+      CASE status WHEN 'idle' THEN 47 WHEN 'warmup' THEN 48 WHEN 'running' THEN 45 * (1 + 0.2 * w) + 8 WHEN 'setup' THEN 38
+                  WHEN 'planned_downtime' THEN 27 WHEN 'unplanned_downtime' THEN 27 WHEN 'maintenance' THEN 27 WHEN 'cooldown' THEN 48 END + 0.005),
+    ('vibration', vibration,
+      CASE status WHEN 'idle' THEN 0.1 WHEN 'warmup' THEN 0.7 WHEN 'running' THEN 2.5 * (1 + 0.5 * w) - 0.5 WHEN 'setup' THEN 0.5
+                  ELSE 0 END - 0.005,
+      CASE status WHEN 'idle' THEN 0.5 WHEN 'warmup' THEN 2.8 WHEN 'running' THEN 2.5 * (1 + 0.5 * w) + 0.5 WHEN 'setup' THEN 2
+                  WHEN 'planned_downtime' THEN 0.2 WHEN 'unplanned_downtime' THEN 0.2 WHEN 'maintenance' THEN 0.1 WHEN 'cooldown' THEN 2.2 END + 0.005),
+    ('speed_rpm', speed_rpm::DOUBLE,
+      CASE status WHEN 'running' THEN floor(0.9 * r) ELSE 0 END,
+      CASE status WHEN 'warmup' THEN floor(0.5 * r) WHEN 'running' THEN floor(0.98 * r) WHEN 'setup' THEN floor(0.3 * r)
+                  WHEN 'cooldown' THEN floor(0.3 * r) ELSE 0 END),
+    ('pressure', pressure,
+      CASE status WHEN 'warmup' THEN 1.8 WHEN 'running' THEN 5.5 WHEN 'setup' THEN 3 WHEN 'cooldown' THEN 1.8 ELSE 0 END - 0.005,
+      CASE status WHEN 'idle' THEN 1 WHEN 'warmup' THEN 6 WHEN 'running' THEN 6.5 WHEN 'setup' THEN 3 WHEN 'planned_downtime' THEN 1
+                  WHEN 'unplanned_downtime' THEN 1 WHEN 'maintenance' THEN 0 WHEN 'cooldown' THEN 6 END + 0.005),
+    ('power_consumption', power_consumption,
+      CASE status WHEN 'idle' THEN 0.5 WHEN 'warmup' THEN 5 WHEN 'running' THEN 12 WHEN 'setup' THEN 3 WHEN 'planned_downtime' THEN 0.2
+                  WHEN 'unplanned_downtime' THEN 0.2 ELSE 0 END - 0.005,
+      CASE status WHEN 'idle' THEN 2 WHEN 'warmup' THEN 15 WHEN 'running' THEN 20 WHEN 'setup' THEN 8 WHEN 'planned_downtime' THEN 1
+                  WHEN 'unplanned_downtime' THEN 1 WHEN 'maintenance' THEN 0.5 WHEN 'cooldown' THEN 5 END + 0.005)
+  ) e(sensor, value, low, high)
+)
+SELECT * FROM b WHERE value IS NOT NULL AND (value < low OR value > high)
+"""
+
+DEGRADATION_TREND = f"""
+WITH {_STATE_READINGS},
+ctx AS ({INSPECTION_CONTEXT.replace("WITH ", "WITH ", 1)}),
+run AS (SELECT * FROM rs WHERE status = 'running'),
+a AS (SELECT machine_id, count(*) AS running_readings FROM run GROUP BY ALL),
+t AS (
+  SELECT machine_id, CASE WHEN var_pop(operating_hours) > 0 THEN regr_slope(temperature, operating_hours) END AS temp_slope,
+         CASE WHEN var_pop(operating_hours) > 0 AND var_pop(temperature) > 0 THEN regr_r2(temperature, operating_hours) END AS temp_r2
+  FROM run WHERE temperature IS NOT NULL AND operating_hours IS NOT NULL GROUP BY ALL
+),
+v AS (
+  SELECT machine_id, CASE WHEN var_pop(operating_hours) > 0 THEN regr_slope(vibration, operating_hours) END AS vib_slope,
+         CASE WHEN var_pop(operating_hours) > 0 AND var_pop(vibration) > 0 THEN regr_r2(vibration, operating_hours) END AS vib_r2
+  FROM run WHERE vibration IS NOT NULL AND operating_hours IS NOT NULL GROUP BY ALL
+),
+y AS (
+  SELECT machine_id, CASE WHEN var_pop(operating_hours) > 0 THEN regr_slope(CASE WHEN result = 'ok' THEN 1.0 ELSE 0.0 END, operating_hours) END
+           AS yield_slope
+  FROM ctx WHERE operating_hours IS NOT NULL GROUP BY ALL
+),
+u AS (SELECT * FROM a FULL JOIN t USING (machine_id) FULL JOIN v USING (machine_id) FULL JOIN y USING (machine_id))
+SELECT u.machine_id, coalesce(running_readings, 0)::BIGINT AS running_readings, temp_slope, temp_r2, vib_slope, vib_r2, yield_slope,
+       k.temperature_increase_rate, k.vibration_increase_rate, k.quality_degradation_rate
+FROM u LEFT JOIN k USING (machine_id)
+"""
+
+BATCH_INGEST_COUNTS = f"""
+WITH v AS ({VALIDATION_REPORT}), {_ME_CTE}, {_SM_CTE}, {_QE_CTE},
+raw AS (
+  SELECT 'machine_events' AS stream, ({_TS})::DATE AS event_date FROM machine_events
+  UNION ALL SELECT 'sensor_metrics', ({_TS})::DATE FROM sensor_metrics
+  UNION ALL SELECT 'quality_events', ({_TS})::DATE FROM quality_events
+),
+q AS (SELECT stream, ({_TS.replace("timestamp", "v.timestamp")})::DATE AS event_date, count(*) AS quarantined FROM v GROUP BY ALL),
+c AS (
+  SELECT 'machine_events' AS stream, ts::DATE AS event_date, count(*) AS clean FROM me GROUP BY ALL
+  UNION ALL SELECT 'sensor_metrics', ts::DATE, count(*) FROM sm GROUP BY ALL
+  UNION ALL SELECT 'quality_events', ts::DATE, count(*) FROM qe GROUP BY ALL
+),
+r AS (SELECT stream, event_date, count(*) AS rows_in FROM raw GROUP BY ALL)
+SELECT r.stream, r.event_date, rows_in, coalesce(quarantined, 0) AS quarantined,
+       rows_in - coalesce(quarantined, 0) - coalesce(clean, 0) AS duplicates, coalesce(clean, 0) AS clean
+FROM r LEFT JOIN q ON q.stream = r.stream AND q.event_date IS NOT DISTINCT FROM r.event_date
+LEFT JOIN c ON c.stream = r.stream AND c.event_date IS NOT DISTINCT FROM r.event_date
+"""

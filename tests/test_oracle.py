@@ -60,6 +60,11 @@ CASES = [
     ("enrich_specs", jobs.run_enrich_specs, oracle.ENRICH_SPECS, ["metric_id", "machine_id", "ts"]),
     ("defect_rate_by_wear", jobs.run_defect_rate_by_wear, oracle.DEFECT_RATE_BY_WEAR, ["decile"]),
     ("fault_quality_impact", jobs.run_fault_quality_impact, oracle.FAULT_QUALITY_IMPACT, ["in_fault"]),
+    ("shift_handover_report", jobs.run_shift_handover_report, oracle.SHIFT_HANDOVER_REPORT, ["machine_id", "shift_start"]),
+    ("machine_health_snapshot", jobs.run_machine_health_snapshot, oracle.MACHINE_HEALTH_SNAPSHOT, ["machine_id"]),
+    ("envelope_check", jobs.run_envelope_check, oracle.ENVELOPE_CHECK, ["metric_id", "machine_id", "ts", "sensor"]),
+    ("degradation_trend", jobs.run_degradation_trend, oracle.DEGRADATION_TREND, ["machine_id"]),
+    ("telemetry_batch_ingest", jobs.run_telemetry_batch_ingest, oracle.BATCH_INGEST_COUNTS, ["stream", "event_date"]),
 ]
 
 
