@@ -62,8 +62,11 @@ def shift_plan(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_shift_plan(tables.read_catalog(spark, root))
 
 
-def intervals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return states.state_intervals(machine_events(spark, root), as_of)
+def intervals(spark: SparkSession, root: str, as_of=AS_OF, reuse: bool = True) -> DataFrame:
+    """State runs; with ``reuse`` written once to the checkpoint folder for
+    jobs that read them in several branches."""
+    iv = states.state_intervals(machine_events(spark, root), as_of)
+    return materialize(iv) if reuse else iv
 
 
 def cycles(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +104,7 @@ def run_catalog_shift_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_state_intervals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return intervals(spark, root, as_of)
+    return intervals(spark, root, as_of, reuse=False)
 
 
 def run_time_in_state_hourly(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -44,3 +44,12 @@ def test_inject_faults_reproducible_and_bounded(spark, data_dir):
     pres = x.where(F.col("fault_type") == "pressure_drop")
     assert pres.where(F.col("pressure") > F.round(F.col("optimal_pressure") * 0.6, 2) + 0.01).count() == 0
     assert jobs.run_inject_faults(spark, root, q=0.0).where(F.col("fault_type").isNotNull()).count() == 0
+
+
+def test_injected_slot_share_near_q(spark, data_dir):
+    """At sf0.1 the hot machine reports every few seconds, so the share of its
+    5-minute slots holding a labelled reading is close to the slot rate q."""
+    x = jobs.run_inject_faults(spark, f"{data_dir}/sf0.1", q=0.2).where(F.col("machine_id") == "M000001")
+    slot = F.floor(F.unix_seconds("ts") / 300)
+    share = x.groupBy(slot).agg(F.max(F.col("fault_type").isNotNull().cast("int")).alias("lab")).agg(F.avg("lab")).first()[0]
+    assert abs(share - 0.2) <= 0.06
