@@ -45,11 +45,12 @@ def batch_ingest(raws: dict[str, DataFrame], out_root: str) -> DataFrame:
         bad = r.where(F.size("violations") > 0)
         _write_by_date(bad, f"{out_root}/quarantine/{kind}")
         clean = telemetry.conform(r.where(F.size("violations") == 0).drop("violations", "event_date"), kind)
-        _write_by_date(clean.withColumn("event_date", _event_date("ts")), f"{out_root}/clean/{kind}")
+        clean = clean.withColumn("event_date", _event_date("ts"))
+        _write_by_date(clean, f"{out_root}/clean/{kind}")
         counts = r.groupBy("event_date").agg(
             F.count(F.lit(1)).alias("rows_in"), F.count_if(F.size("violations") > 0).alias("quarantined")
         )
-        written = spark.read.parquet(f"{out_root}/clean/{kind}").groupBy("event_date").agg(F.count(F.lit(1)).alias("clean"))
+        written = spark.read.schema(clean.schema).parquet(f"{out_root}/clean/{kind}").groupBy("event_date").agg(F.count(F.lit(1)).alias("clean"))
         x = counts.join(written, "event_date", "left").select(
             F.lit(kind).alias("stream"),
             "event_date",
