@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for sinks, checkpoints and written intermediate tables:
-    the cluster's ``spark.checkpoint.dir``. Jobs never fall back to a
-    machine-local folder; callers set the option where it is unset."""
+    the cluster's ``spark.checkpoint.dir``. On a cluster it must be set; only
+    a local-mode session without one gets a fresh folder of its own."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; give it a fresh folder of its own.
+        d = tempfile.mkdtemp(prefix="shopfloor-work-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
