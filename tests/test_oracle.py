@@ -16,6 +16,7 @@ CASES = [
     ("cycle_deltas", jobs.run_cycle_deltas, oracle.CYCLE_DELTAS, ["machine_id", "ts"]),
     ("oee_machine_shift", jobs.run_oee_machine_shift, oracle.OEE_BY_MACHINE_SHIFT, ["machine_id", "shift_start"]),
     ("sensor_rollup_1m", jobs.run_sensor_rollup_1m, oracle.SENSOR_ROLLUP_1M, ["machine_id", "window_start"]),
+    ("sensor_rollup_5m", jobs.run_sensor_rollup_5m, oracle.SENSOR_ROLLUP_5M, ["machine_id", "window_start"]),
     ("sensor_rollup_1h", jobs.run_sensor_rollup_1h, oracle.SENSOR_ROLLUP_1H, ["machine_id", "window_start"]),
     ("machine_stats", jobs.run_machine_stats, oracle.MACHINE_STATS, ["machine_id"]),
     ("defect_breakdown", jobs.run_defect_breakdown, oracle.DEFECT_BREAKDOWN, ["defect_type"]),
