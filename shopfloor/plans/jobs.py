@@ -62,10 +62,11 @@ def shift_plan(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_shift_plan(tables.read_catalog(spark, root))
 
 
-def intervals(spark: SparkSession, root: str, as_of=AS_OF, reuse: bool = True) -> DataFrame:
-    """State runs; with ``reuse`` written once to the checkpoint folder for
-    jobs that read them in several branches."""
-    iv = states.state_intervals(machine_events(spark, root), as_of)
+def intervals(spark: SparkSession, root: str, as_of=AS_OF, reuse: bool = True, me: DataFrame | None = None) -> DataFrame:
+    """State runs (from ``me`` when the caller already has the conformed
+    events); with ``reuse`` written once to the checkpoint folder for jobs
+    that read them in several branches."""
+    iv = states.state_intervals(machine_events(spark, root) if me is None else me, as_of)
     return materialize(iv) if reuse else iv
 
 
@@ -186,7 +187,7 @@ def readings_with_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     sm = sensor_metrics(spark, root)
     me = machine_events(spark, root)
     carry = [*schemas.READINGS, "operating_hours"]
-    return sensors.sensor_state_asof(sm, me, states.state_intervals(me, as_of), carry=carry)
+    return sensors.sensor_state_asof(sm, me, intervals(spark, root, as_of, me=me), carry=carry)
 
 
 def run_sensor_rollup_1m(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +204,7 @@ def run_sensor_rollup_1h(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sensor_state_asof(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     me = machine_events(spark, root)
-    return sensors.sensor_state_asof(sensor_metrics(spark, root), me, states.state_intervals(me, as_of))
+    return sensors.sensor_state_asof(sensor_metrics(spark, root), me, intervals(spark, root, as_of, me=me))
 
 
 def run_enrich_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +230,7 @@ def run_approx_reporting_machines(spark: SparkSession, root: str) -> DataFrame:
 def run_energy_by_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     sm = sensor_metrics(spark, root)
     me = machine_events(spark, root)
-    return sensors.energy_by_state(sm, sensors.sensor_state_asof(sm, me, states.state_intervals(me, as_of)))
+    return sensors.energy_by_state(sm, sensors.sensor_state_asof(sm, me, intervals(spark, root, as_of, me=me)))
 
 
 # ---- quality ----------------------------------------------------------------
@@ -303,7 +304,7 @@ def run_detection_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     me = machine_events(spark, root)
     dim = machine_dim(spark, root)
     injected = faults.inject_faults(sm, dim)
-    asof = sensors.sensor_state_asof(sm, me, states.state_intervals(me, as_of))
+    asof = sensors.sensor_state_asof(sm, me, intervals(spark, root, as_of, me=me))
     flags = faults.rule_fault_flags(sensors.with_state(injected, asof), dim)
     return faults.detection_scores(flags, injected)
 
