@@ -84,7 +84,7 @@ DWELL_PROFILE = {
     "cooldown": (10, 20),
 }
 
-# Dwell-time profile in seconds as the documentation states it.
+# Longer dwell-time profile in seconds (minutes to hours), for plants whose runs last real shift times.
 DWELL_PROFILE_DOCS = {
     "idle": (0, 0),
     "warmup": (180, 420),
