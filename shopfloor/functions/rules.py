@@ -72,7 +72,7 @@ TRANSITION_REASONS = {
     ("cooldown", "idle"): "Machine stopped",
 }
 
-# Dwell-time profile in seconds (min, max) per state, as the producer code uses.
+# Default dwell-time profile in seconds (min, max) per state, at the producer's 5-second tick.
 DWELL_PROFILE = {
     "idle": (5, 15),
     "warmup": (10, 20),
@@ -85,7 +85,7 @@ DWELL_PROFILE = {
 }
 
 # Longer dwell-time profile in seconds (minutes to hours), for plants whose runs last real shift times.
-DWELL_PROFILE_DOCS = {
+DWELL_PROFILE_LONG = {
     "idle": (0, 0),
     "warmup": (180, 420),
     "running": (1800, 14400),
