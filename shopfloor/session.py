@@ -22,14 +22,12 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for sinks, checkpoints and written intermediate tables:
     the cluster's ``spark.checkpoint.dir``. On a cluster it must be set; only
     a local-mode session without one gets a fresh folder of its own."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and sc.master.split("[")[0] == "local":
         # A single-machine session has no cluster to share with; give it a fresh folder of its own.
-        d = tempfile.mkdtemp(prefix="shopfloor-work-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopfloor-work-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
@@ -40,12 +38,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before a multi-pass step: a reliable checkpoint written to
-    the shared checkpoint folder, so later passes read it instead of
-    recomputing the whole upstream plan, and a lost executor costs only a
-    re-read."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write a result that several later steps read, once, and read it back.
+
+    The copy is Parquet in the shared work folder, so later steps prune its
+    columns and a lost executor costs only a re-read. Spark deletes the copy
+    when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
