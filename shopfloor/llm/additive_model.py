@@ -8,6 +8,7 @@ feature by feature, and a batch is scored by a few array additions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -127,10 +128,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     return AdditiveModel().fit(*labelled_features(docs, labels.filter(~held_out()), "quality", max_rows))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` and the score of every document; a null text is scored as an empty one."""
+def score_quality(docs: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
+    """``keep`` and the score, as ``name``, of every document; a null text is scored as an empty one."""
     load = lambda: lambda texts: (None, [model.score(np.array([text_statistics(t)[1] for t in texts], np.float64))])
-    return map_texts(docs, load, {"score": pa.float64()}, keep)
+    return map_texts(docs, load, {name: pa.float64()}, keep)
+
+
+def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that a model of ``labels`` scores below GOOD_FROM."""
+    scored = score_quality(docs, train(docs, labels), docs.columns, "__score")
+    return scored.filter(F.col("__score") >= GOOD_FROM).drop("__score")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

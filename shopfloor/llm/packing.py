@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from shopfloor.llm.texts import map_texts
 
 #: Distinct words whose ids a task keeps at hand, and pieces that it packs together.
-CACHED_WORDS, PIECES_AT_ONCE = 500_000, 40_000
+CACHED_WORDS, PIECES_AT_ONCE = 1_000_000, 40_000
 SEPARATOR = b"\0\0\0\0"
 
 
@@ -50,6 +50,10 @@ class Capacity:
             raise ValueError("a sequence must have room for one piece of full length")
 
 
+def little_endian(ids: list[int]) -> bytes:
+    return struct.pack("<%dI" % len(ids), *ids)
+
+
 class WordIds(dict):
     """The ids of a word in UTF-8 with ASCII letters in lower case, as
     little-endian 32-bit integers, made when first asked for.
@@ -75,13 +79,15 @@ class WordIds(dict):
             self.clear()
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():  # ASCII letters only
+            ids = little_endian([t.id for t in self.merges.tokenize(word.decode())])
         else:
             text = word.decode()
             if text.isalpha() and max(text) <= self.LAST_LATIN and unicodedata.is_normalized("NFC", text):
                 units = text.lower().encode().decode("latin-1").translate(self.STAND_INS)
-                ids = struct.pack(f"<{len(t := self.merges.tokenize(units))}I", *[x.id for x in t])
+                ids = little_endian([t.id for t in self.merges.tokenize(units)])
             else:
-                ids = struct.pack(f"<{len(t := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *t)
+                ids = little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
