@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import groupby
-from math import exp, factorial
+from math import exp, factorial, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,14 @@ from shopfloor.llm.texts import map_texts
 from shopfloor.session import materialize
 
 #: The largest size of a band over its smallest, and what a false candidate costs, in index entries.
-BAND_GROWTH, CANDIDATE_COST = 1.3, 100
+BAND_GROWTH, CANDIDATE_COST = 1.2, 20
+#: What it costs, in false candidates, if a set can't skip its sparse segments.
+STUCK_COST = 10_000
 #: Sets and elements of a block of a cluster.
 BLOCK_SETS, BLOCK_ELEMENTS = 1500, 1_000_000
 CACHED_WORDS = 500_000
+#: Buckets of text hashes; at most so many numbers are sent to every executor.
+FILTER_BUCKETS = 1 << 20
 MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
 
@@ -100,40 +104,50 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
     if not differ:
         return 0, 0, 0
     best = (float("inf"), (0, 0, 0))
-    for spare in {0, 1, 2, *(differ * k // 32 for k in range(9))}:
+    for spare in {0, 1, 2, 4, *(differ * k // 16 for k in range(17))}:
         for open_ones in {(differ + 1 + spare) * k // 16 for k in range(9)}:
             whole = differ + 1 + spare - 2 * open_ones
             n = whole + open_ones
             mean = largest / n
             chance = [exp(-mean) * mean**k / factorial(k) for k in range(12)]
-            # A segment of k elements agrees by chance with half to the power k; sparse ones only count if not skipped.
-            sparse = whole * (chance[0] + chance[1])
-            skipped = sum(exp(-sparse) * sparse**k / factorial(k) for k in range(min(spare, 100) + 1))
-            full = n * sum(c / 2**k for k, c in enumerate(chance) if k > 1)
-            cost = n + open_ones * mean + CANDIDATE_COST * (full + 50 * (1 - skipped) * whole * (chance[0] + chance[1] / 2))
+            # A segment of k elements agrees by chance with half to the power k.
+            false = n * sum(c / 2**k for k, c in enumerate(chance) if k > 1)
+            # A set with too many sparse segments must use them all, and meets many others there. The smallest have most.
+            least = percent * band_start(band) / 100 / n
+            few = [exp(-least) * least**k / factorial(k) for k in range(4)]
+            sparse = whole * sum(few[:2]) + 2 * open_ones * sum(few)
+            stuck = 1 - sum(exp(k * log(sparse) - sparse - lgamma(k + 1)) for k in range(spare + 1)) if sparse > 0 else 0
+            cost = n + open_ones * mean + CANDIDATE_COST * (false + STUCK_COST * max(0.0, stuck))
             best = min(best, (cost, (whole, open_ones, spare)))
     return best[1]
 
 
 def index_entries(s: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes under which a set is indexed; similar sets have one in common."""
+    """Hashes under which a set is indexed; similar sets have one in common.
+
+    Segments agree with a total weight of more than ``spare``, where one with
+    room for a difference weighs 2. Such a segment can be larger by one
+    element in the other set, so it is skipped at two elements or fewer but
+    counted as sparse at three. If the sparse ones weigh ``spare`` or less,
+    an agreeing segment is left that neither set skips.
+    """
     out = []
     for band in bands(len(s), percent) if len(s) else ():
         whole, open_ones, spare = allocation(band, percent)
-        if not whole + open_ones:
+        n = whole + open_ones
+        if not n:
             continue
         value = mixed(s + np.uint64(band))
-        segment = ((value >> np.uint64(33)) % np.uint64(whole + open_ones)).astype(np.int64)
-        total = np.zeros(whole + open_ones, np.uint64)
+        segment = ((value >> np.uint64(33)) % np.uint64(n)).astype(np.int64)
+        total, size = np.zeros(n, np.uint64), np.bincount(segment, minlength=n)
         np.add.at(total, segment, value)
-        sparse = np.bincount(segment, minlength=whole + open_ones)[:whole] < 2
-        used = np.ones(whole + open_ones, bool)
-        if sparse.sum() <= spare:
-            used[:whole] = ~sparse
-        label = mixed(np.arange(whole + open_ones, dtype=np.uint64) + np.uint64(band << 32))
+        used = np.ones(n, bool)
+        if (size[:whole] < 2).sum() + 2 * (size[whole:] < 4).sum() <= spare:
+            used[:whole], used[whole:] = size[:whole] > 1, size[whole:] > 2
+        label = mixed(np.arange(n, dtype=np.uint64) + np.uint64(band << 32))
         out.append(mixed(total[used] ^ label[used]))
         if open_ones:
-            left_out = segment >= whole
+            left_out = (segment >= whole) & used[segment]
             out.append(mixed((total[segment[left_out]] - value[left_out]) ^ label[segment[left_out]]))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
@@ -228,8 +242,12 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     members = materialize(clusters.join(one_each, clusters["node"] == one_each["set_hash"]).select("component", "set_hash", "of.*"), "members")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
     wanted = members.join(sizes, "component").select(F.col("doc_id").alias("__id"), "text_hash", "set_hash", "component", "blocks")
+    # Most texts are in no cluster. Those whose hash falls in no member's bucket go before the shuffle.
+    bucket = lambda h: F.pmod(h, F.lit(FILTER_BUCKETS)).alias("bucket")
+    filled = members.select(bucket(F.col("text_hash"))).distinct()
     texts = docs.select("doc_id", "text").withColumn("__hash", F.xxhash64("text"))
-    found = texts.join(wanted, (F.col("__hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+    texts = texts.withColumn("bucket", bucket(F.col("__hash"))).join(F.broadcast(filled), "bucket", "left_semi")
+    found = texts.hint("merge").join(wanted, (F.col("__hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("__id")))
     load = lambda: lambda t: (None, [[shingles(x, n).tobytes() for x in t]])
     with_sets = map_texts(found, load, {"elements": pa.binary()}, ("component", "set_hash", "blocks"))
     # A set meets its own block and every other one of its cluster.
@@ -254,7 +272,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     return keyed.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(compare, "a long, b long")
 
 
-def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def link_documents(docs: DataFrame, n: int = 5, percent: int = 90) -> DataFrame:
     """Per document: doc_id, text_hash, n_shingles, component_id (the smallest
     id that links lead to) and is_first (whether it comes first in its
     component, by id, then by text).
@@ -278,7 +296,7 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 90) -> DataFrame:
     """``docs`` with one document of each component, the first. Documents
     without words stay, but rows that agree in id and text become one."""
     first = link_documents(docs, n, percent).filter("is_first").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__first")).distinct()
