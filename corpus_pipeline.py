@@ -31,8 +31,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return shingle_join.drop_similar_documents(docs, n=5, percent=80)
+    """Keep one document of each group that shares nine tenths of its five-word shingles."""
+    return shingle_join.drop_similar_documents(docs, n=5, percent=90)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
