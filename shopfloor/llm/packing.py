@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from shopfloor.llm.texts import map_texts
 
 #: Distinct words whose ids a task keeps at hand, and pieces that it packs together.
-CACHED_WORDS, PIECES_AT_ONCE = 1_000_000, 40_000
+CACHED_WORDS, PIECES_AT_ONCE = 400_000, 40_000
 SEPARATOR = b"\0\0\0\0"
 
 
@@ -75,8 +75,10 @@ class WordIds(dict):
         self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_WORDS:  # short words are the frequent ones
+            short = [(w, ids) for w, ids in self.items() if len(w) <= 8]
             self.clear()
+            self.update(short[: CACHED_WORDS // 2])
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isalpha():  # ASCII letters only
@@ -131,9 +133,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, by: str = "norm") -> tuple
     """
     most = np.array([capacity.tokens, capacity.documents, capacity.attention], np.float64)
     sequence, offset = np.empty(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    order = np.argsort(-lengths, kind="stable")
+    whole = lengths == capacity.tokens  # each fills a sequence
+    sequence[whole] = np.arange(whole.sum())
+    order = np.argsort(-lengths, kind="stable")[whole.sum() :]
     least = int(lengths.min(initial=capacity.tokens))
-    room, number, n_open, n_made = np.empty((3, 1024)), np.empty(1024, np.int64), 0, 0
+    room, number, n_open, n_made = np.empty((3, 1024)), np.empty(1024, np.int64), 0, int(whole.sum())
     weight = np.array([1.0, 0.01, 0.01])[:, None]  # tokens first; the others break near ties
     for i in order:
         need = np.array([lengths[i], 1.0, float(lengths[i]) ** 2]) / most

@@ -39,7 +39,7 @@ BAND_GROWTH, CANDIDATE_COST = 1.2, 20
 STUCK_COST = 10_000
 #: Sets and elements of a block of a cluster.
 BLOCK_SETS, BLOCK_ELEMENTS = 1500, 1_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 #: Buckets of text hashes; at most so many numbers are sent to every executor.
 FILTER_BUCKETS = 1 << 20
 MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
@@ -60,15 +60,12 @@ class WordHashes(dict):
         return h
 
 
-HASHES = WordHashes()
-
-
-def shingles(text: str, n: int) -> np.ndarray:
+def shingles(text: str, n: int, hashes: WordHashes) -> np.ndarray:
     """The distinct runs of ``n`` words as sorted 64-bit hashes."""
     words = text.encode().lower().split()  # lowers A-Z only
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     n = min(n, len(h))
     s = mixed(h[: len(h) - n + 1])
     for k in range(1, n):
@@ -161,11 +158,12 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def load() -> Callable:
         seen: set[int] = set()
+        known = WordHashes()
 
         def sets(texts: list[str]) -> tuple[None, list]:
             sizes, hashes, entries = [], [], []
             for t in texts:
-                s = shingles(t, n)
+                s = shingles(t, n, known)
                 h = set_hash(s) if len(s) else None
                 new = h is not None and h not in seen  # equal sets of one task are indexed once
                 if len(seen) > 200_000:
@@ -248,7 +246,11 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     texts = docs.select("doc_id", "text").withColumn("__hash", F.xxhash64("text"))
     texts = texts.withColumn("bucket", bucket(F.col("__hash"))).join(F.broadcast(filled), "bucket", "left_semi")
     found = texts.hint("merge").join(wanted, (F.col("__hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("__id")))
-    load = lambda: lambda t: (None, [[shingles(x, n).tobytes() for x in t]])
+
+    def load() -> Callable:
+        hashes = WordHashes()
+        return lambda t: (None, [[shingles(x, n, hashes).tobytes() for x in t]])
+
     with_sets = map_texts(found, load, {"elements": pa.binary()}, ("component", "set_hash", "blocks"))
     # A set meets its own block and every other one of its cluster.
     block = F.pmod(F.xxhash64("set_hash"), "blocks").cast("int")

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,7 +28,8 @@ def map_texts(
     None stands for one row per text, in order.
     """
     n_kept = len(keep)
-    source = docs.select(*[docs[k] for k in keep], F.coalesce(docs[text], F.lit("")).alias("__text"))
+    source = docs.select(*[docs[k] for k in keep], *[docs[text]] * (text not in keep))
+    at_text = [*keep, text].index(text)
     schema = T.StructType([source.schema[k] for k in range(n_kept)] + [T.StructField(k, from_arrow_type(t)) for k, t in columns.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +37,7 @@ def map_texts(
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                rows, values = make(part.column(n_kept).to_pylist())
+                rows, values = make([t or "" for t in part.column(at_text).to_pylist()])
                 kept = [part.column(i) for i in range(n_kept)]
                 if rows is not None:
                     took = pa.array(rows, pa.int64())
