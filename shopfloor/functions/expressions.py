@@ -89,7 +89,8 @@ def round_half_up(c, places: int = 2) -> Column:
 
 
 def wear(hours) -> Column:
-    return F.least(F.lit(1.0), col(hours) / F.lit(rules.WEAR_HOURS))
+    """Wear from 0 to 1 after so many running hours; unknown hours give null."""
+    return F.when(col(hours).isNotNull(), F.least(F.lit(1.0), col(hours) / F.lit(rules.WEAR_HOURS)))
 
 
 def is_reset_frame(prefix: str = "") -> Column:

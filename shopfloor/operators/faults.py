@@ -11,7 +11,6 @@ from shopfloor.functions import rules, schemas
 from shopfloor.functions.expressions import literal_map, seconds_between, wear
 from shopfloor.operators import sequence
 from shopfloor.session import materialize
-from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
 
@@ -40,7 +39,7 @@ def _rpm_bounds(status, r) -> tuple[F.Column, F.Column, F.Column]:
 def rule_fault_flags(readings: DataFrame, dim: DataFrame) -> DataFrame:
     """Flag each reading (with ``status``) for the five fault types by fixed
     rules; a flag is NULL when its reading, needed status or limit is NULL."""
-    d = broadcast_dim(dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", "rated_speed"))
+    d = dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", "rated_speed")
     x = readings.join(d, M, "left")
     st = F.col("status")
     temp = F.col("temperature") >= F.lit(1.05) * F.col("max_temperature")
@@ -69,7 +68,7 @@ def envelope_check(readings: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings outside the healthy range of their state; bounds other than
     RPM widen by 0.005 for rounding. Wear ``w`` from operating hours shifts
     the running temperature and vibration ranges."""
-    d = broadcast_dim(dim.select(M, "rated_speed"))
+    d = dim.select(M, "rated_speed")
     x = readings.where(F.col("status").isNotNull()).join(d, M, "inner")
     st = F.col("status")
     w = wear("operating_hours")
@@ -81,7 +80,7 @@ def envelope_check(readings: DataFrame, dim: DataFrame) -> DataFrame:
         for state in rules.STATES:
             if sensor == "speed_rpm":
                 a, b = rules.RPM_RANGE[state]
-                lv, hv = F.floor(F.lit(a) * r), F.floor(F.lit(b) * r)
+                lv, hv = (F.floor(F.lit(x) * r) if x else F.lit(0) for x in (a, b))  # 0 whatever the rated speed
             elif state == "running" and sensor == "temperature":
                 c = F.lit(45.0) * (F.lit(1.0) + F.lit(0.2) * w)
                 lv, hv = c - F.lit(5.0) - eps, c + F.lit(8.0) + eps
@@ -163,7 +162,7 @@ def inject_faults(sm: DataFrame, dim: DataFrame, q: float = 0.2, seed: int = 42,
     (30-180 s) and offset inside the slot depend only on the hash of
     (seed, machine_id, slot); magnitudes hash the metric_id. No shuffle:
     every decision is a per-row expression after a broadcast join."""
-    d = broadcast_dim(dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", F.lit(True).alias("_known")))
+    d = dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", F.lit(True).alias("_known"))
     x = sm.join(d, M, "left")
     slot = F.floor(F.unix_micros("ts") / F.lit(slot_s * 1_000_000)).cast("long")
     x = x.withColumn("_slot", slot)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shopfloor.functions import rules
 from shopfloor.functions.expressions import is_reset_frame, wear
 from shopfloor.operators import sequence
-from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
 DUE_HOURS = rules.MAINTENANCE_WEAR * rules.WEAR_HOURS
@@ -86,7 +85,7 @@ def reliability_kpis(iv: DataFrame, dim: DataFrame, bucket_s: int = sequence.DEF
         F.sum("duration_s").alias("_obs_s"),
         F.avg(F.when(closed_stop, F.col("duration_s"))).alias("_mttr_s"),
     )
-    d = broadcast_dim(
+    d = (
         dim.select(M, F.col("mtbf_hours").alias("mtbf_target_h"), F.col("mttr_hours").alias("mttr_target_h"), "base_uptime")
     )
     run_h = F.col("_run_s") / 3600.0

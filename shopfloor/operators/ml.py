@@ -20,7 +20,6 @@ from shopfloor.functions.expressions import seconds_between
 from shopfloor.operators import sequence
 from shopfloor.operators.stats import exact_median
 from shopfloor.session import materialize
-from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
 MAD_SCALE = 1.4826
@@ -87,7 +86,7 @@ def fault_classifier(labelled: DataFrame, dim: DataFrame, seed: int = 7) -> Data
     """Normal versus anomalous per logged reading. Machines whose id ends in
     an even digit train a random forest; readings of the others are scored.
     Features are the values, the machine's limits and value-to-limit ratios."""
-    d = broadcast_dim(dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", "rated_speed", "max_rpm"))
+    d = dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", "rated_speed", "max_rpm")
     x = labelled.join(d, M, "left")
     for c, v in [("max_temperature", 85.0), ("max_vibration", 5.0), ("optimal_pressure", 6.5)]:
         x = x.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
@@ -115,9 +114,9 @@ def fault_classifier(labelled: DataFrame, dim: DataFrame, seed: int = 7) -> Data
     feats = LOG_FEATURES + ["max_temperature", "max_vibration", "optimal_pressure", "rated_speed", "press_ratio", "rpm_ratio", "out_of_limits"]
     for c in feats:
         x = x.withColumn(c, F.col(c).cast("double"))
-    digit = F.substring(F.col(M), -1, 1).cast("int")
-    train = x.where(digit % 2 == 0)
-    test = x.where((digit % 2 == 1) | digit.isNull())
+    digit = F.substring(F.col(M), -1, 1).try_cast("int")
+    odd = F.coalesce(digit % 2 == 1, F.lit(False))
+    train, test = x.where(~odd), x.where(odd)
     imp = Imputer(inputCols=feats, outputCols=[f"{c}_i" for c in feats], strategy="median")
     va = VectorAssembler(inputCols=[f"{c}_i" for c in feats], outputCol="_features", handleInvalid="keep")
     rf = RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=40, maxDepth=8, seed=seed)
@@ -201,8 +200,9 @@ def degradation_trend(readings: DataFrame, context: DataFrame, dim: DataFrame) -
     )
     ys, _ = _slope_r2("_y", "operating_hours")
     y = c.groupBy(M).agg(ys.alias("yield_slope"))
-    out = a.join(t, M, "full").join(v, M, "full").join(y, M, "full")
-    d = broadcast_dim(dim.select(M, "temperature_increase_rate", "vibration_increase_rate", "quality_degradation_rate"))
+    inspected = context.select(M).distinct()
+    out = a.join(t, M, "full").join(v, M, "full").join(y, M, "full").join(inspected, M, "full")
+    d = dim.select(M, "temperature_increase_rate", "vibration_increase_rate", "quality_degradation_rate")
     return out.join(d, M, "left").select(
         M,
         F.coalesce(F.col("running_readings"), F.lit(0)).cast("long").alias("running_readings"),

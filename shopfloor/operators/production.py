@@ -25,7 +25,6 @@ from shopfloor.functions.expressions import (
 )
 from shopfloor.operators import sequence
 from shopfloor.operators.states import split_runs
-from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
 
@@ -91,7 +90,7 @@ def oee_components(
         .groupBy(M, floor_instant("ts", width_s, offset_s).alias(bucket_col))
         .agg(F.count(F.lit(1)).alias("inspected"), F.count_if(F.col("result") == "ok").alias("ok"))
     )
-    d = broadcast_dim(dim.select(M, "cycle_time"))
+    d = dim.select(M, "cycle_time")
     out = time.join(d, M, "inner").join(cyc, [M, bucket_col], "left").join(insp, [M, bucket_col], "left")
     us = F.lit(float(US_PER_S))
     out = out.select(
@@ -131,7 +130,7 @@ def oee_rollup(oee: DataFrame, dim: DataFrame, plan: DataFrame) -> DataFrame:
     components, beside the members' mean planned shift efficiency.
 
     One grouping-sets aggregate computes all three levels in a single pass."""
-    d = broadcast_dim(dim.select(M, "line", "machine_type"))
+    d = dim.select(M, "line", "machine_type")
     eff = plan.select(M, "start_minute", "efficiency")
     x = oee.join(d, M, "left").withColumn(
         "_minute", (F.pmod(F.unix_seconds("shift_start"), F.lit(86400)) / 60).cast("int")
@@ -254,7 +253,7 @@ def hourly_throughput(cycles: DataFrame, tis: DataFrame, dim: DataFrame) -> Data
     cyc = cycles.groupBy(M, floor_instant("ts", HOUR_S).alias("hour_start")).agg(F.sum("cycles").alias("cycles"))
     run = tis.where(F.col("status") == "running").select(M, "hour_start", F.col("seconds").alias("run_s"))
     x = cyc.join(run, [M, "hour_start"], "full")
-    d = broadcast_dim(dim.select(M, "cycle_time"))
+    d = dim.select(M, "cycle_time")
     x = x.join(d, M, "left")
     run_s = F.coalesce(F.col("run_s"), F.lit(0.0))
     return x.select(

@@ -22,7 +22,6 @@ from shopfloor.functions.expressions import (
     shift_start,
 )
 from shopfloor.operators import sequence
-from shopfloor.sources.catalog import broadcast_dim
 
 M = "machine_id"
 
@@ -95,7 +94,7 @@ def with_state(sm: DataFrame, asof: DataFrame) -> DataFrame:
 def enrich_specs(sm: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings with catalogue limits, rated speed, cycle time, type and line;
     unknown machines stay, flagged with ``known`` false."""
-    d = broadcast_dim(
+    d = (
         dim.select(
             M,
             "machine_type",
@@ -129,7 +128,7 @@ def threshold_alerts(sm: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per reading and sensor at or above its warning threshold:
     warning from 0.85 x max temperature or 0.80 x max vibration, critical
     above the maximum."""
-    d = broadcast_dim(dim.select(M, "max_temperature", "max_vibration"))
+    d = dim.select(M, "max_temperature", "max_vibration")
     x = sm.select("metric_id", M, "ts", "temperature", "vibration").join(d, M, "inner")
     spec = [("temperature", "max_temperature", rules.WARNING_TEMPERATURE), ("vibration", "max_vibration", rules.WARNING_VIBRATION)]
     parts = []
@@ -239,7 +238,7 @@ def energy_by_state(sm: DataFrame, asof: DataFrame, max_hold_s: int = 600, bucke
     until the next reading, for at most ``max_hold_s``; the last holds nothing."""
     x = sm.select("metric_id", M, "ts", "power_consumption")
     x = sequence.next_row(x, [M], ["ts", "metric_id"], ["ts"], prefix="next_", bucket_s=bucket_s)
-    hold = F.least(seconds_between("next_ts", "ts"), F.lit(float(max_hold_s)))
+    hold = F.when(F.col("next_ts").isNotNull(), F.least(seconds_between("next_ts", "ts"), F.lit(float(max_hold_s))))
     kwh = F.coalesce(F.col("power_consumption") * hold / F.lit(3600.0), F.lit(0.0))
     x = x.withColumn("_kwh", kwh)
     x = x.join(asof.select("metric_id", M, "ts", "status"), ["metric_id", M, "ts"], "left")

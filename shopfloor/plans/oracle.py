@@ -331,7 +331,7 @@ c AS (
 ),
 d AS (SELECT *, CASE WHEN epoch_us(ts - r.reading_ts) <= 600000000 THEN r END AS k FROM c)
 SELECT inspection_id, machine_id, ts, result, k.reading_ts AS reading_ts, k.metric_id AS metric_id, k.temperature AS temperature,
-       k.vibration AS vibration, k.operating_hours AS operating_hours, least(1.0, k.operating_hours / 168.0) AS wear
+       k.vibration AS vibration, k.operating_hours AS operating_hours, CASE WHEN k.operating_hours IS NOT NULL THEN least(1.0, k.operating_hours / 168.0) END AS wear
 FROM d
 """
 
@@ -636,7 +636,7 @@ ENERGY_BY_STATE = f"""
 WITH {_STATE_READINGS},
 h AS (SELECT *, lead(ts) OVER (PARTITION BY machine_id ORDER BY ts, metric_id) AS nxt FROM rs)
 SELECT machine_id, {_SHIFT.format(c='ts')} AS shift_start, status, count(*) AS readings,
-       sum(coalesce(power_consumption * least(epoch_us(nxt - ts) / 1e6, 600.0) / 3600.0, 0.0)) AS kwh
+       sum(coalesce(CASE WHEN nxt IS NOT NULL THEN power_consumption * least(epoch_us(nxt - ts) / 1e6, 600.0) / 3600.0 END, 0.0)) AS kwh
 FROM h GROUP BY ALL
 """
 
@@ -955,7 +955,7 @@ FROM k LEFT JOIN ls USING (machine_id) LEFT JOIN lr USING (machine_id) LEFT JOIN
 ENVELOPE_CHECK = f"""
 WITH {_STATE_READINGS},
 x AS (
-  SELECT rs.*, k.rated_speed AS r, least(1.0, operating_hours / 168.0) AS w FROM rs JOIN k USING (machine_id) WHERE status IS NOT NULL
+  SELECT rs.*, k.rated_speed AS r, CASE WHEN operating_hours IS NOT NULL THEN least(1.0, operating_hours / 168.0) END AS w FROM rs JOIN k USING (machine_id) WHERE status IS NOT NULL
 ),
 b AS (
   SELECT metric_id, machine_id, ts, status, e.sensor, e.value, e.low, e.high FROM x,

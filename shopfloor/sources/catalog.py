@@ -1,8 +1,8 @@
 """Machine catalogue: flatten the nested entries into a machine dimension
 and expand the shift schedule into one row per planned shift.
 
-The catalogue has one row per machine and stays small relative to the
-streams, so operators broadcast it; see ``broadcast_dim``.
+The catalogue has one row per machine. Spark broadcasts it in joins while its
+measured size is below the session's threshold.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ SPEC_FIELDS = [
 RELIABILITY_FIELDS = ["base_uptime", "mtbf_hours", "mttr_hours", "failure_injection_rate"]
 DEGRADATION_FIELDS = ["temperature_increase_rate", "vibration_increase_rate", "quality_degradation_rate"]
 
-# Rows of a dimension above which it is joined with a shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def catalog_load(catalog: DataFrame) -> DataFrame:
@@ -77,13 +75,3 @@ def catalog_shift_plan(catalog: DataFrame) -> DataFrame:
         _minute_of_day(F.col("s.end")).alias("end_minute"),
         F.col("s.efficiency").alias("efficiency"),
     ).withColumn("crosses_midnight", F.col("end_minute") <= F.col("start_minute"))
-
-
-def broadcast_dim(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a dimension for broadcast only after checking its size.
-
-    The catalogue has one row per machine, so it is small, but the bound is
-    checked rather than assumed: a dimension over ``max_rows`` rows is
-    returned unhinted and joined by shuffle (AQE may still broadcast it at
-    run time if its measured size is small)."""
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

@@ -40,7 +40,9 @@ def decode_events(records: DataFrame, kind: str) -> DataFrame:
     wire = T.StructType([T.StructField(n, t) for n, t in schemas.WIRE_FIELDS[kind]] + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(F.col("value"), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     x = records.select("topic", "key", "value", parsed.alias("p"))
-    bad = F.col("p").isNull() | F.col("p._corrupt").isNotNull()
+    # As the only element of an array, an object with anything behind it is no JSON.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+    bad = F.col("p").isNull() | F.col("p._corrupt").isNotNull() | ~F.coalesce(alone, F.lit(False))
     cols = []
     for n, t in schemas.WIRE_FIELDS[kind]:
         if n == "timestamp":

@@ -153,3 +153,41 @@ def test_dwell_progress_known_answers(spark):
     prof = {"running": (10, 100), "idle": (5, 10), "setup": (0, 0)}
     got = {r.status: r.progress for r in states.dwell_audit(iv, prof).collect()}
     assert got == {"running": 0.25, "idle": 1.0, "setup": 0.0}
+
+
+def test_unknown_hours_give_no_wear(spark):
+    from shopfloor.functions.expressions import wear
+
+    rows = spark.createDataFrame([(None,), (84.0,), (500.0,)], "h double").select(wear("h")).collect()
+    assert [r[0] for r in rows] == [None, 0.5, 1.0]
+
+
+def test_last_reading_holds_no_energy(spark):
+    from shopfloor.operators.sensors import energy_by_state
+
+    one = lambda k, ts: (f"met_{k}", "M1", ts, None, None, None, None, 10.0, None, ts)
+    sm = spark.createDataFrame([one(1, t(8, 0, 0)), one(2, t(8, 3, 0))], SM_COLS)
+    asof = sm.selectExpr("metric_id", "machine_id", "ts", "'running' AS status")
+    got = energy_by_state(sm, asof).collect()
+    assert [r.kwh for r in got] == [pytest.approx(10.0 * 180 / 3600)]
+
+
+def test_text_behind_an_object_is_corrupt(spark):
+    from shopfloor.sources.wire import decode_events
+
+    good = '{"metric_id": "met_1", "machine_id": "M1"}'
+    values = [good, good + " xyz", good + good, good + "," + good, "[]", None]
+    records = spark.createDataFrame([("t", str(k), v) for k, v in enumerate(values)], "topic string, key string, value string")
+    got = {r.key: (r.metric_id, r.corrupt) for r in decode_events(records, "sensor_metrics").collect()}
+    assert got["0"] == ("met_1", None)
+    assert all(got[str(k)] == (None, values[k]) for k in range(1, 6))
+
+
+def test_covering_value_is_exact(spark):
+    from shopfloor.plans.reports import covering_value
+
+    x = spark.range(1_200_000).selectExpr("id % 2 AS g", "(id * 7919) % 1200000 / 1000D AS v")
+    got = {r.g: r.v for r in covering_value(x, "g", "v", 0.99).collect()}
+    for g in (0, 1):
+        values = sorted((i * 7919) % 1200000 / 1000 for i in range(g, 1_200_000, 2))
+        assert got[g] == values[594_000 - 1]
