@@ -4,10 +4,12 @@ training data, detection scores and the defect rate during faults."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import rules, schemas
+from shopfloor.functions import rules
 from shopfloor.functions.expressions import literal_map, seconds_between, wear
 from shopfloor.operators import sequence
 from shopfloor.session import materialize
@@ -36,9 +38,10 @@ def _rpm_bounds(status, r) -> tuple[F.Column, F.Column, F.Column]:
     return lo, hi, needs_r
 
 
-def rule_fault_flags(readings: DataFrame, dim: DataFrame) -> DataFrame:
+def rule_fault_flags(readings: DataFrame, dim: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Flag each reading (with ``status``) for the five fault types by fixed
-    rules; a flag is NULL when its reading, needed status or limit is NULL."""
+    rules; a flag is NULL when its reading, needed status or limit is NULL.
+    Columns named in ``carry`` stay, so no join back to the readings is needed."""
     d = dim.select(M, "max_temperature", "max_vibration", "optimal_pressure", "rated_speed")
     x = readings.join(d, M, "left")
     st = F.col("status")
@@ -60,7 +63,7 @@ def rule_fault_flags(readings: DataFrame, dim: DataFrame) -> DataFrame:
     }
     any_fault = F.coalesce(F.greatest(*[F.coalesce(c, F.lit(False)) for c in flags.values()]), F.lit(False))
     return x.select(
-        "metric_id", M, "ts", "status", *[c.alias(k) for k, c in flags.items()], any_fault.alias("any_fault")
+        "metric_id", M, "ts", "status", *[c.alias(k) for k, c in flags.items()], any_fault.alias("any_fault"), *carry
     )
 
 
@@ -101,17 +104,16 @@ def envelope_check(readings: DataFrame, dim: DataFrame) -> DataFrame:
     return out.select("metric_id", M, "ts", "status", "e.sensor", "e.value", "e.low", "e.high")
 
 
-def fault_episodes(flags: DataFrame, readings: DataFrame, max_gap_s: int = 300, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
+def fault_episodes(flags: DataFrame, max_gap_s: int = 300, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
     """Maximal runs of flagged readings per machine and fault type, with no
     unflagged reading between them and at most ``max_gap_s`` between
-    successive flagged ones. Readings whose flag is NULL are skipped."""
-    vals = readings.select("metric_id", M, "ts", *schemas.READINGS)
-    x = flags.join(vals, ["metric_id", M, "ts"], "inner")
+    successive flagged ones. Readings whose flag is NULL are skipped.
+    ``flags`` holds the sensor values too."""
     parts = [
         F.struct(F.lit(k).alias("fault_type"), F.col(k).alias("flag"), F.col(s).cast("double").alias("value"))
         for k, (s, _) in FAULT_SENSOR.items()
     ]
-    long = x.select("metric_id", M, "ts", F.explode(F.array(*parts)).alias("f")).select(
+    long = flags.select("metric_id", M, "ts", F.explode(F.array(*parts)).alias("f")).select(
         "metric_id", M, "ts", "f.fault_type", "f.flag", "f.value"
     ).where(F.col("flag").isNotNull())
     long = materialize(long)
@@ -206,9 +208,8 @@ def inject_faults(sm: DataFrame, dim: DataFrame, q: float = 0.2, seed: int = 42,
     )
 
 
-def detection_scores(flags: DataFrame, labels: DataFrame) -> DataFrame:
-    """Precision and recall of each fault flag against injected labels."""
-    x = flags.join(labels.select("metric_id", M, "ts", "fault_type"), ["metric_id", M, "ts"], "inner")
+def detection_scores(flags: DataFrame) -> DataFrame:
+    """Precision and recall of each fault flag against the injected ``fault_type``."""
     rows = []
     for t in rules.FAULT_TYPES:
         lab = F.coalesce(F.col("fault_type") == t, F.lit(False))
@@ -218,7 +219,7 @@ def detection_scores(flags: DataFrame, labels: DataFrame) -> DataFrame:
             F.count_if(~lab & F.coalesce(flag, F.lit(False))).alias(f"{t}__fp"),
             F.count_if(lab & ~F.coalesce(flag, F.lit(False))).alias(f"{t}__fn"),
         ]
-    g = x.agg(*rows)
+    g = flags.agg(*rows)
     arr = F.array(
         *[
             F.struct(F.lit(t).alias("fault_type"), F.col(f"{t}__tp").alias("tp"), F.col(f"{t}__fp").alias("fp"), F.col(f"{t}__fn").alias("fn"))

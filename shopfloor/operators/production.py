@@ -21,6 +21,7 @@ from shopfloor.functions.expressions import (
     US_PER_S,
     floor_instant,
     round_half_up,
+    seconds_between,
     shift_no,
 )
 from shopfloor.operators import sequence
@@ -263,3 +264,55 @@ def hourly_throughput(cycles: DataFrame, tis: DataFrame, dim: DataFrame) -> Data
         run_s.alias("run_s"),
         F.try_divide(run_s, F.col("cycle_time")).alias("ideal_cycles"),
     )
+
+
+def oee_loss_seconds(oee: DataFrame) -> DataFrame:
+    """Planned seconds of each machine and shift lost to availability,
+    performance and quality. The losses and ``effective_s`` add up to
+    ``planned_s``. Performance loss is negative where parts were counted in a
+    later shift than they were made in; without a cycle time it is unknown."""
+    ideal, inspected = F.col("ideal_s"), F.col("inspected")
+    rejected = F.when(inspected == 0, F.lit(0.0)).otherwise(F.try_divide(inspected - F.col("ok"), inspected))
+    return oee.select(
+        M, "shift_start", "shift_no", "planned_s", "run_s", "ideal_s", "ok", "inspected",
+        (F.col("planned_s") - F.col("run_s")).alias("availability_loss_s"),
+        (F.col("run_s") - ideal).alias("performance_loss_s"),
+        (ideal * rejected).alias("quality_loss_s"),
+        (ideal - ideal * rejected).alias("effective_s"),
+    )
+
+
+def counter_gap_report(me: DataFrame, qe: DataFrame, dim: DataFrame, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
+    """Spans between a catalogue machine's successive events in which its
+    counter advanced by more than the part that the later event reports. After
+    the last event, a later inspection can still show that parts were made.
+    Parts are made only while running, so in any other status a change of
+    state went unreported too."""
+    at = (
+        me.join(dim.select(M), M, "left_semi")
+        .groupBy(M, "ts")
+        .agg(
+            F.max("cycle_count").alias("counter"),
+            F.max(F.struct("event_id", "status"))["status"].alias("status"),
+            F.max(F.col("event_type") == "cycle_complete").cast("long").alias("own_part"),
+        )
+    )
+    at = sequence.next_row(at, [M], ["ts"], ["ts", "counter", "own_part"], bucket_s=bucket_s)
+    inspected = qe.groupBy(M).agg(F.max(F.struct("ts", "cycle_count")).alias("_seen"))
+    x = at.join(inspected, M, "left").withColumn("is_open", F.col("next_ts").isNull())
+    end = F.when(~F.col("is_open"), F.col("next_ts")).when(F.col("_seen.ts") > F.col("ts"), F.col("_seen.ts"))
+    x = x.withColumn("end_ts", end).where(F.col("end_ts").isNotNull())
+    counter = F.when(F.col("is_open"), F.col("_seen.cycle_count")).otherwise(F.col("next_counter"))
+    restart = counter < F.col("counter")
+    made = F.when(restart, counter).otherwise(counter - F.col("counter")) - F.when(F.col("is_open"), F.lit(0)).otherwise(F.col("next_own_part"))
+    return x.select(
+        M,
+        F.col("ts").alias("start_ts"),
+        "end_ts",
+        seconds_between("end_ts", "ts").alias("gap_s"),
+        "status",
+        made.cast("long").alias("unreported_cycles"),
+        (F.col("status") != "running").alias("change_missed"),
+        restart.alias("is_restart"),
+        "is_open",
+    ).where(F.col("unreported_cycles") > 0)

@@ -233,15 +233,15 @@ def approx_reporting_machines(sm: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def energy_by_state(sm: DataFrame, asof: DataFrame, max_hold_s: int = 600, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
-    """Energy per machine, clock shift and state: each reading's power holds
-    until the next reading, for at most ``max_hold_s``; the last holds nothing."""
-    x = sm.select("metric_id", M, "ts", "power_consumption")
+def energy_by_state(readings: DataFrame, max_hold_s: int = 600, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
+    """Energy per machine, clock shift and state, from readings with ``status``:
+    each reading's power holds until the next reading, for at most
+    ``max_hold_s``; the last holds nothing."""
+    x = readings.select("metric_id", M, "ts", "power_consumption", "status")
     x = sequence.next_row(x, [M], ["ts", "metric_id"], ["ts"], prefix="next_", bucket_s=bucket_s)
     hold = F.when(F.col("next_ts").isNotNull(), F.least(seconds_between("next_ts", "ts"), F.lit(float(max_hold_s))))
     kwh = F.coalesce(F.col("power_consumption") * hold / F.lit(3600.0), F.lit(0.0))
     x = x.withColumn("_kwh", kwh)
-    x = x.join(asof.select("metric_id", M, "ts", "status"), ["metric_id", M, "ts"], "left")
     return x.groupBy(M, shift_start("ts").alias("shift_start"), "status").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("_kwh").alias("kwh")
     )

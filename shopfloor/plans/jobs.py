@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions import schemas
-from shopfloor.operators import faults, maintenance, ml, production, quality, sensors, states
+from shopfloor.operators import faults, maintenance, ml, production, quality, sensors, states, stops
 from shopfloor.plans import layers, reports
 from shopfloor.session import materialize, new_run_folder
 from shopfloor.sources import catalog as cat
@@ -162,6 +162,14 @@ def run_oee_rollup(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return production.oee_rollup(run_oee_machine_shift(spark, root, as_of), machine_dim(spark, root), shift_plan(spark, root))
 
 
+def run_oee_loss_seconds(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return production.oee_loss_seconds(run_oee_machine_shift(spark, root, as_of))
+
+
+def run_counter_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return production.counter_gap_report(machine_events(spark, root), quality_events(spark, root, reuse=False), machine_dim(spark, root))
+
+
 def run_machine_stats(spark: SparkSession, root: str) -> DataFrame:
     me = machine_events(spark, root)
     qe = quality_events(spark, root)
@@ -228,9 +236,7 @@ def run_approx_reporting_machines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_energy_by_state(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    sm = sensor_metrics(spark, root)
-    me = machine_events(spark, root)
-    return sensors.energy_by_state(sm, sensors.sensor_state_asof(sm, me, intervals(spark, root, as_of, me=me)))
+    return sensors.energy_by_state(readings_with_state(spark, root, as_of))
 
 
 # ---- quality ----------------------------------------------------------------
@@ -275,6 +281,18 @@ def run_maintenance_interval_profile(spark: SparkSession, root: str, as_of=AS_OF
     return maintenance.maintenance_interval_profile(intervals(spark, root, as_of))
 
 
+def run_concurrent_failures(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return stops.concurrent_failures(intervals(spark, root, as_of), machine_dim(spark, root), as_of)
+
+
+def run_failure_review(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    sm, me, dim = sensor_metrics(spark, root), machine_events(spark, root), machine_dim(spark, root)
+    iv = intervals(spark, root, as_of, me=me)
+    rs = sensors.sensor_state_asof(sm, me, iv, carry=[*schemas.READINGS, "operating_hours"])
+    episodes = faults.fault_episodes(faults.rule_fault_flags(rs, dim, carry=schemas.READINGS))
+    return stops.failure_review(iv, sensors.threshold_alerts(sm, dim), episodes, quality_events(spark, root, reuse=False), sm)
+
+
 # ---- faults and alerts ------------------------------------------------------
 
 
@@ -287,8 +305,7 @@ def run_envelope_check(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def run_fault_episodes(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    rs = readings_with_state(spark, root, as_of)
-    return faults.fault_episodes(faults.rule_fault_flags(rs, machine_dim(spark, root)), rs)
+    return faults.fault_episodes(faults.rule_fault_flags(readings_with_state(spark, root, as_of), machine_dim(spark, root), carry=schemas.READINGS))
 
 
 def run_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -304,9 +321,9 @@ def run_detection_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     me = machine_events(spark, root)
     dim = machine_dim(spark, root)
     injected = faults.inject_faults(sm, dim)
-    asof = sensors.sensor_state_asof(sm, me, intervals(spark, root, as_of, me=me))
-    flags = faults.rule_fault_flags(sensors.with_state(injected, asof), dim)
-    return faults.detection_scores(flags, injected)
+    carry = [*schemas.READINGS, "operating_hours", "fault_type"]
+    asof = sensors.sensor_state_asof(injected, me, intervals(spark, root, as_of, me=me), carry=carry)
+    return faults.detection_scores(faults.rule_fault_flags(asof, dim, carry=["fault_type"]))
 
 
 def run_fault_quality_impact(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -376,11 +393,8 @@ def run_behaviour_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFr
 
 
 def conformed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {
-        schemas.MACHINE_EVENTS: machine_events(spark, root),
-        schemas.SENSOR_METRICS: sensor_metrics(spark, root),
-        schemas.QUALITY_EVENTS: quality_events(spark, root),
-    }
+    """The clean streams for jobs that read each of them once."""
+    return {k: telemetry.conform(r, k) for k, r in raws(spark, root).items()}
 
 
 def run_event_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -441,3 +455,16 @@ def run_telemetry_batch_ingest(spark: SparkSession, root: str, out_root: str | N
 def run_gold_layers_build(spark: SparkSession, root: str, out_root: str | None = None, as_of=AS_OF) -> DataFrame:
     out = out_root or new_run_folder(spark, "layers")
     return layers.gold_layers_build(spark, raws(spark, root), machine_dim(spark, root), out, as_of)
+
+
+def run_daily_state_carry(spark: SparkSession, root: str, out_root: str | None = None, as_of=AS_OF) -> DataFrame:
+    out = out_root or new_run_folder(spark, "layers")
+    return layers.daily_state_carry(spark, raws(spark, root), machine_dim(spark, root), out, as_of)
+
+
+def run_topic_dump_load(spark: SparkSession, dump_paths: dict[str, str], source_tz: str = "UTC", out_root: str | None = None) -> DataFrame:
+    """Load the JSON-lines dumps at ``dump_paths`` (stream to folder or file)
+    into clean tables and return their rows as one timeline."""
+    lines = {k: spark.read.text(p) for k, p in dump_paths.items()}
+    clean = layers.load_topic_dumps(lines, out_root or new_run_folder(spark, "dump-load"), source_tz)
+    return reports.event_timeline(*[clean[k] for k in schemas.STREAMS])

@@ -1033,3 +1033,84 @@ SELECT r.stream, r.event_date, rows_in, coalesce(quarantined, 0) AS quarantined,
 FROM r LEFT JOIN q ON q.stream = r.stream AND q.event_date IS NOT DISTINCT FROM r.event_date
 LEFT JOIN c ON c.stream = r.stream AND c.event_date IS NOT DISTINCT FROM r.event_date
 """
+
+
+OEE_LOSS_SECONDS = f"""
+SELECT machine_id, shift_start, shift_no, planned_s, run_s, ideal_s, ok, inspected,
+       planned_s - run_s AS availability_loss_s, run_s - ideal_s AS performance_loss_s,
+       ideal_s * share AS quality_loss_s, ideal_s * (1 - share) AS effective_s
+FROM (SELECT *, CASE WHEN inspected = 0 THEN 0.0 ELSE (inspected - ok) / inspected END AS share FROM ({OEE_BY_MACHINE_SHIFT}))"""
+
+COUNTER_GAP_REPORT = f"""
+WITH {_ME_CTE}, {_QE_CTE},
+instants AS (
+  SELECT machine_id, ts, max(cycle_count) AS counter, arg_max(status, event_id) AS status,
+         bool_or(event_type = 'cycle_complete') AS own_part
+  FROM me WHERE machine_id IN (SELECT id FROM machine_catalog) GROUP BY ALL),
+ends AS (
+  SELECT *, lead(ts) OVER w AS next_ts, lead(counter) OVER w AS next_counter, lead(own_part) OVER w AS next_own
+  FROM instants WINDOW w AS (PARTITION BY machine_id ORDER BY ts)),
+gaps AS (
+  SELECT machine_id, ts, next_ts AS end_ts, status, counter, next_counter AS end_counter, next_own::int AS own, false AS is_open
+  FROM ends WHERE next_ts IS NOT NULL
+  UNION ALL
+  SELECT e.machine_id, e.ts, q.ts, any_value(e.status), any_value(e.counter), max(q.cycle_count), 0, true
+  FROM ends e JOIN qe q ON q.machine_id = e.machine_id AND q.ts > e.ts
+  WHERE e.next_ts IS NULL AND q.ts = (SELECT max(ts) FROM qe l WHERE l.machine_id = e.machine_id)
+  GROUP BY e.machine_id, e.ts, q.ts)
+SELECT * FROM (
+  SELECT machine_id, ts AS start_ts, end_ts, epoch_us(end_ts - ts) / 1e6 AS gap_s, status,
+         CASE WHEN end_counter < counter THEN end_counter ELSE end_counter - counter END - own AS unreported_cycles,
+         status <> 'running' AS change_missed, end_counter < counter AS is_restart, is_open
+  FROM gaps) WHERE unreported_cycles > 0"""
+
+CONCURRENT_FAILURES = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+r AS (SELECT runs.*, d.line FROM runs JOIN ({CATALOG_DIMENSION}) d USING (machine_id)),
+g AS (SELECT 'line' AS level, line AS group_value, start_ts, end_ts, status FROM r
+      UNION ALL SELECT 'fleet', NULL, start_ts, end_ts, status FROM r),
+edges AS (SELECT level, group_value, start_ts AS t FROM g UNION SELECT level, group_value, end_ts FROM g),
+spans AS (SELECT *, lead(t) OVER (PARTITION BY level, group_value ORDER BY t) AS u FROM edges),
+held AS (
+  SELECT s.level, s.group_value, s.t, s.u, count(g.start_ts) AS failed
+  FROM spans s LEFT JOIN g ON g.level = s.level AND g.group_value IS NOT DISTINCT FROM s.group_value
+    AND g.status = 'unplanned_downtime' AND g.start_ts <= s.t AND g.end_ts > s.t
+  WHERE s.u IS NOT NULL GROUP BY ALL)
+SELECT level, group_value, failed, sum(epoch_us(u - t)) / 1e6 AS seconds FROM held GROUP BY ALL"""
+
+DAILY_STATE_CARRY = f"""
+WITH {_ME_CTE}, {_QE_CTE}, {_RUNS_CTE}, {_CYCLES_CTE},
+days AS (
+  SELECT machine_id, unnest(generate_series(min(ts)::date, {_AS_OF}::date, INTERVAL 1 DAY))::date AS event_date
+  FROM me WHERE ts <= {_AS_OF} GROUP BY machine_id),
+last AS (
+  SELECT d.machine_id, d.event_date, max(struct_pack(ts := ts, id := event_id, status := status)) AS e
+  FROM days d JOIN me ON me.machine_id = d.machine_id AND me.ts::date <= d.event_date AND me.ts <= {_AS_OF} GROUP BY ALL),
+counted AS (
+  SELECT d.machine_id, d.event_date, max(struct_pack(ts := ts, n := cycle_count)) AS c
+  FROM days d JOIN cyc ON cyc.machine_id = d.machine_id AND cyc.ts::date <= d.event_date AND cyc.ts <= {_AS_OF} GROUP BY ALL)
+SELECT l.machine_id, l.event_date, l.e.status AS status, r.start_ts AS status_since, c.c.n AS cycle_count, c.c.ts AS counter_ts
+FROM last l JOIN counted c USING (machine_id, event_date)
+LEFT JOIN runs r ON r.machine_id = l.machine_id AND r.status = l.e.status AND r.start_ts <= l.e.ts
+  AND (r.end_ts > l.e.ts OR (r.is_open AND r.end_ts = l.e.ts))"""
+
+FAILURE_REVIEW = f"""
+WITH {_ME_CTE}, {_SM_CTE}, {_QE_CTE}, {_RUNS_CTE},
+alerts AS ({THRESHOLD_ALERTS}),
+episodes AS ({FAULT_EPISODES}),
+around AS (
+  SELECT *, lag(status) OVER w AS previous_status, lead(status) OVER w AS next_status
+  FROM runs WINDOW w AS (PARTITION BY machine_id ORDER BY start_ts)),
+s AS (SELECT *, start_ts - INTERVAL 1 HOUR AS opens FROM around WHERE status = 'unplanned_downtime')
+SELECT machine_id, start_ts, duration_s, is_open, reason, previous_status, next_status,
+  (SELECT count(*) FROM alerts a WHERE a.machine_id = s.machine_id AND a.ts >= s.opens AND a.ts < s.start_ts) AS alerts,
+  (SELECT count(*) FROM alerts a WHERE a.machine_id = s.machine_id AND a.ts >= s.opens AND a.ts < s.start_ts AND a.level = 'critical') AS critical,
+  epoch_us(s.start_ts - (SELECT min(ts) FROM alerts a WHERE a.machine_id = s.machine_id AND a.ts >= s.opens AND a.ts < s.start_ts)) / 1e6 AS first_alert_s,
+  coalesce((SELECT list_sort(list(DISTINCT e.fault_type)) FROM episodes e
+            WHERE e.machine_id = s.machine_id AND e.start_ts < s.start_ts AND e.end_ts >= s.opens), []) AS fault_types,
+  (SELECT count(*) FROM qe WHERE qe.machine_id = s.machine_id AND qe.ts >= s.opens AND qe.ts < s.start_ts) AS inspected,
+  (SELECT count(*) FROM qe WHERE qe.machine_id = s.machine_id AND qe.ts >= s.opens AND qe.ts < s.start_ts AND qe.result = 'nok') AS nok,
+  (SELECT max(struct_pack(ts := ts, id := metric_id, h := operating_hours)) FROM sm
+   WHERE sm.machine_id = s.machine_id AND sm.ts < s.start_ts
+     AND NOT coalesce(temperature = 0 AND vibration = 0 AND speed_rpm = 0 AND pressure = 0 AND power_consumption = 0 AND operating_hours = 0, false)).h AS operating_hours
+FROM s"""

@@ -103,12 +103,13 @@ def validate_events(raws: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _typed(valid: DataFrame, kind: str) -> DataFrame:
+def _typed(valid: DataFrame, kind: str, source_tz: str = "UTC") -> DataFrame:
     """Type and normalise valid raw rows (before deduplication)."""
     cols = []
     for name, _ in schemas.WIRE_FIELDS[kind]:
         if name == "timestamp":
-            cols.append(parse_wire_ts("timestamp").alias("ts"))
+            ts = parse_wire_ts("timestamp")
+            cols.append((ts if source_tz == "UTC" else F.to_utc_timestamp(ts, source_tz)).alias("ts"))
         elif name in ("status", "previous_status"):
             cols.append(normalize_status(name).alias(name))
         elif name == "result":
@@ -144,9 +145,11 @@ def valid_rows(raw: DataFrame, kind: str) -> DataFrame:
     return raw.where(is_valid(kind))
 
 
-def conform(raw: DataFrame, kind: str) -> DataFrame:
-    """Typed, normalised, deduplicated rows of one stream."""
-    return _order(dedup_messages(_typed(valid_rows(raw, kind), kind), kind), kind)
+def conform(raw: DataFrame, kind: str, source_tz: str = "UTC") -> DataFrame:
+    """Typed, normalised, deduplicated rows of one stream. Producers on a host
+    with another clock write its local time, still with a 'Z': name that zone
+    in ``source_tz``."""
+    return _order(dedup_messages(_typed(valid_rows(raw, kind), kind, source_tz), kind), kind)
 
 
 def conform_machine_events(raw: DataFrame) -> DataFrame:

@@ -167,8 +167,7 @@ def test_last_reading_holds_no_energy(spark):
 
     one = lambda k, ts: (f"met_{k}", "M1", ts, None, None, None, None, 10.0, None, ts)
     sm = spark.createDataFrame([one(1, t(8, 0, 0)), one(2, t(8, 3, 0))], SM_COLS)
-    asof = sm.selectExpr("metric_id", "machine_id", "ts", "'running' AS status")
-    got = energy_by_state(sm, asof).collect()
+    got = energy_by_state(sm.selectExpr("*", "'running' AS status")).collect()
     assert [r.kwh for r in got] == [pytest.approx(10.0 * 180 / 3600)]
 
 
@@ -191,3 +190,36 @@ def test_covering_value_is_exact(spark):
     for g in (0, 1):
         values = sorted((i * 7919) % 1200000 / 1000 for i in range(g, 1_200_000, 2))
         assert got[g] == values[594_000 - 1]
+
+
+def test_dump_lines_tell_absent_fields_from_nulls(spark):
+    from shopfloor.sources.dumps import parse_dump
+
+    # Made up for this test.
+    lines = [
+        '{"metric_id": "met_1", "machine_id": "M1", "timestamp": "2024-01-01T08:00:00.000Z", "temperature": null, "vibration": 2.5}',
+        '{"metric_id": "met_2", "machine_id"',
+        '{"metric_id": "met_3"} {"metric_id": "met_4"}',
+        "[]",
+        "",
+    ]
+    rows = parse_dump(spark.createDataFrame([(x,) for x in lines], "value string"), "sensor_metrics").collect()
+    assert (rows[0].metric_id, rows[0].temperature, rows[0].vibration, rows[0].pressure, rows[0].broken) == ("met_1", None, 2.5, 0.0, None)
+    assert [(r.metric_id, r.machine_id, r.broken) for r in rows[1:]] == [(None, None, x) for x in lines[1:]]
+
+
+def test_local_times_become_utc(spark):
+    from shopfloor.sources.telemetry import conform
+
+    raw = spark.createDataFrame([("met_1", "M1", "2024-01-01T08:00:00.000Z", t(8, 0, 1))], "metric_id string, machine_id string, timestamp string, ingested_at timestamp")
+    for name in ("temperature", "vibration", "speed_rpm", "pressure", "power_consumption", "operating_hours"):
+        raw = raw.selectExpr("*", f"CAST(NULL AS double) AS {name}")
+    assert conform(raw, "sensor_metrics", "UTC-03:00").first().ts == t(11, 0, 0)
+
+
+def test_losses_add_up_to_planned_time(spark, trace):
+    me, qe, as_of = trace
+    oee = production.oee_machine_shift(states.state_intervals(me, as_of), production.cycle_deltas(me, qe), qe, catalog(spark, ["M1"]))
+    r = production.oee_loss_seconds(oee).first()
+    assert r.availability_loss_s + r.performance_loss_s + r.quality_loss_s + r.effective_s == pytest.approx(r.planned_s)
+    assert r.effective_s / r.planned_s == pytest.approx(oee.first().oee)

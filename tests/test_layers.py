@@ -35,3 +35,32 @@ def test_batch_ingest_counts_add_up_and_rerun_is_idempotent(spark, data_dir):
     for kind in schemas.STREAMS:
         clean = spark.read.parquet(f"{out}/clean/{kind}")
         assert clean.count() == int(first[first.stream == kind].clean.sum())
+
+
+def test_rerun_touches_only_changed_dates(spark, data_dir):
+    """Late events of a night reach the shift that began the evening before;
+    what did not change keeps its files."""
+    root = f"{data_dir}/sf0.01"
+    dim = jobs.machine_dim(spark, root)
+    raws = jobs.raws(spark, root)
+    late = F.col("timestamp").between("2026-03-03T00:00", "2026-03-03T05:00") & F.col("event_id").endswith("1")
+    early = {**raws, schemas.MACHINE_EVENTS: raws[schemas.MACHINE_EVENTS].where(~late)}
+    out = new_run_folder(spark, "layers-test")
+
+    def files(table: str) -> set[str]:
+        return set(spark.read.parquet(f"{out}/{table}").inputFiles())
+
+    tables = ["bronze/machine_events", "silver/machine_events", "silver/sensor_metrics", "carry", "gold/oee_machine_shift"]
+    layers.update_layers(spark, early, dim, out, jobs.AS_OF)
+    before = {t: files(t) for t in tables}
+    layers.update_layers(spark, early, dim, out, jobs.AS_OF)
+    assert {t: files(t) for t in tables} == before
+
+    gold = layers.gold_layers_build(spark, raws, dim, out, jobs.AS_OF).toPandas()
+    full = jobs.run_oee_machine_shift(spark, root).toPandas()
+    assert_same(gold[list(full.columns)], full, ["machine_id", "shift_start"])
+    carry = layers.daily_state_carry(spark, raws, dim, out, jobs.AS_OF).toPandas()
+    assert_same(carry, jobs.run_daily_state_carry(spark, root).toPandas(), ["machine_id", "event_date"])
+    assert files("silver/sensor_metrics") == before["silver/sensor_metrics"]
+    kept = files("silver/machine_events") & before["silver/machine_events"]
+    assert kept and all("2026-03-03" not in f for f in kept)

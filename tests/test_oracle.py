@@ -66,6 +66,11 @@ CASES = [
     ("envelope_check", jobs.run_envelope_check, oracle.ENVELOPE_CHECK, ["metric_id", "machine_id", "ts", "sensor"]),
     ("degradation_trend", jobs.run_degradation_trend, oracle.DEGRADATION_TREND, ["machine_id"]),
     ("telemetry_batch_ingest", jobs.run_telemetry_batch_ingest, oracle.BATCH_INGEST_COUNTS, ["stream", "event_date"]),
+    ("oee_loss_seconds", jobs.run_oee_loss_seconds, oracle.OEE_LOSS_SECONDS, ["machine_id", "shift_start"]),
+    ("counter_gap_report", jobs.run_counter_gap_report, oracle.COUNTER_GAP_REPORT, ["machine_id", "start_ts"]),
+    ("concurrent_failures", jobs.run_concurrent_failures, oracle.CONCURRENT_FAILURES, ["level", "group_value", "failed"]),
+    ("daily_state_carry", jobs.run_daily_state_carry, oracle.DAILY_STATE_CARRY, ["machine_id", "event_date"]),
+    ("failure_review", jobs.run_failure_review, oracle.FAILURE_REVIEW, ["machine_id", "start_ts"]),
 ]
 
 
