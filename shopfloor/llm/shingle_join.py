@@ -8,9 +8,13 @@ allows for one difference in it and saves segments. A cost estimate chooses
 the numbers of both kinds. There are a few segments to spare, so that a set
 may leave out those with hardly any elements, which too many others share.
 
-Sets with a common index entry form clusters. Inside a cluster every pair is
-compared exactly, in blocks of bounded size, and only a spanning forest of the
-links leaves a task. So copies are never expanded into pairs and no link is lost.
+Sets with a common index entry form clusters. Chance matches chain unrelated
+sets together, so clusters are split by sketches first: one bit per bucket of
+elements says whether their number is odd. Two sets differ in at least as many
+elements as their sketches differ in bits, so no link is cut. Inside what is
+left, every pair is compared exactly. Both comparisons run in blocks of bounded
+size, and only a spanning forest of the links leaves a task. So copies are
+never expanded into pairs and no link is lost.
 
 A text with fewer words than n has its whole sequence as the one element. A
 text without words has an empty set and is linked with nothing.
@@ -19,8 +23,8 @@ text without words has an empty set and is linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
-from itertools import groupby
+from functools import cache, partial
+from itertools import combinations_with_replacement, groupby, islice, product
 from math import exp, factorial, lgamma, log
 
 import numpy as np
@@ -39,6 +43,8 @@ BAND_GROWTH, CANDIDATE_COST = 1.2, 20
 STUCK_COST = 10_000
 #: Sets and elements of a block of a cluster.
 BLOCK_SETS, BLOCK_ELEMENTS = 1500, 1_000_000
+#: Sketches of a block of a cluster, and their bytes.
+BLOCK_SKETCHES, BLOCK_SKETCH_BYTES = 12_000, 16_000_000
 CACHED_WORDS = 300_000
 #: Buckets of text hashes; at most so many numbers are sent to every executor.
 FILTER_BUCKETS = 1 << 20
@@ -149,19 +155,34 @@ def index_entries(s: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def parity_sketches(s: np.ndarray, percent: int) -> list[bytes]:
+    """The size of a set and its sketch, as 64-bit words. The sketch has a bit
+    for each element or more, by powers of two. It comes in half the width too
+    if a similar set can be small enough for that."""
+    bits = 64
+    while bits < len(s):
+        bits *= 2
+    buckets = (mixed(s) & np.uint64(bits - 1)).astype(np.int64)
+    sketch = np.packbits((np.bincount(buckets, minlength=bits) & 1).astype(np.uint8))
+    widths = [sketch]
+    if bits > 64 and percent * len(s) <= 50 * bits:
+        widths.append(sketch[: bits // 16] ^ sketch[bits // 16 :])
+    return [np.uint64(len(s)).tobytes() + w.tobytes() for w in widths]
+
+
 def set_hash(s: np.ndarray) -> int:
     return int(np.int64(xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63)))
 
 
 def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, set_hash (null for an empty set) and the index entries of each document."""
+    """doc_id, text_hash, n_shingles, set_hash (null for an empty set), index entries and sketches of each document."""
 
     def load() -> Callable:
         seen: set[int] = set()
         known = WordHashes()
 
         def sets(texts: list[str]) -> tuple[None, list]:
-            sizes, hashes, entries = [], [], []
+            sizes, hashes, entries, sketches = [], [], [], []
             for t in texts:
                 s = shingles(t, n, known)
                 h = set_hash(s) if len(s) else None
@@ -172,12 +193,14 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 hashes.append(h)
                 entries.append(index_entries(s, percent).view(np.int64) if new else None)
-            return None, [sizes, hashes, entries]
+                sketches.append(parity_sketches(s, percent) if new else None)
+            return None, [sizes, hashes, entries, sketches]
 
         return sets
 
     known = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return map_texts(known, load, {"n_shingles": pa.int64(), "set_hash": pa.int64(), "entries": pa.list_(pa.int64())}, ("doc_id", "text_hash"))
+    columns = {"n_shingles": pa.int64(), "set_hash": pa.int64(), "entries": pa.list_(pa.int64()), "sketches": pa.list_(pa.binary())}
+    return map_texts(known, load, columns, ("doc_id", "text_hash"))
 
 
 def entry_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +241,20 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.
     return 100 * shared >= percent * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-3
 
 
+def near(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sketches of ``left`` can belong to sets similar to those of which of ``right``."""
+    a, b = np.stack(left), np.stack(right)
+    # Similar sets differ in at most this many elements.
+    most = (100 - percent) * (a[:, :1] + b[:, 0]) // (100 + percent)
+    out = np.empty(most.shape, bool)
+    for at in range(0, len(a), 128):
+        differ = np.zeros((len(a[at : at + 128]), len(b)), np.uint32)
+        for word in range(1, a.shape[1]):
+            differ += np.bitwise_count(a[at : at + 128, word, None] ^ b[:, word])
+        out[at : at + 128] = differ <= most[at : at + 128]
+    return out
+
+
 def forest(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
     """Edges from every set to the smallest that its links lead to."""
     top = np.iinfo(np.int64).max
@@ -230,12 +267,56 @@ def forest(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple
         a, b = new_a, new_b
 
 
+def compare_in_blocks(sets: DataFrame, compare: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Edges (a, b) that connect what ``compare`` links within a component.
+
+    ``sets`` has component, set_hash, blocks (into how many the component is
+    split) and elements, which ``compare`` gets as 64-bit words.
+    """
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A set meets its own block and every other one of its component.
+    block = F.pmod(F.xxhash64("set_hash"), "blocks").cast("int")
+    other = sets.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keyed = other.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") <= F.col("other")).alias("left"), "set_hash", "elements")
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for at in range(0, batch.num_rows, 256) for r in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True))
+        for (_, i, j), group in groupby(rows, key=lambda r: r[:3]):
+            sides: tuple[dict, dict] = ({}, {})
+            for _, _, _, is_left, h, elements in group:
+                sides[not is_left][h] = np.frombuffer(elements, np.uint64)
+            tiles = [[list(islice(side, at, at + BLOCK_SETS)) for at in range(0, len(side), BLOCK_SETS)] for side in sides]
+            pairs = combinations_with_replacement(tiles[0], 2) if i == j else product(*tiles)
+            for left, right in pairs:
+                links = compare([sides[0][h] for h in left], [sides[i != j][h] for h in right])
+                if left is right:
+                    np.fill_diagonal(links, False)
+                some = links.any(axis=1), links.any(axis=0)
+                if some[0].any():
+                    found = forest(links[np.ix_(*some)], np.array(left, np.int64)[some[0]], np.array(right, np.int64)[some[1]])
+                    a, b = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return keyed.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(edges, "a long, b long")
+
+
+def split_by_sketches(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``clusters`` (node, component) without links that the sketches rule out."""
+    one_each = sets.filter("sketches IS NOT NULL").select("set_hash", "sketches").dropDuplicates(["set_hash"])
+    rows = clusters.join(one_each, clusters["node"] == one_each["set_hash"]).select("component", "set_hash", F.explode("sketches").alias("elements"))
+    # Sketches of one width are compared with each other.
+    rows = materialize(rows.select(F.struct("component", F.length("elements").alias("width")).alias("component"), "set_hash", "elements"), "sketches")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SKETCHES), F.ceil(F.sum("component.width") / BLOCK_SKETCH_BYTES)).cast("int")
+    sizes = rows.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return connected_components(compare_in_blocks(rows.join(sizes, "component"), partial(near, percent=percent)))
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) between set hashes that connect exactly what links connect."""
     entries = sets.filter("entries IS NOT NULL").select(F.explode("entries").alias("entry"), "set_hash")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = entries.repartition(parts, "entry").sortWithinPartitions("entry", "set_hash").mapInArrow(entry_links, "a long, b long")
-    clusters = connected_components(candidates)
+    clusters = split_by_sketches(connected_components(candidates), sets, percent)
     one_each = sets.groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("of"))
     members = materialize(clusters.join(one_each, clusters["node"] == one_each["set_hash"]).select("component", "set_hash", "of.*"), "members")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
@@ -252,29 +333,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
         return lambda t: (None, [[shingles(x, n, hashes).tobytes() for x in t]])
 
     with_sets = map_texts(found, load, {"elements": pa.binary()}, ("component", "set_hash", "blocks"))
-    # A set meets its own block and every other one of its cluster.
-    block = F.pmod(F.xxhash64("set_hash"), "blocks").cast("int")
-    other = with_sets.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keyed = other.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") <= F.col("other")).alias("left"), "set_hash", "elements")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for at in range(0, batch.num_rows, 256) for r in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True))
-        for (_, i, j), group in groupby(rows, key=lambda r: r[:3]):
-            sides: tuple[dict, dict] = ({}, {})
-            for _, _, _, is_left, h, elements in group:
-                sides[not is_left][h] = np.frombuffer(elements, np.uint64)
-            left, right = sides[0], sides[0] if i == j else sides[1]
-            if left and right and (i != j or len(left) > 1):
-                links = linked(list(left.values()), list(right.values()), percent)
-                edges = forest(links, np.array(list(left), np.int64), np.array(list(right), np.int64))
-                if edges:
-                    a, b = zip(*edges, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    return keyed.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(compare, "a long, b long")
+    return compare_in_blocks(with_sets, partial(linked, percent=percent))
 
 
-def link_documents(docs: DataFrame, n: int = 5, percent: int = 90) -> DataFrame:
+def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, text_hash, n_shingles, component_id (the smallest
     id that links lead to) and is_first (whether it comes first in its
     component, by id, then by text).
@@ -298,7 +360,7 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 90) -> DataFrame:
     )
 
 
-def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 90) -> DataFrame:
+def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the first. Documents
     without words stay, but rows that agree in id and text become one."""
     first = link_documents(docs, n, percent).filter("is_first").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__first")).distinct()

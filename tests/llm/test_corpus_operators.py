@@ -70,6 +70,19 @@ def test_shingle_join_finds_every_link(odd_docs):
     assert kept.columns == odd_docs.columns and kept.filter("text LIKE 'word%'").count() == 1
 
 
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(8)
+    for size in (1, 9, 60, 64, 70, 500, 1030):
+        whole = rng.integers(1, 2**63, size, dtype=np.uint64)
+        for drop in range(0, size // 5 + 1, max(1, size // 40)):
+            part = whole[drop:]
+            a, b = ({len(x): np.frombuffer(x, np.uint64) for x in shingle_join.parity_sketches(s, 80)} for s in (whole, part))
+            common = a.keys() & b.keys()
+            assert common and all(shingle_join.near([a[w]], [b[w]], 80).all() for w in common)
+    unrelated = [np.frombuffer(shingle_join.parity_sketches(rng.integers(1, 2**63, 500, dtype=np.uint64), 80)[0], np.uint64) for _ in range(20)]
+    assert shingle_join.near(unrelated, unrelated, 80).sum() == 20
+
+
 def test_later_copies_of_passages_go(odd_docs, spark):
     long, short = " ".join(f"p{k}" for k in range(40)), "good day"
     rows = [(1, f"{short}\n{long}\n\n{long} b\nend"), (2, f"{short}\nnew\n{long}\n\n{long} b"), (3, f"{long}\n{short}"), (4, None), (4, "")]
