@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,10 +15,20 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 def apart(spans: Sequence[tuple], taken: Sequence[tuple]) -> list[tuple]:
     """Those of ``spans`` that overlap none of ``taken`` and no better one of their own."""
+    starts, ends = [], []  # of the stretches in use, which don't overlap
+    for _, start, end, _ in sorted(taken, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     kept: list[tuple] = []
     for s in sorted(spans, key=lambda s: (-s[3], s[1], s[0])):
-        if all(s[2] <= t[1] or t[2] <= s[1] for t in (*taken, *kept)):
+        at = bisect_right(ends, s[1])
+        if at == len(ends) or s[2] <= starts[at]:
             kept.append(s)
+            starts.insert(at, s[1])
+            ends.insert(at, s[2])
     return kept
 
 
