@@ -31,6 +31,7 @@ from shopfloor.llm.texts import map_texts
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 WORD_END = regex.compile(r"\S(?=\s)")
+NOT_SPACE = regex.compile(r"\S")
 
 
 @cache
@@ -59,10 +60,13 @@ def overlapping_chunks(text: str, size: int = CHUNK_CHARS, overlap: int = OVERLA
 
 def encode_chunk(enc: tiktoken.Encoding, text: str, overlap: int = OVERLAP_CHARS) -> tuple[bytes, list[int]]:
     """Ids of a chunk, and the pre-token boundaries in its first and last
-    ``overlap`` characters: each place in the chunk, then the number of ids before it."""
-    ends = [0, *(m.end() for m in regex.finditer(PRE_TOKEN, text))]
+    ``overlap`` characters: each place in the chunk, then the number of ids before it.
+    White space is divided by what follows it, so only boundaries behind other
+    characters count: up to there a part has the ids that it has in the whole text."""
+    edges = (m.end() for m in regex.finditer(PRE_TOKEN, text) if m.end() <= overlap or m.end() >= len(text) - overlap)
+    ends = [0, *(e for e in edges if NOT_SPACE.match(text, e - 1))]
     head = [e for e in ends if e <= overlap]
-    tail = [e for e in ends if e >= len(text) - overlap and e > head[-1]]
+    tail = [e for e in ends if e > overlap]
     ids: list[int] = []
     marks: list[int] = []
     at = 0
