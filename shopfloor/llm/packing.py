@@ -85,8 +85,9 @@ class WordIds(dict):
             ids = little_endian([t.id for t in self.merges.tokenize(word.decode())])
         else:
             text = word.decode()
-            if text.isalpha() and max(text) <= self.LAST_LATIN and unicodedata.is_normalized("NFC", text):
-                units = text.lower().encode().decode("latin-1").translate(self.STAND_INS)
+            lower = text.lower()  # a dotted capital I becomes a letter and a mark, which the tokenizer divides
+            if text.isalpha() and lower.isalpha() and max(text) <= self.LAST_LATIN and unicodedata.is_normalized("NFC", text):
+                units = lower.encode().decode("latin-1").translate(self.STAND_INS)
                 ids = little_endian([t.id for t in self.merges.tokenize(units)])
             else:
                 ids = little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
