@@ -42,7 +42,23 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: Length of an international account number by country code.
+IBAN_LENGTHS = {
+    code: n
+    for n, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
+#: The rest of a number by its length; None stands for countries whose length isn't known.
+IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
+IBAN_REST[None] = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
@@ -87,6 +103,19 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """International account numbers, each as long as its country has them.
+    Those of other countries count where they overlap none of these."""
+    fixed, other = [], []
+    for m in IBAN_START.finditer(text):
+        n = IBAN_LENGTHS.get(m[1])
+        rest = IBAN_REST[n].match(text, m.end())
+        if rest and mod_97(text[m.start() : rest.end()]):
+            (fixed if n else other).append(("iban", m.start(), rest.end(), 1.0))
+    fixed = apart(fixed, ())
+    return [(a, b) for _, a, b, _ in [*fixed, *apart(other, fixed)]]
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int, float]]:
     """Spans (kind, start, end, score) by start."""
     hits = [("email", a, b) for a, b in emails(text)]
@@ -95,7 +124,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, float]]:
         hits += [("ip", *m.span()) for m in IP.finditer(text) if m[1] and all(byte(p) for p in m[0].split("."))]
         hits += [("card", *m.span()) for m in CARD.finditer(text) if 12 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
         hits += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
-        more += [("iban", *m.span()) for m in IBAN.finditer(text) if mod_97(m[0])]
+        more += [("iban", a, b) for a, b in accounts(text)]
         more += [("national_id", *m.span()) for m in NATIONAL_ID.finditer(text)]
         more += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     base = [scored(text, *h) for h in hits]
