@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 #: Rows turned into Python objects at a time, whatever the size of Spark's batches.
 ROWS_AT_ONCE = 256
+#: Bytes of a batch on its way to Python. Spark's own bound lets the texts of a few tasks fill an executor's memory outside the heap.
+BATCH_BYTES = 4 << 20
 
 
 def map_texts(
@@ -27,6 +29,7 @@ def map_texts(
     ``columns``, and the position in the list that each output row came from;
     None stands for one row per text, in order.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     n_kept = len(keep)
     source = docs.select(*[docs[k] for k in keep], *[docs[text]] * (text not in keep))
     at_text = [*keep, text].index(text)
