@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions import schemas
 from shopfloor.operators import faults, maintenance, ml, production, quality, sensors, states, stops
-from shopfloor.plans import layers, reports
+from shopfloor.plans import ingest, layers, reports
 from shopfloor.session import materialize, new_run_folder
 from shopfloor.sources import catalog as cat
 from shopfloor.sources import logs, tables, telemetry, wire
@@ -449,7 +449,7 @@ def run_telemetry_batch_ingest(spark: SparkSession, root: str, out_root: str | N
     """Batch-load the landed streams into clean and quarantine tables under
     ``out_root`` (a fresh folder under the session's work root by default)."""
     out = out_root or new_run_folder(spark, "batch-ingest")
-    return layers.batch_ingest(raws(spark, root), out)
+    return ingest.batch_ingest(raws(spark, root), out)
 
 
 def run_gold_layers_build(spark: SparkSession, root: str, out_root: str | None = None, as_of=AS_OF) -> DataFrame:
@@ -466,5 +466,5 @@ def run_topic_dump_load(spark: SparkSession, dump_paths: dict[str, str], source_
     """Load the JSON-lines dumps at ``dump_paths`` (stream to folder or file)
     into clean tables and return their rows as one timeline."""
     lines = {k: spark.read.text(p) for k, p in dump_paths.items()}
-    clean = layers.load_topic_dumps(lines, out_root or new_run_folder(spark, "dump-load"), source_tz)
+    clean = ingest.load_topic_dumps(lines, out_root or new_run_folder(spark, "dump-load"), source_tz)
     return reports.event_timeline(*[clean[k] for k in schemas.STREAMS])

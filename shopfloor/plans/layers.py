@@ -14,110 +14,38 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import schemas
 from shopfloor.functions.expressions import parse_wire_ts, utc_date
 from shopfloor.operators import production, sensors, states
+from shopfloor.plans.ingest import on_dates, read_if_written, write_by_date
 from shopfloor.session import materialize
-from shopfloor.sources import dumps, telemetry
+from shopfloor.sources import telemetry
 
 M = "machine_id"
 
 
-def _write_by_date(df: DataFrame, path: str, date_col: str = "event_date") -> None:
-    """Overwrite only the date partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
-
-
 def _event_date(ts) -> F.Column:
     return utc_date(ts)
 
 
-def batch_ingest(raws: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Validate, quarantine, conform and deduplicate the three landed
-    streams into ``out_root/{clean,quarantine}/<stream>``, partitioned by
-    event date. Returns, per stream and event date, the raw rows in, the
-    quarantined rows, the redelivered duplicates dropped and the clean rows
-    written (read back from the written tables)."""
-    spark = next(iter(raws.values())).sparkSession
-    parts = []
-    for kind in schemas.STREAMS:
-        r = telemetry.with_violations(raws[kind], kind).withColumn("event_date", _event_date(parse_wire_ts("timestamp")))
-        bad = r.where(F.size("violations") > 0)
-        _write_by_date(bad, f"{out_root}/quarantine/{kind}")
-        clean = telemetry.conform(r.where(F.size("violations") == 0).drop("violations", "event_date"), kind)
-        clean = clean.withColumn("event_date", _event_date("ts"))
-        _write_by_date(clean, f"{out_root}/clean/{kind}")
-        counts = r.groupBy("event_date").agg(
-            F.count(F.lit(1)).alias("rows_in"), F.count_if(F.size("violations") > 0).alias("quarantined")
-        )
-        written = spark.read.schema(clean.schema).parquet(f"{out_root}/clean/{kind}").groupBy("event_date").agg(F.count(F.lit(1)).alias("clean"))
-        x = counts.join(written, "event_date", "left").select(
-            F.lit(kind).alias("stream"),
-            "event_date",
-            "rows_in",
-            "quarantined",
-            (F.col("rows_in") - F.col("quarantined") - F.coalesce(F.col("clean"), F.lit(0))).alias("duplicates"),
-            F.coalesce(F.col("clean"), F.lit(0)).cast("long").alias("clean"),
-        )
-        parts.append(x)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def load_topic_dumps(lines: dict[str, DataFrame], out_root: str, source_tz: str = "UTC") -> dict[str, DataFrame]:
-    """Load JSON-lines dumps (``value`` per line) of the streams into
-    ``out_root/clean/<stream>`` by event date, times turned from ``source_tz``
-    to UTC. Broken lines go to ``broken/<stream>`` as they are, rows that
-    break a wire rule to ``quarantine/<stream>`` with their violations.
-    Returns the clean tables."""
-    clean = {}
-    for kind, text in lines.items():
-        rows = materialize(dumps.parse_dump(text, kind), "dump")
-        rows.where("broken IS NOT NULL").select("broken").write.mode("overwrite").parquet(f"{out_root}/broken/{kind}")
-        whole = rows.where("broken IS NULL").drop("broken")
-        bad = telemetry.with_violations(whole, kind).where(F.size("violations") > 0)
-        _write_by_date(bad.withColumn("event_date", _event_date(parse_wire_ts("timestamp"))), f"{out_root}/quarantine/{kind}")
-        good = telemetry.conform(whole, kind, source_tz).withColumn("event_date", _event_date("ts"))
-        _write_by_date(good, f"{out_root}/clean/{kind}")
-        clean[kind] = lines[kind].sparkSession.read.schema(good.schema).parquet(f"{out_root}/clean/{kind}").drop("event_date")
-    return clean
-
-
 def _fingerprint(df: DataFrame, date_col: str = "event_date") -> DataFrame:
     """Per date: row count and an order-independent content hash."""
     h = F.xxhash64(*[F.col(c) for c in sorted(df.columns) if c != date_col])
     return df.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).alias("hash"))
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _on_dates(df: DataFrame, dates: set[date | None], date_col: str = "event_date") -> DataFrame:
-    known = F.col(date_col).isin([d for d in dates if d])
-    return df.where(known | F.col(date_col).isNull() if None in dates else known)
-
-
 def _write_changed(df: DataFrame, path: str, date_col: str) -> None:
     """Write those dates of a small table whose rows differ from the written ones."""
     new = materialize(df, "changed")
-    old = _read_if_written(df.sparkSession, path)
+    old = read_if_written(df.sparkSession, path)
     if old is not None:
         prints = _fingerprint(new, date_col)
         differ = prints.join(_fingerprint(old, date_col), [date_col, "rows", "hash"], "left_anti")
-        new = _on_dates(new, {r[0] for r in differ.select(date_col).collect()}, date_col)
-    _write_by_date(new, path, date_col)
+        new = on_dates(new, {r[0] for r in differ.select(date_col).collect()}, date_col)
+    write_by_date(new, path, date_col)
 
 
 def _with_carried(me: DataFrame, qe: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +110,7 @@ def update_layers(spark: SparkSession, raws: dict[str, DataFrame], catalog_dim:
     catalogue = catalog_dim.agg(F.sum(F.xxhash64(M, "cycle_time").cast("decimal(38,0)"))).first()[0]
     settings = F.lit(f"{as_of} {catalogue}")
     prints = materialize(reduce(DataFrame.unionByName, [_fingerprint(d).select(F.lit(k).alias("stream"), "*", settings.alias("settings")) for k, d in dated.items()]), "fingerprints")
-    old = _read_if_written(spark, f"{root}/fingerprints")
+    old = read_if_written(spark, f"{root}/fingerprints")
     run, fresh = 0, prints
     if old is not None:
         run = old.agg(F.max("run")).first()[0] + 1
@@ -200,15 +128,15 @@ def update_layers(spark: SparkSession, raws: dict[str, DataFrame], catalog_dim:
 
     silver = {}
     for kind, rows in dated.items():
-        redo = _on_dates(rows, changed[kind])
+        redo = on_dates(rows, changed[kind])
         clean = telemetry.conform(redo.drop("event_date"), kind).withColumn("event_date", _event_date("ts"))
         if changed[kind]:
-            _write_by_date(redo, f"{root}/bronze/{kind}")
-            _write_by_date(clean, f"{root}/silver/{kind}")
+            write_by_date(redo, f"{root}/bronze/{kind}")
+            write_by_date(clean, f"{root}/silver/{kind}")
         silver[kind] = spark.read.schema(clean.schema).parquet(f"{root}/silver/{kind}")
     if changed[schemas.SENSOR_METRICS]:
-        roll = sensors.sensor_rollup(_on_dates(silver[schemas.SENSOR_METRICS], changed[schemas.SENSOR_METRICS]), 60)
-        _write_by_date(roll.withColumn("event_date", _event_date("window_start")), f"{root}/silver/sensor_rollup_1m")
+        roll = sensors.sensor_rollup(on_dates(silver[schemas.SENSOR_METRICS], changed[schemas.SENSOR_METRICS]), 60)
+        write_by_date(roll.withColumn("event_date", _event_date("window_start")), f"{root}/silver/sensor_rollup_1m")
 
     me, qe = silver[schemas.MACHINE_EVENTS], silver[schemas.QUALITY_EVENTS]
     moved = sorted(d for k in (schemas.MACHINE_EVENTS, schemas.QUALITY_EVENTS) for d in changed[k] if d)

@@ -120,6 +120,16 @@ def _typed(valid: DataFrame, kind: str, source_tz: str = "UTC") -> DataFrame:
     return valid.select(*cols)
 
 
+def message_key(kind: str) -> list[str]:
+    """What tells messages of a stream apart; copies agree in it."""
+    return [schemas.ID_COLUMN[kind], "machine_id", "ts"]
+
+
+def copy_order(typed: DataFrame, kind: str) -> list[str]:
+    """The columns that rank copies of a message; the lowest is kept."""
+    return ["ingested_at", *(c for c in typed.columns if c not in (*message_key(kind), "ingested_at"))]
+
+
 def dedup_messages(typed: DataFrame, kind: str) -> DataFrame:
     """One row per message (id, machine_id, ts): the copy ingested first.
     Ties on ingested_at are broken by the remaining columns, so the result
@@ -128,10 +138,7 @@ def dedup_messages(typed: DataFrame, kind: str) -> DataFrame:
     Redelivered copies are rare, so a map-side partial aggregate would
     shrink little and cost a sort in the scan tasks; a rank within the
     shuffled key keeps the only sort on the parallel side of the shuffle."""
-    idc = schemas.ID_COLUMN[kind]
-    key = [idc, "machine_id", "ts"]
-    rest = [c for c in typed.columns if c not in key and c != "ingested_at"]
-    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest])
+    w = Window.partitionBy(*message_key(kind)).orderBy(*[F.col(c).asc_nulls_first() for c in copy_order(typed, kind)])
     return typed.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 

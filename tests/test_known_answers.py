@@ -193,7 +193,7 @@ def test_covering_value_is_exact(spark):
 
 
 def test_dump_lines_tell_absent_fields_from_nulls(spark):
-    from shopfloor.sources.dumps import parse_dump
+    from shopfloor.sources.dumps import parse_messages
 
     # Made up for this test.
     lines = [
@@ -203,7 +203,7 @@ def test_dump_lines_tell_absent_fields_from_nulls(spark):
         "[]",
         "",
     ]
-    rows = parse_dump(spark.createDataFrame([(x,) for x in lines], "value string"), "sensor_metrics").collect()
+    rows = parse_messages(spark.createDataFrame([(x,) for x in lines], "value string"), "sensor_metrics").collect()
     assert (rows[0].metric_id, rows[0].temperature, rows[0].vibration, rows[0].pressure, rows[0].broken) == ("met_1", None, 2.5, 0.0, None)
     assert [(r.metric_id, r.machine_id, r.broken) for r in rows[1:]] == [(None, None, x) for x in lines[1:]]
 

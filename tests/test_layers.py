@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same
 from shopfloor.functions import schemas
-from shopfloor.plans import jobs, layers
+from shopfloor.plans import ingest, jobs, layers
 from shopfloor.session import new_run_folder
 
 
@@ -27,16 +27,40 @@ def test_gold_rerun_after_late_rows_equals_full_build(spark, data_dir):
 def test_batch_ingest_counts_add_up_and_rerun_is_idempotent(spark, data_dir):
     root = f"{data_dir}/odd"
     out = new_run_folder(spark, "ingest-test")
-    first = layers.batch_ingest(jobs.raws(spark, root), out).toPandas()
+    first = ingest.batch_ingest(jobs.raws(spark, root), out).toPandas()
     assert (first.rows_in == first.quarantined + first.duplicates + first.clean).all()
     assert (first.duplicates >= 0).all()
-    second = layers.batch_ingest(jobs.raws(spark, root), out).toPandas()
+    second = ingest.batch_ingest(jobs.raws(spark, root), out).toPandas()
     assert_same(second, first, ["stream", "event_date"])
     for kind in schemas.STREAMS:
         clean = spark.read.parquet(f"{out}/clean/{kind}")
         assert clean.count() == int(first[first.stream == kind].clean.sum())
 
 
+def test_any_parts_in_any_order_store_the_rows_of_one_load(spark, data_dir):
+    """Three parts, the latest first and the middle one twice. Dates that a part
+    brings nothing new for keep their files, others keep them and gain some."""
+    raws = jobs.raws(spark, f"{data_dir}/odd")
+    whole, parts = new_run_folder(spark, "ingest-test"), new_run_folder(spark, "ingest-test")
+    ingest.batch_ingest(raws, whole)
+    cuts = {k: r.agg(F.percentile_approx("ingested_at", [0.3, 0.7])).first()[0] for k, r in raws.items()}
+    third = lambda k: F.when(F.col("ingested_at") < F.lit(cuts[k][0]), 0).when(F.col("ingested_at") < F.lit(cuts[k][1]), 1).otherwise(2)
+    for part in (2, 1, 1, 0):
+        ingest.batch_ingest({k: r.where(third(k) == part) for k, r in raws.items()}, parts)
+    for table in [f"{t}/{k}" for t in ("clean", "quarantine") for k in schemas.STREAMS]:
+        one, many = (spark.read.parquet(f"{root}/{table}") for root in (whole, parts))
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0 and one.count() > 0
+
+    table = f"{whole}/clean/{schemas.SENSOR_METRICS}"
+    before = set(spark.read.parquet(table).inputFiles())
+    ingest.batch_ingest(raws, whole)
+    assert set(spark.read.parquet(table).inputFiles()) == before
+    one = raws[schemas.SENSOR_METRICS].where("machine_id = 'M000001' AND timestamp LIKE '2026-03-03T%'").limit(1)
+    ingest.batch_ingest({schemas.SENSOR_METRICS: one.withColumn("metric_id", F.lit("met_new"))}, whole)
+    after = set(spark.read.parquet(table).inputFiles())
+    assert before < after and all("2026-03-03" in f for f in after - before)
+
+
 def test_rerun_touches_only_changed_dates(spark, data_dir):
     """Late events of a night reach the shift that began the evening before;
     what did not change keeps its files."""
