@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import rules, schemas
 from shopfloor.functions.expressions import seconds_between
 from shopfloor.operators import sequence
-from shopfloor.operators.stats import exact_median
+from shopfloor.operators.stats import exact_medians
 from shopfloor.session import materialize
 
 M = "machine_id"
@@ -27,33 +27,24 @@ MAD_SCALE = 1.4826
 
 def outlier_scores(readings: DataFrame) -> DataFrame:
     """Robust z-score of each reading per machine, state and sensor:
-    (value - median) / (1.4826 x median absolute deviation)."""
-    x = readings.where(F.col("status").isNotNull())
-    keys = [M, "status", "sensor"]
-    long = x.select("metric_id", M, "ts", "status", *[F.col(c).cast("double").alias(c) for c in schemas.READINGS]).unpivot(
-        ["metric_id", M, "ts", "status"], schemas.READINGS, "sensor", "value"
-    )
-    long = materialize(long)
-    med = exact_median(long, keys, "value", "med")
-    dev = materialize(long.join(med, keys, "inner").withColumn("_dev", F.abs(F.col("value") - F.col("med"))))
-    mad = exact_median(dev, keys, "_dev", "mad")
-    z = dev.join(mad, keys, "left").select(
-        "metric_id",
-        M,
-        "ts",
-        "status",
-        "sensor",
-        F.when(F.col("value").isNotNull() & (F.col("mad") != 0), (F.col("value") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad"))).alias(
-            "z"
-        ),
-    )
-    wide = z.groupBy("metric_id", M, "ts", "status").pivot("sensor", schemas.READINGS).agg(F.first("z"))
-    zs = [F.col(c) for c in schemas.READINGS]
-    max_abs = F.greatest(*[F.abs(c) for c in zs])
-    out = long.select("metric_id", M, "ts", "status").distinct().join(wide, ["metric_id", M, "ts", "status"], "left")
-    return out.select(
-        "metric_id", M, "ts", "status", *[F.col(c).alias(f"z_{c}") for c in schemas.READINGS], max_abs.alias("max_abs_z")
-    )
+    (value - median) / (1.4826 x median absolute deviation).
+
+    Readings keep their one row; each gets the medians of its machine and
+    state, a table small enough to be broadcast or split by Spark."""
+    keys, sensors = [M, "status"], schemas.READINGS
+    values = [F.col(c).cast("double").alias(c) for c in sensors]
+    x = materialize(readings.where(F.col("status").isNotNull()).select("metric_id", M, "ts", "status", *values), "readings")
+
+    def with_medians(df: DataFrame, medians: DataFrame, prefix: str) -> DataFrame:
+        return df.join(medians.withColumnsRenamed({c: prefix + c for c in sensors}), keys, "left")
+
+    medians = materialize(exact_medians(x, keys, sensors), "medians")
+    away = with_medians(x, medians, "med_")
+    deviations = exact_medians(away.select(*keys, *[F.abs(F.col(c) - F.col(f"med_{c}")).alias(c) for c in sensors]), keys, sensors)
+    scale = lambda c: F.lit(MAD_SCALE) * F.col(f"mad_{c}")
+    z = [F.when(F.col(f"mad_{c}") != 0, (F.col(c) - F.col(f"med_{c}")) / scale(c)).alias(f"z_{c}") for c in sensors]
+    scored = with_medians(away, deviations, "mad_").select("metric_id", M, "ts", "status", *z)
+    return scored.withColumn("max_abs_z", F.greatest(*[F.abs(f"z_{c}") for c in sensors]))
 
 
 def failure_labels(sm: DataFrame, iv: DataFrame, as_of, horizon_s: int = 3600, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:

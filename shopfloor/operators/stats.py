@@ -1,18 +1,17 @@
 """Exact group medians without gathering a group into one task.
 
-``percentile``/``median`` aggregates buffer every value of a group, which
-breaks when one machine and state hold a third of all readings. Here the
-median is found in three aggregate passes that each combine partially
-before the shuffle:
-
-1. per group: the count and approximate quantiles just below and above the
-   middle rank (rank error at most n / accuracy);
-2. per group: the number of values below the lower bound, and the distinct
-   values inside the bounds with their counts (a narrow band of the data);
-3. a running count over those few distinct values finds the middle ranks.
-
-The result equals the exact median (the mean of the two middle values for
-an even count).
+``percentile`` and ``median`` hold every value of a group, which breaks when
+one machine and state have a third of all readings. Here rows stay as they
+are, and each aggregate combines within its task before the shuffle:
+
+1. per group and column, approximate quantiles just below and above the
+   middle rank (off by at most n / accuracy);
+2. the number of values below that narrow band;
+3. the distinct values inside the band with their counts, whose running total
+   reaches the middle ranks.
+
+The result is the exact median: the mean of the two middle values for an even
+count, and null where a column has no values.
 """
 
 from __future__ import annotations
@@ -25,41 +24,22 @@ from pyspark.sql import functions as F
 ACCURACY = 1_000
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", accuracy: int = ACCURACY) -> DataFrame:
-    """Exact median of non-null ``value`` per group of ``keys``."""
-    keys = list(keys)
-    v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+def exact_medians(df: DataFrame, keys: Sequence[str], values: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
+    """One row per group of ``keys`` with the exact median of each of
+    ``values``, under its name. ``df`` is read three times."""
     margin = 3.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    b = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    # Clamp the band to the group's range when the middle ranks sit at an end.
-    b = b.select(
-        *keys,
-        "_n",
-        F.when(F.lit(lo_q) == 0, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(F.lit(hi_q) == 1, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
-    j = v.join(b, keys, "inner")
-    below = j.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = j.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).groupBy(*keys, "_v").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumn("_cum", F.sum("_c").over(w))
-    band = band.join(below, keys, "inner").join(b.select(*keys, "_n"), keys, "inner")
-    # 0-based middle ranks k1 <= k2; a value covers ranks [below + cum - c, below + cum - 1].
-    k1 = F.floor((F.col("_n") - 1) / 2)
-    k2 = F.ceil((F.col("_n") - 1) / 2)
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum") - 1
-    band = band.select(
-        *keys,
-        F.when((first <= k1) & (last >= k1), F.col("_v")).alias("_m1"),
-        F.when((first <= k2) & (last >= k2), F.col("_v")).alias("_m2"),
-    )
-    return band.groupBy(*keys).agg(((F.max("_m1") + F.max("_m2")) / 2).alias(out))
+    quantiles = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    band = df.groupBy(*keys).agg(*[F.percentile_approx(F.col(v).cast("double"), quantiles, accuracy).alias(f"_{v}") for v in values])
+    x = df.join(band, list(keys))
+    one = lambda v, *more: F.struct(F.lit(v).alias("column"), *more)
+    counts = x.groupBy(*keys).agg(*[F.struct(F.count(v).alias("n"), F.count_if(F.col(v) < F.col(f"_{v}")[0]).alias("below")).alias(v) for v in values])
+    ranks = counts.select(*keys, F.explode(F.array(*[one(v, F.col(v)["n"].alias("n"), F.col(v)["below"].alias("below")) for v in values])).alias("r")).select(*keys, "r.*")
+    inside = [F.when(F.col(v).between(F.col(f"_{v}")[0], F.col(f"_{v}")[1]), one(v, F.col(v).cast("double").alias("value"))) for v in values]
+    near = x.select(*keys, F.explode(F.array_compact(F.array(*inside))).alias("r")).groupBy(*keys, "r.column", "r.value").agg(F.count("*").alias("c"))
+    in_order = Window.partitionBy(*keys, "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = near.withColumn("to", F.sum("c").over(in_order)).join(ranks, [*keys, "column"])
+    # Ranks from 0; a value holds those from below + to - c up to below + to - 1.
+    last = F.col("below") + F.col("to") - 1
+    holds = lambda rank: (last - F.col("c") < rank) & (rank <= last)
+    middle = [F.max(F.when(holds(rank), F.col("value"))) for rank in (F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2))]
+    return placed.groupBy(*keys).pivot("column", list(values)).agg((middle[0] + middle[1]) / 2)

@@ -70,14 +70,13 @@ def test_helpers_match_brute_force(spark):
         assert norm(g.rm) == norm(w["max"]), rid
 
 
-def test_exact_median_matches_pandas(spark):
-    from shopfloor.operators.stats import exact_median
+def test_exact_medians_match_pandas(spark):
+    from shopfloor.operators.stats import exact_medians
 
     rnd = random.Random(5)
-    rows = [("g1", float(rnd.randint(0, 50))) for _ in range(3001)] + [("g2", float(v)) for v in (1, 2, 3, 4)]
-    rows += [("g3", 7.0)] * 10 + [("g4", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
-    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
-    want = pdf.groupby("g")["v"].median().to_dict()
-    assert got == want
+    rows = [("g1", float(rnd.randint(0, 50)), rnd.random()) for _ in range(3001)] + [("g2", float(v), None) for v in (1, 2, 3, 4)]
+    rows += [("g3", 7.0, -v / 3) for v in range(10)] + [("g4", None, None), ("g5", None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double, w double")
+    got = {r.g: (r.v, r.w) for r in exact_medians(df, ["g"], ["v", "w"], accuracy=100).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v", "w"]).groupby("g").median().dropna(how="all")
+    assert got == {g: tuple(None if pd.isna(x) else x for x in r) for g, *r in pdf.itertuples()}
