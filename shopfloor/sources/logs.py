@@ -2,18 +2,24 @@
 pair fault start and end markers, and label every logged reading with the
 fault it carries.
 
-A log archive holds many short producer runs. Lines are ordered by
-``line_no`` within a run, and the ordered steps below are windows
-partitioned by ``(run_id, machine_id)``; a run is one short producer
-session, so its size is bounded whatever the archive size.
+Lines are ordered by ``line_no`` within a run. A run can be as long as its
+producer was up, so what carries over from line to line (the clock of the last
+header, the fault in force) goes through ``operators.sequence``: blocks of
+lines are ordered by themselves and joined by one summary row each. The helpers
+cut by time, so a line number stands for a second.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import rules
+from shopfloor.operators import sequence
+from shopfloor.session import materialize
+
+#: A producer run's machine, and the lines of it that are ordered together.
+RUN, BLOCK_LINES = ["run_id", "machine_id"], 5_000
 
 T = r"(\d{2}:\d{2}:\d{2})"
 MID = r"([^\s:|\[\]]+)"
@@ -98,9 +104,9 @@ def console_log_parse(logs: DataFrame) -> DataFrame:
         F.when(k == "fault_start", g("fault_start", 3).cast("int")).alias("fault_duration_s"),
     )
     # A reading takes the clock of the run's latest earlier header.
-    w = Window.partitionBy("run_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    header_clock = F.last(F.when(F.col("kind") == "header", F.col("_clock")), ignorenulls=True).over(w)
-    x = x.withColumn("clock", F.when(F.col("kind") == "reading", header_clock).otherwise(F.col("_clock"))).drop("_clock")
+    header = F.when(F.col("kind") == "header", F.col("_clock"))
+    x = sequence.fill_forward(_by_line(x.withColumn("_header", header)), ["run_id"], ["line_no"], "_header", "_said", "_at", BLOCK_LINES, inclusive=False)
+    x = x.withColumn("clock", F.when(F.col("kind") == "reading", F.col("_said")).otherwise(F.col("_clock")))
     cols = [
         "run_id", "line_no", "kind", "clock", "machine_id", "from_status", "to_status", "reason", "cycle_no", "result",
         "defect_type", "severity", "temperature", "vibration", "pressure", "rpm", "power", "fault_type", "fault_duration_s",
@@ -108,19 +114,25 @@ def console_log_parse(logs: DataFrame) -> DataFrame:
     return x.select(*cols)
 
 
+def _by_line(lines: DataFrame) -> DataFrame:
+    """``lines`` with a time that puts them in order."""
+    return lines.withColumn("_at", F.timestamp_seconds("line_no"))
+
+
 def _episode_bounds(parsed: DataFrame) -> DataFrame:
     """Fault starts with their end line, the last covered reading line
     (``cover_end``, NULL to the end of the run) and the covered count."""
     x = parsed.where(F.col("kind").isin("fault_start", "fault_end", "reading")).select(
         "run_id", "line_no", "kind", "machine_id", "fault_type", "fault_duration_s"
     )
-    w = Window.partitionBy("run_id", "machine_id").orderBy("line_no")
+    place = [RUN, ["line_no"]]
     is_r = F.col("kind") == "reading"
-    x = x.withColumn("_cum", F.sum(is_r.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    x = x.withColumn("_end_line", F.first(F.when(F.col("kind") == "fault_end", F.col("line_no")), ignorenulls=True).over(after))
-    x = x.withColumn("_next_reading", F.first(F.when(is_r, F.struct("line_no", "_cum")), ignorenulls=True).over(after))
-    x = x.withColumn("_total", F.max("_cum").over(Window.partitionBy("run_id", "machine_id")))
+    x = _by_line(x).withColumns({"_one": is_r.cast("long"), "_end": F.when(F.col("kind") == "fault_end", F.col("line_no"))})
+    x = sequence.running_sum(materialize(x, "log-lines"), *place, "_one", "_cum", "_at", BLOCK_LINES)
+    x = materialize(x.withColumn("_reading", F.when(is_r, F.struct("line_no", "_cum"))), "log-lines")
+    x = sequence.fill_backward(x, *place, "_end", "_end_line", "_at", BLOCK_LINES, inclusive=False)
+    x = sequence.fill_backward(x, *place, "_reading", "_next_reading", "_at", BLOCK_LINES, inclusive=False)
+    x = materialize(x.where(~is_r), "log-faults").join(x.groupBy(*RUN).agg(F.sum("_one").alias("_total")), RUN)
     ends = x.where(F.col("kind") == "fault_end").select(
         "run_id", "machine_id", F.col("line_no").alias("_end_line"), F.col("_next_reading").alias("_cover")
     )
@@ -158,8 +170,7 @@ def log_labelled_readings(parsed: DataFrame) -> DataFrame:
         F.struct("fault_type", "cover_end").alias("_ep"),
     )
     u = rd.unionByName(st).withColumn("_is_reading", F.col("_ep").isNull())
-    w = Window.partitionBy("run_id", "machine_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    u = u.withColumn("_cur", F.last("_ep", ignorenulls=True).over(w)).where(F.col("_is_reading"))
+    u = sequence.fill_forward(_by_line(u), RUN, ["line_no"], "_ep", "_cur", "_at", BLOCK_LINES).where(F.col("_is_reading"))
     covered = F.col("_cur").isNotNull() & (F.col("_cur.cover_end").isNull() | (F.col("line_no") <= F.col("_cur.cover_end")))
     label = F.when(covered, F.col("_cur.fault_type")).otherwise(F.lit("normal"))
     return u.select(

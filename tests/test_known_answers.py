@@ -223,3 +223,22 @@ def test_losses_add_up_to_planned_time(spark, trace):
     r = production.oee_loss_seconds(oee).first()
     assert r.availability_loss_s + r.performance_loss_s + r.quality_loss_s + r.effective_s == pytest.approx(r.planned_s)
     assert r.effective_s / r.planned_s == pytest.approx(oee.first().oee)
+
+
+def test_faults_carry_over_blocks_of_a_long_run(spark, monkeypatch):
+    """A made-up console log, cut into blocks of 7 lines, reads as when taken whole."""
+    from shopfloor.sources import logs
+
+    lines = []
+    for k in range(60):
+        lines.append(f"[SENSORS] [10:00:{k:02d}] metrics collected:")
+        lines += [f"  M{m} | Temp: {40 + k % 9}.0C | Vib: 1.00mm/s | Press: 6.00bar | RPM: 100 | Power: 5.0kW" for m in (1, 2)]
+        lines += [f"[ANOMALY INJECTED] M{k % 2 + 1}: power_surge for 60s"] * (k % 20 == 3) + [f"[ANOMALY ENDED] M{(k - 8) % 2 + 1}: over"] * (k % 20 == 11)
+    table = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines, 1)], "run_id long, line_no long, line string")
+    seen = []
+    for block in (7, 10_000):
+        monkeypatch.setattr(logs, "BLOCK_LINES", block)
+        parsed = logs.console_log_parse(table)
+        seen.append([sorted(map(str, df.collect())) for df in (parsed, logs.log_fault_labels(parsed), logs.log_labelled_readings(parsed))])
+    assert seen[0] == seen[1] and len(seen[0][1]) == 3
+    assert sum("power_surge" in r for r in seen[0][2]) == 3 * 9
