@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import rules
-from shopfloor.functions.expressions import is_reset_frame, wear
+from shopfloor.functions.expressions import bucket_id, is_reset_frame, wear
 from shopfloor.operators import sequence
 
 M = "machine_id"
@@ -43,20 +43,24 @@ def maintenance_due(sm: DataFrame, bucket_s: int = sequence.DEFAULT_BUCKET_S) ->
     r = sm.where(F.col("operating_hours").isNotNull() & ~is_reset_frame()).select("metric_id", M, "ts", "operating_hours")
     r = sequence.previous_row(r, [M], ["ts", "metric_id"], ["operating_hours"], prefix="prev_", bucket_s=bucket_s)
     starts = F.col("prev_operating_hours").isNull() | (F.col("operating_hours") < F.col("prev_operating_hours"))
-    per = r.groupBy(M).agg(
+    # Per time bucket: its last segment start, and the first crossing from there on.
+    at, bucket = F.struct("ts", "metric_id"), bucket_id("ts", bucket_s)
+    r = r.withColumn("_bucket", bucket).withColumn("_at", F.when(starts, at))
+    r = r.withColumn("_start", F.max("_at").over(Window.partitionBy(M, "_bucket")))
+    since = F.col("_start").isNull() | (at >= F.col("_start"))
+    buckets = r.groupBy(M, "_bucket").agg(
         F.max(F.struct("ts", "metric_id", "operating_hours")).alias("_last"),
-        F.max(F.when(starts, F.struct("ts", "metric_id"))).alias("_seg"),
+        F.max("_start").alias("_start"),
+        F.min(F.when(since & (F.col("operating_hours") >= DUE_HOURS), F.col("ts"))).alias("_crossed"),
     )
-    crossed = (
-        r.where(F.col("operating_hours") >= DUE_HOURS)
-        .join(per.select(M, "_seg"), M, "inner")
-        .where(F.struct("ts", "metric_id") >= F.col("_seg"))
-        .groupBy(M)
-        .agg(F.min("ts").alias("crossed_at"))
+    # The current segment starts in the last bucket that has a start; this window holds buckets, not readings.
+    current = F.max(F.when(F.col("_start").isNotNull(), F.col("_bucket"))).over(Window.partitionBy(M))
+    per = buckets.withColumn("_current", current).groupBy(M).agg(
+        F.max("_last").alias("_last"), F.min(F.when(F.col("_bucket") >= F.col("_current"), F.col("_crossed"))).alias("crossed_at")
     )
     latest = F.col("_last.operating_hours")
     w = wear(latest)
-    return per.join(crossed, M, "left").select(
+    return per.select(
         M,
         latest.alias("latest_hours"),
         w.alias("wear"),

@@ -132,7 +132,8 @@ def failure_risk(features: DataFrame, labels: DataFrame, readings: DataFrame, sp
     ]
     for c in cols:
         x = x.withColumn(c, F.col(c).cast("double"))
-    x = x.withColumn("_y", F.col("fails_within_1h").cast("double"))
+    # Every pass of the training reads this table instead of making the features anew.
+    x = materialize(x.select(*key, "fails_within_1h", *cols, F.col("fails_within_1h").cast("double").alias("_y")), "risk-features")
     split = F.lit(split_ts).cast("timestamp")
     train = x.where(F.col("ts") < split)
     test = x.where(F.col("ts") >= split)
@@ -169,32 +170,27 @@ def behaviour_clusters(rollup: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     return out.select(M, "window_start", "readings", *feats, F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
 
 
-def _slope_r2(y: str, x: str) -> tuple[F.Column, F.Column]:
-    slope = F.when(F.var_pop(x) > 0, F.regr_slope(y, x))
-    r2 = F.when((F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.regr_r2(y, x))
+def _slope_r2(y: F.Column, x: F.Column) -> tuple[F.Column, F.Column]:
+    """Slope and r2 over the rows that have both values; null without spread."""
+    pair_x, pair_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    slope = F.when(F.var_pop(pair_x) > 0, F.regr_slope(y, x))
+    r2 = F.when((F.var_pop(pair_x) > 0) & (F.var_pop(pair_y) > 0), F.regr_r2(y, x))
     return slope, r2
 
 
 def degradation_trend(readings: DataFrame, context: DataFrame, dim: DataFrame) -> DataFrame:
     """Least-squares slopes of running temperature, vibration and yield per
     operating hour per machine, beside catalogue degradation rates."""
-    run = readings.where(F.col("status") == "running")
-    ts_, tr = _slope_r2("temperature", "operating_hours")
-    vs_, vr = _slope_r2("vibration", "operating_hours")
-    tmp = run.where(F.col("temperature").isNotNull() & F.col("operating_hours").isNotNull())
-    vib = run.where(F.col("vibration").isNotNull() & F.col("operating_hours").isNotNull())
-    a = run.groupBy(M).agg(F.count(F.lit(1)).alias("running_readings"))
-    t = tmp.groupBy(M).agg(ts_.alias("temp_slope"), tr.alias("temp_r2"))
-    v = vib.groupBy(M).agg(vs_.alias("vib_slope"), vr.alias("vib_r2"))
-    c = context.where(F.col("operating_hours").isNotNull() & F.col("result").isin(rules.RESULTS)).withColumn(
-        "_y", (F.col("result") == "ok").cast("double")
+    hours = F.col("operating_hours")
+    temp, vib = _slope_r2(F.col("temperature"), hours), _slope_r2(F.col("vibration"), hours)
+    running = readings.where(F.col("status") == "running").groupBy(M).agg(
+        F.count(F.lit(1)).alias("running_readings"),
+        temp[0].alias("temp_slope"), temp[1].alias("temp_r2"), vib[0].alias("vib_slope"), vib[1].alias("vib_r2"),
     )
-    ys, _ = _slope_r2("_y", "operating_hours")
-    y = c.groupBy(M).agg(ys.alias("yield_slope"))
-    inspected = context.select(M).distinct()
-    out = a.join(t, M, "full").join(v, M, "full").join(y, M, "full").join(inspected, M, "full")
+    good = F.when(F.col("result").isin(rules.RESULTS), (F.col("result") == "ok").cast("double"))
+    inspected = context.groupBy(M).agg(_slope_r2(good, hours)[0].alias("yield_slope"))
     d = dim.select(M, "temperature_increase_rate", "vibration_increase_rate", "quality_degradation_rate")
-    return out.join(d, M, "left").select(
+    return running.join(inspected, M, "full").join(d, M, "left").select(
         M,
         F.coalesce(F.col("running_readings"), F.lit(0)).cast("long").alias("running_readings"),
         "temp_slope", "temp_r2", "vib_slope", "vib_r2", "yield_slope",

@@ -86,11 +86,6 @@ def sensor_state_asof(
     )
 
 
-def with_state(sm: DataFrame, asof: DataFrame) -> DataFrame:
-    """Readings joined to their as-of state on the reading key."""
-    return sm.join(asof.select("metric_id", M, "ts", "status", "status_since"), ["metric_id", M, "ts"], "left")
-
-
 def enrich_specs(sm: DataFrame, dim: DataFrame) -> DataFrame:
     """Readings with catalogue limits, rated speed, cycle time, type and line;
     unknown machines stay, flagged with ``known`` false."""
@@ -166,12 +161,11 @@ def rolling_features(sm: DataFrame, bucket_s: int = HOUR_S) -> DataFrame:
     also copied once into the next bucket as context, so the 1-hour frame of
     any reading is complete inside its own partition."""
     assert bucket_s >= HOUR_S, "the bucket must cover the longest trailing window"
-    base = sm.select("metric_id", M, "ts", "temperature", "vibration", "power_consumption").withColumn(
-        "_b", bucket_id("ts", bucket_s)
-    )
-    ctx = base.withColumn("_own", F.explode(F.array(F.struct(F.col("_b").alias("b"), F.lit(True).alias("own")),
-                                                     F.struct((F.col("_b") + 1).alias("b"), F.lit(False).alias("own")))))
-    ctx = ctx.select("*", F.col("_own.b").alias("_p"), F.col("_own.own").alias("_is_own")).drop("_own")
+    values = ["temperature", "vibration"]
+    rows = sm.select("metric_id", M, "ts", *values, "power_consumption")
+    rows = sequence.previous_row(rows, [M], ["ts", "metric_id"], values, prefix="prev_", bucket_s=bucket_s)
+    own, later = (F.struct((bucket_id("ts", bucket_s) + k).alias("_p"), F.lit(k == 0).alias("_is_own")) for k in (0, 1))
+    ctx = rows.select("*", F.inline(F.array(own, later)))
     us = F.unix_micros("ts")
     w = Window.partitionBy(M, "_p").orderBy(us)
     w5 = w.rangeBetween(-300 * US_PER_S + 1, 0)
@@ -188,23 +182,10 @@ def rolling_features(sm: DataFrame, bucket_s: int = HOUR_S) -> DataFrame:
         F.avg("temperature").over(w60).alias("temp_mean_1h"),
         F.avg("vibration").over(w60).alias("vib_mean_1h"),
         F.avg("power_consumption").over(w60).alias("power_mean_1h"),
-    ).where(F.col("_is_own")).drop("_is_own")
-    prev = sequence.previous_row(
-        sm.select("metric_id", M, "ts", "temperature", "vibration"),
-        [M],
-        ["ts", "metric_id"],
-        ["temperature", "vibration"],
-        prefix="prev_",
-        bucket_s=bucket_s,
-    )
-    deltas = prev.select(
-        "metric_id",
-        M,
-        "ts",
         (F.col("temperature") - F.col("prev_temperature")).alias("temp_delta"),
         (F.col("vibration") - F.col("prev_vibration")).alias("vib_delta"),
     )
-    return feats.join(deltas, ["metric_id", M, "ts"], "inner")
+    return feats.where("_is_own").drop("_is_own")
 
 
 def long_readings(sm: DataFrame) -> DataFrame:
