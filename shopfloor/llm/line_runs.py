@@ -79,9 +79,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     columns = {"name": pa.int64(), "check": pa.int64(), "first": pa.int32(), "last": pa.int32()}
     known = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     runs = materialize(map_texts(known, load, columns, ("doc_id", "text_hash")), "runs")
-    place = F.struct("doc_id", "text_hash", "first")
+    place = F.struct("doc_id", "text_hash", "first", "last")
+    # A copy that begins inside the first one shares lines with it, and the first one stays whole.
+    same_text = F.col("doc_id").eqNullSafe(F.col("original.doc_id")) & (F.col("text_hash") == F.col("original.text_hash"))
+    in_original = same_text & (F.col("first") <= F.col("original.last"))
     shared = runs.groupBy("name", "check").agg(F.min(place).alias("original"), F.max(place).alias("latest")).filter("original <> latest").drop("latest")
-    later = runs.join(shared, ["name", "check"]).filter(~place.eqNullSafe(F.col("original"))).select("doc_id", "text_hash", "first", "last").distinct()
+    later = runs.join(shared, ["name", "check"]).filter(~in_original).select("doc_id", "text_hash", "first", "last").distinct()
     # Join overlapping and neighbouring runs of a document.
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

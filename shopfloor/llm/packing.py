@@ -5,9 +5,9 @@ each partition are packed by vector best fit: a sequence has room for tokens,
 for documents and for attention cost (the sum of squared piece lengths), and
 a piece, longest first, goes to the sequence that suits all three best.
 
-Nothing is shuffled: each task packs the pieces of its own rows, a bounded
-number at a time, so a hot source or a very long document costs no more than
-its share. Sequence numbers are unique but not consecutive. A null or empty
+Each task packs the pieces of its own rows, a bounded number at a time, so a
+hot source or a very long document costs no more than its share. Only pieces of
+sequences that stay part-filled are shuffled, and packed again. Sequence numbers are unique but not consecutive. A null or empty
 text is one piece that holds only the separator; repeated rows are packed as
 often as they occur.
 """
@@ -27,9 +27,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.llm.texts import map_texts
+from shopfloor.session import materialize
 
 #: Distinct words whose ids a task keeps at hand, and pieces that it packs together.
 CACHED_WORDS, PIECES_AT_ONCE = 400_000, 40_000
@@ -55,8 +57,8 @@ def little_endian(ids: list[int]) -> bytes:
 
 
 class WordIds(dict):
-    """The ids of a word in UTF-8 with ASCII letters in lower case, as
-    little-endian 32-bit integers, made when first asked for.
+    """The ids of a word in UTF-8, as little-endian 32-bit integers, made when
+    first asked for.
 
     The tokenizer lowers case, never joins what white space divides, and takes
     a run of letters as one unit. So a text's ids are those of its words, and a
@@ -71,7 +73,8 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: Special tokens, which the tokenizer also finds by name inside a text.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
@@ -82,7 +85,7 @@ class WordIds(dict):
         if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isalpha():  # ASCII letters only
-            ids = little_endian([t.id for t in self.merges.tokenize(word.decode())])
+            ids = little_endian([t.id for t in self.merges.tokenize(word.decode().lower())])
         else:
             text = word.decode()
             lower = text.lower()  # a dotted capital I becomes a letter and a mark, which the tokenizer divides
@@ -99,7 +102,13 @@ class WordIds(dict):
 def word_ids(path: str) -> Callable[[str], bytes]:
     """A function from a text to its ids; tasks of one worker share it."""
     known = WordIds(path)
-    return lambda text: b"".join(map(known.__getitem__, text.encode().lower().split()))
+
+    def ids(text: str) -> bytes:
+        if any(name in text for name in known.special):
+            return little_endian(known.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(known.__getitem__, text.encode().split()))
+
+    return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
@@ -166,32 +175,42 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, by: str = "norm") -> tuple
 
 
 def pack(pieces: DataFrame, capacity: Capacity | None = None, by: str = "norm") -> DataFrame:
-    """``pieces`` with sequence_id and offset."""
+    """``pieces`` with sequence_id and offset. Each task packs its own pieces
+    first. Those whose sequence is not full are packed once more in as few
+    tasks as hold them, so small partitions cost no extra sequences."""
     capacity = capacity or Capacity()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, held, n = TaskContext.get().partitionId() << 36, [], 0
-
-        def packed() -> pd.DataFrame:
-            nonlocal first
-            part = pd.concat(held, ignore_index=True)
-            sequence, offset = best_fit(part["length"].to_numpy(), capacity, by)
-            part["sequence_id"], part["offset"] = first + sequence, offset
-            first += int(sequence.max()) + 1
-            return part
-
-        for batch in batches:
-            if len(batch):
-                held.append(batch)
-                n += len(batch)
-            if n >= PIECES_AT_ONCE:
+    def within_tasks(rows: DataFrame, first_id: int) -> DataFrame:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            first, held, n = first_id + (TaskContext.get().partitionId() << 36), [], 0
+
+            def packed() -> pd.DataFrame:
+                nonlocal first
+                part = pd.concat(held, ignore_index=True)
+                lengths = part["length"].to_numpy()
+                sequence, offset = best_fit(lengths, capacity, by)
+                part["sequence_id"], part["offset"] = first + sequence, offset
+                part["__full"] = np.bincount(sequence, lengths)[sequence] == capacity.tokens
+                first += int(sequence.max()) + 1
+                return part
+
+            for batch in batches:
+                if len(batch):
+                    held.append(batch)
+                    n += len(batch)
+                if n >= PIECES_AT_ONCE:
+                    yield packed()
+                    held, n = [], 0
+            if n:
                 yield packed()
-                held, n = [], 0
-        if n:
-            yield packed()
 
-    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    return pieces.mapInPandas(run, T.StructType([*pieces.schema, *added]))
+        added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("__full", T.BooleanType())]
+        return rows.mapInPandas(run, T.StructType([*pieces.schema, *added]))
+
+    placed = materialize(within_tasks(pieces, 0), "packed")
+    rest = placed.filter(~F.col("__full")).select(*pieces.columns)
+    again = within_tasks(rest.repartition(max(1, -(-rest.count() // PIECES_AT_ONCE))), 1 << 62)
+    return placed.filter("__full").unionByName(again).drop("__full")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -92,6 +92,12 @@ def test_later_copies_of_passages_go(odd_docs, spark):
     assert line_runs.drop_repeated_runs(odd_docs).count() == odd_docs.count()
 
 
+def test_first_copies_stay_whole_where_copies_overlap(spark):
+    line = " ".join(f"p{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, "\n".join([line] * 4)), (2, f"{line}\n{line}\nnew")], "doc_id long, text string")
+    assert {tuple(r)[:2] for r in line_runs.drop_repeated_runs(docs).collect()} == {(1, f"{line}\n{line}"), (2, "new")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert sharding.shard_by_bytes(none).count() == 0
