@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import rules, schemas
 from shopfloor.functions.expressions import seconds_between
-from shopfloor.operators import sequence
+from shopfloor.operators import faults, sequence
 from shopfloor.operators.stats import exact_medians
 from shopfloor.session import materialize
+from shopfloor.sources import logs
 
 M = "machine_id"
 MAD_SCALE = 1.4826
@@ -117,6 +118,56 @@ def fault_classifier(labelled: DataFrame, dim: DataFrame, seed: int = 7) -> Data
     return scored.select("run_id", "line_no", "anomalous", score.alias("score"), (score >= 0.5).alias("predicted"))
 
 
+#: Largest robust z-score of a reading that still counts as normal.
+NORMAL_Z = 3.5
+
+
+def logged_states(parsed: DataFrame) -> DataFrame:
+    """run_id, line_no and status of every logged reading: where its machine's
+    last transition led, or before the first one, where that came from."""
+    x = parsed.where(F.col("kind").isin("transition", "reading")).select(
+        "run_id", "line_no", M, "kind", "from_status", "to_status", F.timestamp_seconds("line_no").alias("_at")
+    )
+    place, cut = (["run_id", M], ["line_no"]), ("_at", logs.BLOCK_LINES)
+    x = sequence.fill_forward(materialize(x, "log-states"), *place, "to_status", "_now", *cut)
+    x = sequence.fill_backward(x, *place, "from_status", "_next", *cut)
+    return x.where(F.col("kind") == "reading").select("run_id", "line_no", F.coalesce("_now", "_next").alias("status"))
+
+
+def detector_comparison(parsed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Recall per fault type, false alarms and precision of the fixed rules, the
+    outlier scores and the fault classifier, on the logged readings of the
+    machines that the classifier did not learn from."""
+    line = ["run_id", "line_no"]
+    labelled = materialize(logs.log_labelled_readings(parsed), "labelled-readings")
+    scored = fault_classifier(labelled, dim).select(*line, F.col("predicted").alias("classifier"))
+    readings = labelled.join(scored, line).join(logged_states(parsed), line).select(
+        *line, M, "label", "status", "classifier", "temperature", "vibration", "pressure",
+        F.col("rpm").alias("speed_rpm"), F.col("power").alias("power_consumption"),
+        F.concat_ws(":", *line).alias("metric_id"), F.timestamp_seconds("line_no").alias("ts"),
+    )
+    readings = materialize(readings, "logged-readings")
+    outliers = outlier_scores(readings).select("metric_id", (F.col("max_abs_z") > NORMAL_Z).alias("outliers"))
+    flagged = faults.rule_fault_flags(readings, dim, carry=["label", "classifier"]).join(outliers, "metric_id", "left")
+    detectors = ["rules", "outliers", "classifier"]
+    alarms = flagged.select("label", F.col("any_fault").alias("rules"), *detectors[1:]).unpivot("label", detectors, "detector", "alarm")
+    counts = alarms.groupBy("detector", "label").agg(F.count("*").alias("n"), F.count_if("alarm").alias("alarms"))
+    # Every detector has a row for each fault type, found or not, and one for all of them.
+    kinds = F.array(*[F.struct(F.lit(t).alias("fault_type"), F.array(*map(F.lit, labels)).alias("labels")) for t, labels in [*((t, [t]) for t in rules.FAULT_TYPES), ("any", rules.FAULT_TYPES)]])
+    rows = parsed.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, detectors))).alias("detector"), kinds.alias("k")).select("detector", F.inline("k"))
+    met = rows.join(counts, "detector", "left").groupBy("detector", "fault_type")
+    of_type, normal = F.array_contains("labels", F.col("label")), F.col("label") == "normal"
+    total = lambda which, c: F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0))
+    out = met.agg(total(of_type, "n").alias("labelled"), total(of_type, "alarms").alias("caught"), total(normal, "alarms").alias("_false"))
+    false_alarms = F.when(F.col("fault_type") == "any", F.col("_false"))
+    return out.select(
+        "detector", "fault_type", "labelled", "caught",
+        F.try_divide("caught", "labelled").alias("recall"),
+        false_alarms.alias("false_alarms"),
+        F.try_divide(F.col("caught"), F.col("caught") + false_alarms).alias("precision"),
+    )
+
+
 def failure_risk(features: DataFrame, labels: DataFrame, readings: DataFrame, split_ts: str, seed: int = 7) -> DataFrame:
     """Chance that the machine fails within the horizon from trailing
     features; logistic regression trained before ``split_ts``, scored after."""

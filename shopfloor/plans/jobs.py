@@ -362,6 +362,10 @@ def run_fault_classifier(spark: SparkSession, root: str) -> DataFrame:
     return ml.fault_classifier(run_log_labelled_readings(spark, root), machine_dim(spark, root))
 
 
+def run_detector_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return ml.detector_comparison(materialize(run_console_log_parse(spark, root), "parsed-log"), machine_dim(spark, root))
+
+
 def run_failure_labels(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return ml.failure_labels(sensor_metrics(spark, root), intervals(spark, root, as_of), as_of)
 
