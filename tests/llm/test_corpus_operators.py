@@ -37,6 +37,41 @@ def test_vector_search_is_exact(spark):
     assert got == want
 
 
+def test_pivots_rule_out_far_clusters(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 16)) * 4
+    vectors = [(i, [float(x) for x in centres[i % 12] + rng.normal(size=16) * 0.05]) for i in range(6000)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    usable = vector_search.scaled(table, 1024)
+    placed = vector_search.with_distances(usable, vector_search.choose_pivots(usable))
+    rows = placed.orderBy("vec_id").collect()
+    ids, x, at = (np.array([r[c] for r in rows]) for c in ("vec_id", "v", "at"))
+    queries = placed.filter("vec_id % 100 = 0")
+    scored, exact = 0, {}
+    for q in range(0, 6000, 100):
+        products = np.where(ids == q, -(2**62), x @ x[q])
+        order = np.lexsort((ids, -products))[:10]
+        exact[q] = float(products[order[-1]])
+        found, scores, count = vector_search.best_in_block((q, x[q], at[q]), (ids, x, at), 10, float("-inf"))
+        assert found.tolist() == ids[order].tolist() and scores.tolist() == products[order].tolist()
+        scored += count
+    assert scored < 0.35 * 60 * 6000
+    to_beat = spark.createDataFrame(list(exact.items()), "vec_id long, least double")
+    cells = vector_search.summarise_cells(placed)
+    assert vector_search.open_cells(queries.join(to_beat, "vec_id"), cells).count() < 0.35 * 60 * cells.count()
+
+
+def test_vector_search_of_odd_tables(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 40)  # several blocks for each cell
+    copies = [(i, [0.5, -0.25, 1.0], 7, "x") for i in range(300)] + [(i, [], 0, "") for i in (600, 601)] + [(700, [1e6] * 4, 1, "far"), (701, [2e6] * 4, 1, "far")]
+    names = "vec_id long, embedding array<double>, part int, home string"
+    got = vector_search.top_products(spark.createDataFrame(copies, names), F.col("vec_id") % 100 == 0, 3).orderBy("query_id", "rank")
+    near = 512 * 512 + 256 * 256 + 1024 * 1024
+    want = [(q, k + 1, v, near) for q, best in ((0, (1, 2, 3)), (100, (0, 1, 2)), (200, (0, 1, 2))) for k, v in enumerate(best)]
+    assert [tuple(r) for r in got.collect()] == [*want, (600, 1, 601, 0), (700, 1, 701, 4 * 1_024_000_000 * 2_048_000_000)]
+    assert vector_search.top_products(spark.createDataFrame([], names), F.col("vec_id") % 100 == 0).count() == 0
+
+
 def linked_by_hand(rows, n, percent):
     """Each row's component id, from all pairs."""
     sets = []
