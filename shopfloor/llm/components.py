@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from shopfloor.session import materialize
 
 
+def join_uneven(rows: DataFrame, table: DataFrame, key: str, total: int, how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``table``, where one key may hold a large share of the rows.
+
+    ``table`` has each key once, with n, the number of rows that have it.
+    ``total`` is the number of rows. At most a thousand keys hold a thousandth
+    of them or more. These are broadcast, so their rows stay where they are.
+    Rows without a key match nothing.
+    """
+    is_hot = F.col("n") * 1000 >= total
+    hot = F.broadcast(table.filter(is_hot).drop("n"))
+    rest = rows.filter(F.col(key).isNotNull()).join(F.broadcast(table.filter(is_hot).select(key)), key, "left_anti")
+    joined = rows.join(hot, key).unionByName(rest.join(table.filter(~is_hot).drop("n"), key, how))
+    return joined if how == "inner" else joined.unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b: whole numbers) to node and component, the smallest
     node of its component. Nodes without an edge to another don't appear.
@@ -15,18 +30,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours to the
     smallest. What is left are stars around the smallest nodes. Minima are
-    aggregated before rows are joined to them, so a node with very many
-    neighbours is never gathered.
+    aggregated before rows are joined to them, and nodes with very many
+    neighbours are joined by broadcast, so no task gathers these.
     """
     now = materialize(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     seen = None
     while (state := fingerprint(now)) != seen and state[0]:
         seen = state
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        raised = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = raised.groupBy("a").agg(F.min("b").alias("low"))
-        lowered = raised.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
+        raised = join_uneven(both.filter("b > a"), lowest, "a", 2 * state[0]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = raised.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        lowered = join_uneven(raised, lowest, "a", state[0]).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         now = materialize(lowered.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "edges")
     roots = now.select(F.col("b").alias("node")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots.withColumn("component", F.col("node")))

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.components import connected_components
+from shopfloor.llm.components import connected_components, join_uneven
 from shopfloor.llm.texts import map_texts
 from shopfloor.session import materialize
 
@@ -346,17 +346,20 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     sets = materialize(document_sets(docs, n, percent), "sets")
     groups = connected_components(similar_sets(docs, sets, n, percent))
-    rows = sets.select("doc_id", "text_hash", "n_shingles", "set_hash").join(groups, F.col("set_hash") == F.col("node"), "left")
-    # Sets without a link to another stand for themselves.
-    rows = rows.select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_hash").alias("group"))
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    first = rows.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.min(place).alias("first"))
-    return rows.join(first, "group", "left").select(
+    # Minima are taken per set, then per group. Sets of one document without a link to another stand for themselves.
+    known = sets.filter("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("doc_id").alias("smallest"), F.min(place).alias("first"), F.count("*").alias("copies"))
+    known = known.join(groups, F.col("set_hash") == F.col("node"), "left").filter("copies > 1 OR component IS NOT NULL")
+    known = materialize(known.select("set_hash", "copies", F.coalesce("component", "set_hash").alias("group"), "smallest", "first"), "copies")
+    lowest = known.groupBy("group").agg(F.min("smallest").alias("smallest"), F.min("first").alias("first"), F.count("*").alias("n"))
+    labels = join_uneven(known.select("set_hash", "copies", "group"), lowest, "group", known.count()).drop("group").withColumnRenamed("copies", "n")
+    rows = sets.select("doc_id", "text_hash", "n_shingles", "set_hash")
+    return join_uneven(rows, materialize(labels, "labels"), "set_hash", sets.count(), "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
         F.coalesce("smallest", "doc_id").alias("component_id"),
-        F.coalesce(place.eqNullSafe(F.col("first")) | F.col("group").isNull(), F.lit(True)).alias("is_first"),
+        (F.col("first").isNull() | place.eqNullSafe(F.col("first"))).alias("is_first"),
     )
 
 
