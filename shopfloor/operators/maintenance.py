@@ -1,7 +1,7 @@
 """Reliability and maintenance: wear at the end of each state run, the
 maintenance-due flag from reported operating hours, failure KPIs against
-catalogue targets and a failure-age profile for choosing a service
-interval."""
+catalogue targets, a failure-age profile for choosing a service
+interval, and a service plan per production line."""
 
 from __future__ import annotations
 
@@ -70,6 +70,36 @@ def maintenance_due(sm: DataFrame, bucket_s: int = sequence.DEFAULT_BUCKET_S) ->
     )
 
 
+def maintenance_plan(due: DataFrame, latest: DataFrame, iv: DataFrame, dim: DataFrame, service_h: float = 4.0) -> DataFrame:
+    """When each catalogue machine will need maintenance, in hours from now,
+    and a start for its service: as late as possible but in time. Each
+    production line has one crew, which serves one machine after the other in
+    the order in which they fall due.
+
+    ``due`` is the result of ``maintenance_due``, ``latest`` that of
+    ``latest_state`` and ``iv`` the state runs up to now. A machine that
+    doesn't run has no due time and no service. The windows are over machines,
+    not over their rows.
+
+    The latest start is the least over the machines from this one on of their
+    due time less the services up to it; the start is the largest over the
+    machines up to this one of their latest start plus the services since."""
+    share = F.sum(F.when(F.col("status") == "running", F.col("duration_s")).otherwise(0.0)) / F.sum("duration_s")
+    now = latest.select(M, F.col("status").alias("_now"))
+    x = dim.select(M, "line").join(due.select(M, "hours_left"), M).join(iv.groupBy(M).agg(share.alias("pace")), M, "left").join(now, M, "left")
+    x = x.withColumn("left_h", F.when(F.col("_now") == "maintenance", F.lit(DUE_HOURS)).otherwise(F.col("hours_left")))
+    x = x.withColumn("due_h", F.when(F.col("left_h") == 0, F.lit(0.0)).otherwise(F.try_divide("left_h", "pace")))
+    x = x.withColumn("_planned", F.col("due_h").isNotNull())
+    order = Window.partitionBy("line", "_planned").orderBy("due_h", M)
+    up_to, onwards = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    x = x.withColumn("_until", F.row_number().over(order) * F.lit(service_h))
+    x = x.withColumn("latest_h", F.min(F.col("due_h") - F.col("_until")).over(onwards) + F.col("_until") - F.lit(service_h))
+    from_now = F.when(F.col("_planned"), F.greatest("latest_h", F.lit(0.0)))
+    x = x.withColumn("start_h", F.max(from_now - F.col("_until")).over(up_to) + F.col("_until"))
+    late = F.col("start_h") + F.lit(service_h) > F.col("due_h") + F.lit(0.001)
+    return x.select(M, "line", "left_h", "pace", "due_h", "latest_h", "start_h", late.alias("late"))
+
+
 def failures(iv: DataFrame, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
     """Runs with ``is_failure``: an unplanned stop directly after running."""
     x = sequence.previous_row(iv, [M], ["start_ts"], ["status"], prefix="prev_", ts="start_ts", bucket_s=bucket_s)

@@ -1,5 +1,5 @@
-"""Unplanned stops seen from two sides: how many machines were failed at the
-same time, and what came before each stop."""
+"""Unplanned stops: how many machines were failed at the same time, what came
+before each stop, and which signals foretell stops."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.expressions import US_PER_S, bucket_id, is_reset_frame, seconds_between
 from shopfloor.operators import sequence
 from shopfloor.operators.states import as_of_lit
+from shopfloor.session import materialize
 
 M = "machine_id"
 STOPPED = "unplanned_downtime"
@@ -110,3 +111,63 @@ def failure_review(
         F.coalesce("nok", zero).alias("nok"),
         "operating_hours",
     )
+
+
+def warning_signals(iv: DataFrame, alerts: DataFrame, episodes: DataFrame, as_of, before_s: int = 3600) -> DataFrame:
+    """How well each kind of alert episode and fault episode foretells an
+    unplanned stop within ``before_s`` seconds, against chance.
+
+    ``precision`` is the share of episodes that a stop follows, ``base_rate``
+    the share of all time that a stop follows, ``lift`` their ratio, and
+    ``recall`` the share of stops that had such an episode before them.
+    Episodes so recent that a stop could still follow count for recall only.
+
+    Time is cut into slots as long as the warning time. What precedes a stop
+    then lies in its own slot or the one before, and of each slot only the
+    first and last instant matter, so no episode is paired with every stop."""
+    us = before_s * US_PER_S
+    earlier = lambda c: F.timestamp_micros(F.unix_micros(c) - F.lit(us))
+    cut = earlier(as_of_lit(as_of))
+    level = F.when(F.col("critical") > 0, "critical").otherwise("warning")
+    signals = alerts.select(M, F.col("sensor").alias("signal"), level.alias("level"), "start_ts").unionByName(
+        episodes.select(M, F.col("fault_type").alias("signal"), F.lit(None).cast("string").alias("level"), "start_ts")
+    )
+    signals = materialize(signals.withColumn("slot", bucket_id("start_ts", before_s)), "signals")
+    stops = iv.where(F.col("status") == STOPPED).select(M, F.col("start_ts").alias("stop"), bucket_id("start_ts", before_s).alias("slot"))
+
+    # Per slot: the last stop in it and the first one in the next.
+    here = stops.groupBy(M, "slot").agg(F.max("stop").alias("last_here"))
+    following = stops.groupBy(M, (F.col("slot") - 1).alias("slot")).agg(F.min("stop").alias("first_next"))
+    ahead = here.join(following, [M, "slot"], "full")
+    foretold = F.coalesce(F.col("last_here") > F.col("start_ts"), F.lit(False)) | F.coalesce(earlier("first_next") <= F.col("start_ts"), F.lit(False))
+    counted = signals.where(F.col("start_ts") <= cut).join(ahead, [M, "slot"], "left").groupBy("signal", "level").agg(
+        F.count("*").alias("episodes"), F.count_if(foretold).alias("followed")
+    )
+
+    # Per slot and signal: its first episode warns of stops in the slot, its last one of stops in the next.
+    ends = signals.groupBy(M, "signal", "level", "slot").agg(F.min("start_ts").alias("first"), F.max("start_ts").alias("last"))
+    own = ends.select(M, "signal", "level", "slot", "first")
+    carried = ends.select(M, "signal", "level", (F.col("slot") + 1).alias("slot"), "last")
+    before = own.unionByName(carried, allowMissingColumns=True).join(stops, [M, "slot"])
+    warned = before.where((F.col("first") < F.col("stop")) | (F.col("last") >= earlier("stop"))).select(M, "stop", "signal", "level").distinct()
+    warned = warned.groupBy("signal", "level").agg(F.count("*").alias("warned"))
+
+    # The time before each stop, from the previous stop on, so that no time counts twice.
+    spans = sequence.previous_row(stops.select(M, "stop"), [M], ["stop"], ["stop"], ts="stop").join(iv.groupBy(M).agg(F.min("start_ts").alias("since")), M)
+    held = F.unix_micros(F.least("stop", cut)) - F.unix_micros(F.greatest(earlier("stop"), "prev_stop", "since"))
+    near = spans.agg(F.count("*").alias("stops"), F.sum(F.greatest(held, F.lit(0))).alias("near"))
+    observed = F.unix_micros(F.least("end_ts", cut)) - F.unix_micros("start_ts")
+    whole = iv.agg(F.sum(F.greatest(observed, F.lit(0))).alias("whole"))
+
+    groups = counted.unionByName(warned, allowMissingColumns=True).unionByName(signals.select("signal", "level").distinct(), allowMissingColumns=True)
+    counts = ["episodes", "followed", "warned"]
+    x = groups.groupBy("signal", "level").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    x = x.withColumn("stops", near.select("stops").scalar())
+    x = x.withColumn("base_rate", F.try_divide(F.coalesce(near.select("near").scalar(), F.lit(0)), whole.scalar()))
+    x = x.withColumn("precision", F.try_divide("followed", "episodes"))
+    return x.select(
+        "signal", "level", "episodes", "followed", "precision", "base_rate",
+        F.try_divide("precision", "base_rate").alias("lift"),
+        "stops", "warned",
+        F.try_divide("warned", "stops").alias("recall"),
+    )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions import schemas
-from shopfloor.operators import faults, maintenance, ml, production, quality, sensors, states, stops
+from shopfloor.operators import faults, maintenance, ml, production, quality, restatement, sensors, states, stops
 from shopfloor.plans import ingest, layers, reports
 from shopfloor.session import materialize, new_run_folder
 from shopfloor.sources import catalog as cat
@@ -166,6 +166,10 @@ def run_oee_loss_seconds(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return production.oee_loss_seconds(run_oee_machine_shift(spark, root, as_of))
 
 
+def run_oee_restatement(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return restatement.oee_restatement(machine_events(spark, root), quality_events(spark, root), machine_dim(spark, root), as_of)
+
+
 def run_counter_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return production.counter_gap_report(machine_events(spark, root), quality_events(spark, root, reuse=False), machine_dim(spark, root))
 
@@ -273,6 +277,12 @@ def run_maintenance_due(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.maintenance_due(sensor_metrics(spark, root))
 
 
+def run_maintenance_plan(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    me = machine_events(spark, root)
+    due = maintenance.maintenance_due(sensor_metrics(spark, root))
+    return maintenance.maintenance_plan(due, states.latest_state(me), states.state_intervals(me, as_of), machine_dim(spark, root))
+
+
 def run_reliability_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return maintenance.reliability_kpis(intervals(spark, root, as_of), machine_dim(spark, root))
 
@@ -293,6 +303,14 @@ def run_failure_review(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     return stops.failure_review(iv, sensors.threshold_alerts(sm, dim), episodes, quality_events(spark, root, reuse=False), sm)
 
 
+def run_warning_signals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    sm, me, dim = sensor_metrics(spark, root), machine_events(spark, root), machine_dim(spark, root)
+    iv = intervals(spark, root, as_of, me=me)
+    rs = sensors.sensor_state_asof(sm, me, iv, carry=[*schemas.READINGS, "operating_hours"])
+    episodes = faults.fault_episodes(faults.rule_fault_flags(rs, dim, carry=schemas.READINGS))
+    return stops.warning_signals(iv, faults.alert_episodes(sensors.threshold_alerts(sm, dim)), episodes, as_of)
+
+
 # ---- faults and alerts ------------------------------------------------------
 
 

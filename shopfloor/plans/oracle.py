@@ -1114,3 +1114,35 @@ SELECT machine_id, start_ts, duration_s, is_open, reason, previous_status, next_
    WHERE sm.machine_id = s.machine_id AND sm.ts < s.start_ts
      AND NOT coalesce(temperature = 0 AND vibration = 0 AND speed_rpm = 0 AND pressure = 0 AND power_consumption = 0 AND operating_hours = 0, false)).h AS operating_hours
 FROM s"""
+
+WARNING_SIGNALS = f"""
+WITH {_ME_CTE}, {_RUNS_CTE},
+alerts AS ({ALERT_EPISODES}),
+faults AS ({FAULT_EPISODES}),
+e AS (SELECT machine_id, sensor AS signal, CASE WHEN critical > 0 THEN 'critical' ELSE 'warning' END AS level, start_ts FROM alerts
+      UNION ALL SELECT machine_id, fault_type, NULL, start_ts FROM faults),
+s AS (SELECT machine_id, start_ts AS stop FROM runs WHERE status = 'unplanned_downtime'),
+kinds AS (SELECT DISTINCT signal, level FROM e),
+counted AS (
+  SELECT signal, level, count(*) AS episodes,
+         count_if(EXISTS (SELECT 1 FROM s WHERE s.machine_id = e.machine_id AND stop > e.start_ts AND stop <= e.start_ts + INTERVAL 1 HOUR)) AS followed
+  FROM e WHERE start_ts <= {_AS_OF} - INTERVAL 1 HOUR GROUP BY signal, level),
+warned AS (
+  SELECT signal, level, count(*) AS warned FROM kinds, s
+  WHERE EXISTS (SELECT 1 FROM e WHERE e.signal = kinds.signal AND e.level IS NOT DISTINCT FROM kinds.level AND e.machine_id = s.machine_id
+                AND stop > e.start_ts AND stop <= e.start_ts + INTERVAL 1 HOUR)
+  GROUP BY signal, level),
+-- Time is cut at every instant at which a run, or the hour before a stop, begins or ends.
+cuts AS (
+  SELECT machine_id, start_ts AS t FROM runs UNION SELECT machine_id, end_ts FROM runs UNION SELECT machine_id, stop - INTERVAL 1 HOUR FROM s
+  UNION SELECT DISTINCT machine_id, {_AS_OF} - INTERVAL 1 HOUR FROM runs),
+pieces AS (SELECT machine_id, t, lead(t) OVER (PARTITION BY machine_id ORDER BY t) AS until FROM cuts),
+seen AS (
+  SELECT epoch_us(until - t) AS us, EXISTS (SELECT 1 FROM s WHERE s.machine_id = p.machine_id AND p.t >= stop - INTERVAL 1 HOUR AND p.t < stop) AS near
+  FROM pieces p
+  WHERE until <= {_AS_OF} - INTERVAL 1 HOUR AND EXISTS (SELECT 1 FROM runs r WHERE r.machine_id = p.machine_id AND p.t >= r.start_ts AND p.t < r.end_ts)),
+base AS (SELECT coalesce(sum(us) FILTER (WHERE near), 0) / sum(us) AS base_rate, (SELECT count(*) FROM s) AS stops FROM seen)
+SELECT k.signal, k.level, coalesce(episodes, 0) AS episodes, coalesce(followed, 0) AS followed, followed / episodes AS precision, base_rate,
+       followed / episodes / nullif(base_rate, 0) AS lift, stops, coalesce(warned, 0) AS warned, coalesce(warned, 0) / nullif(stops, 0) AS recall
+FROM kinds k LEFT JOIN counted c ON k.signal = c.signal AND k.level IS NOT DISTINCT FROM c.level
+LEFT JOIN warned w ON k.signal = w.signal AND k.level IS NOT DISTINCT FROM w.level, base"""

@@ -71,6 +71,7 @@ CASES = [
     ("concurrent_failures", jobs.run_concurrent_failures, oracle.CONCURRENT_FAILURES, ["level", "group_value", "failed"]),
     ("daily_state_carry", jobs.run_daily_state_carry, oracle.DAILY_STATE_CARRY, ["machine_id", "event_date"]),
     ("failure_review", jobs.run_failure_review, oracle.FAILURE_REVIEW, ["machine_id", "start_ts"]),
+    ("warning_signals", jobs.run_warning_signals, oracle.WARNING_SIGNALS, ["signal", "level"]),
 ]
 
 
