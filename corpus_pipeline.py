@@ -4,6 +4,10 @@ Poor documents go, then passages that an earlier document holds, then near
 copies. Credentials are masked, and what is left is packed into sequences.
 Each stage is a function of (spark, docs, folder of the source tables); its
 result is written and becomes the next one's ``docs``.
+
+Null and empty texts are scored like others; those that stay are linked with
+nothing, and are packed as a closing mark alone. Rows that agree in id and text
+become one in the search for near copies. Of equal texts the smallest id stays.
 """
 
 from __future__ import annotations
