@@ -146,22 +146,20 @@ def fill_backward(
     inclusive: bool = True,
 ) -> DataFrame:
     """Add ``out``: the first non-null ``value`` at or after each row of the
-    key (strictly after when ``inclusive`` is false); a forward as-of join."""
+    key (strictly after when ``inclusive`` is false); a forward as-of join.
+
+    Rows are gone through from the last to the first, so the frame only grows;
+    a frame that ends with the bucket would be read anew for each of its rows."""
     df = _with_bucket(df, ts, bucket_s)
-    start = 0 if inclusive else 1
-    w = _inner(keys, order).rowsBetween(start, Window.unboundedFollowing)
-    df = df.withColumn("_seq_in", F.first(F.col(value), ignorenulls=True).over(w))
+    backward = Window.partitionBy(*keys, _B).orderBy(*[F.desc(o) for o in order])
+    w = backward.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    df = df.withColumn("_seq_in", F.last(F.col(value), ignorenulls=True).over(w))
+    later = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.when(F.col(value).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(value).alias("v")))
     first = (
         df.groupBy(*keys, _B)
-        .agg(
-            F.min(F.when(F.col(value).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(value).alias("v")))).alias(
-                "_seq_first"
-            )
-        )
-        .withColumn(
-            "_seq_seed",
-            F.first(F.col("_seq_first.v"), ignorenulls=True).over(_outer(keys).rowsBetween(1, Window.unboundedFollowing)),
-        )
+        .agg(F.min(found).alias("_seq_first"))
+        .withColumn("_seq_seed", F.last(F.col("_seq_first.v"), ignorenulls=True).over(later))
         .select(*keys, _B, "_seq_seed")
     )
     df = df.join(first, [*keys, _B], "left")

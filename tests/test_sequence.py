@@ -2,6 +2,7 @@
 hot key spread over many buckets, empty buckets, ties and nulls."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -70,6 +71,19 @@ def test_helpers_match_brute_force(spark):
         assert norm(g.rm) == norm(w["max"]), rid
 
 
+def frames(df) -> list[tuple[str, str]]:
+    """Start and end of every window frame in the plan of ``df``."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return re.findall(r"specifiedwindowframe\(\w+, ([^,]+), ([^,]+?)\)(?:\)|,| )", plan)
+
+
+def test_backward_fill_reads_each_row_of_a_bucket_once(spark):
+    df = spark.createDataFrame(make_rows(5), "k string, ts timestamp, id string, v double")
+    found = frames(sequence.fill_backward(df, ["k"], ["ts", "id"], "v", "bf"))
+    # A frame that only grows starts with its partition.
+    assert found and {start for start, _ in found} == {"unboundedpreceding$()"}
+
+
 def test_exact_medians_match_pandas(spark):
     from shopfloor.operators.stats import exact_medians
 
