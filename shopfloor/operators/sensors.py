@@ -25,6 +25,9 @@ from shopfloor.operators import sequence
 
 M = "machine_id"
 
+#: Trailing windows of the rolling features. The longer one holds a whole number of the shorter.
+SHORT_S, LONG_S = 300, HOUR_S
+
 
 def sensor_rollup(sm: DataFrame, width_s: int) -> DataFrame:
     """Count, min, max, mean and sample deviation of each sensor per machine
@@ -152,40 +155,74 @@ def threshold_alerts(sm: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def _trailing(width_s: int, columns: list[str]) -> dict[str, F.Column]:
+    """``n``, ``mean`` and ``m2`` (sum of squared deviations) of each column over
+    the ``width_s`` seconds up to each reading of ``rolling_features``.
+
+    Time is cut into blocks as long as the window, so a window is the start of
+    the reading's own block and the end of the one before. The readings of that
+    one also stand ``width_s`` later, where those still in the window come
+    after the reading. So both frames only grow, and a reading costs the same
+    however many others its window holds."""
+    block = Window.partitionBy(M, "_hour", F.floor(F.col("_at") / F.lit(width_s * US_PER_S)))
+    own = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    before = block.orderBy(-F.col("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    out = {}
+    for c in columns:
+        for side, w, later_s in (("own", own, 0), ("before", before, width_s)):
+            v = F.when(F.col("_later_s") == later_s, F.col(c).cast("double"))
+            for name, agg in (("n", F.count), ("mean", F.avg), ("var", F.var_pop)):
+                out[f"_{c}_{width_s}_{side}_{name}"] = agg(v).over(w)
+    return out
+
+
+def _mean_and_std(width_s: int, c: str) -> tuple[F.Column, F.Column]:
+    """Mean and sample deviation of both parts of a window of ``_trailing`` together."""
+    n, mean, var = ([F.coalesce(F.col(f"_{c}_{width_s}_{side}_{x}"), F.lit(0)) for side in ("own", "before")] for x in ("n", "mean", "var"))
+    total = n[0] + n[1]
+    apart = mean[0] - mean[1]
+    # Equal values can have means that differ in their last digits.
+    apart = F.when(F.abs(apart) > F.lit(1e-12) * F.abs(mean[0]), apart).otherwise(0.0)
+    squares = n[0] * var[0] + n[1] * var[1] + F.try_divide(apart * apart * n[0] * n[1], total)
+    return F.try_divide(n[0] * mean[0] + n[1] * mean[1], total), F.sqrt(F.try_divide(squares, total - 1))
+
+
 def rolling_features(sm: DataFrame, bucket_s: int = HOUR_S) -> DataFrame:
     """Trailing 5-minute and 1-hour means and deviations, and changes from
     the previous reading, from past readings only.
 
-    Windows are range frames on epoch microseconds. To bound each task,
-    readings are partitioned by (machine, hour bucket) and every reading is
-    also copied once into the next bucket as context, so the 1-hour frame of
-    any reading is complete inside its own partition."""
-    assert bucket_s >= HOUR_S, "the bucket must cover the longest trailing window"
+    To bound each task, readings are partitioned by machine and hour. Every
+    reading also stands 5 minutes and 1 hour later, as context for the windows
+    that reach back over the start of a block (see ``_trailing``)."""
     values = ["temperature", "vibration"]
     rows = sm.select("metric_id", M, "ts", *values, "power_consumption")
     rows = sequence.previous_row(rows, [M], ["ts", "metric_id"], values, prefix="prev_", bucket_s=bucket_s)
-    own, later = (F.struct((bucket_id("ts", bucket_s) + k).alias("_p"), F.lit(k == 0).alias("_is_own")) for k in (0, 1))
-    ctx = rows.select("*", F.inline(F.array(own, later)))
-    us = F.unix_micros("ts")
-    w = Window.partitionBy(M, "_p").orderBy(us)
-    w5 = w.rangeBetween(-300 * US_PER_S + 1, 0)
-    w60 = w.rangeBetween(-3600 * US_PER_S + 1, 0)
-    feats = ctx.select(
+    rows = rows.select(
+        "metric_id", M, "ts", *values, "power_consumption", *[(F.col(c) - F.col(f"prev_{c}")).alias(f"_{c}_delta") for c in values]
+    )
+    x = rows.withColumn("_later_s", F.explode(F.array(*[F.lit(k).cast("long") for k in (0, SHORT_S, LONG_S)])))
+    # Context needs only its time and values.
+    once = [F.when(F.col("_later_s") == 0, F.col(c)).alias(c) for c in ("metric_id", "ts", *[f"_{c}_delta" for c in values])]
+    at = F.unix_micros("ts") + F.col("_later_s") * F.lit(US_PER_S)
+    x = x.select(M, "_later_s", at.alias("_at"), *once, *values, "power_consumption")
+    x = x.withColumn("_hour", F.floor(F.col("_at") / F.lit(LONG_S * US_PER_S)))
+    x = x.repartition(M, "_hour").withColumns(_trailing(LONG_S, [*values, "power_consumption"])).withColumns(_trailing(SHORT_S, values))
+    temp_5m, vib_5m = _mean_and_std(SHORT_S, "temperature"), _mean_and_std(SHORT_S, "vibration")
+    hourly = [_mean_and_std(LONG_S, c)[0] for c in (*values, "power_consumption")]
+    return x.where(F.col("_later_s") == 0).select(
         "metric_id",
         M,
         "ts",
-        "_is_own",
-        F.avg("temperature").over(w5).alias("temp_mean_5m"),
-        F.stddev_samp("temperature").over(w5).alias("temp_std_5m"),
-        F.avg("vibration").over(w5).alias("vib_mean_5m"),
-        F.stddev_samp("vibration").over(w5).alias("vib_std_5m"),
-        F.avg("temperature").over(w60).alias("temp_mean_1h"),
-        F.avg("vibration").over(w60).alias("vib_mean_1h"),
-        F.avg("power_consumption").over(w60).alias("power_mean_1h"),
-        (F.col("temperature") - F.col("prev_temperature")).alias("temp_delta"),
-        (F.col("vibration") - F.col("prev_vibration")).alias("vib_delta"),
+        temp_5m[0].alias("temp_mean_5m"),
+        temp_5m[1].alias("temp_std_5m"),
+        vib_5m[0].alias("vib_mean_5m"),
+        vib_5m[1].alias("vib_std_5m"),
+        hourly[0].alias("temp_mean_1h"),
+        hourly[1].alias("vib_mean_1h"),
+        hourly[2].alias("power_mean_1h"),
+        F.col("_temperature_delta").alias("temp_delta"),
+        F.col("_vibration_delta").alias("vib_delta"),
     )
-    return feats.where("_is_own").drop("_is_own")
 
 
 def long_readings(sm: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import re
 from datetime import datetime, timedelta
 
 import pandas as pd
+from helpers import same_value
 
-from shopfloor.operators import sequence
+from shopfloor.operators import sensors, sequence
 
 
 def make_rows(n=600, seed=3):
@@ -84,6 +85,28 @@ def test_backward_fill_reads_each_row_of_a_bucket_once(spark):
     assert found and {start for start, _ in found} == {"unboundedpreceding$()"}
 
 
+def test_trailing_features_match_brute_force(spark):
+    rnd = random.Random(11)
+    start = datetime(2024, 1, 1)
+    # Dense around the edge of an hour, with ties, missing values and a window that ends exactly on a reading.
+    at = [start + timedelta(seconds=rnd.choice([rnd.randint(3200, 4000), rnd.randint(0, 9000), 300, 600, 3900, 7200])) for _ in range(250)]
+    rows = [("m", t, f"id{i:03d}", *[None if rnd.random() < 0.2 else rnd.choice([0.1, rnd.random()]) for _ in range(3)]) for i, t in enumerate(at)]
+    df = spark.createDataFrame(rows, "machine_id string, ts timestamp, metric_id string, temperature double, vibration double, power_consumption double")
+    features = sensors.rolling_features(df)
+    # Apart from the previous row, no frame slides: its cost would grow with the readings in a window.
+    assert all(first == "unboundedpreceding$()" or first == last for first, last in frames(features))
+    pdf = pd.DataFrame(rows, columns=df.columns)
+    got = {r.metric_id: r for r in features.collect()}
+    assert len(got) == len(rows)
+    for r in pdf.itertuples():
+        for column, sensor, seconds in (("temp", "temperature", 300), ("vib", "vibration", 300), ("temp", "temperature", 3600), ("power", "power_consumption", 3600)):
+            window = pdf[(pdf["ts"] <= r.ts) & (pdf["ts"] > r.ts - timedelta(seconds=seconds))][sensor]
+            width = "5m" if seconds == 300 else "1h"
+            assert same_value(got[r.metric_id][f"{column}_mean_{width}"], window.mean(), 1e-12), r
+            if width == "5m":
+                assert same_value(got[r.metric_id][f"{column}_std_5m"], window.std(), 1e-9), r
+
+
 def test_exact_medians_match_pandas(spark):
     from shopfloor.operators.stats import exact_medians
 
