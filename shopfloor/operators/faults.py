@@ -108,21 +108,26 @@ def fault_episodes(flags: DataFrame, max_gap_s: int = 300, bucket_s: int = seque
     """Maximal runs of flagged readings per machine and fault type, with no
     unflagged reading between them and at most ``max_gap_s`` between
     successive flagged ones. Readings whose flag is NULL are skipped.
-    ``flags`` holds the sensor values too."""
+    ``flags`` holds the sensor values too.
+
+    A reading stays one row until its last known flags before it are found;
+    only flagged readings get a row per fault type."""
+    known = {k: F.when(F.col(k).isNotNull(), F.struct(F.col(k).alias("flag"), "ts")).alias(f"_known_{k}") for k in FAULT_SENSOR}
+    # Values of readings without the flag are never looked at.
+    values = [F.when(F.col(k), F.col(s).cast("double")).alias(f"_value_{k}") for k, (s, _) in FAULT_SENSOR.items()]
+    wide = materialize(flags.select("metric_id", M, "ts", *FAULT_SENSOR, *values))
+    wide = sequence.fill_forward(
+        wide.select("*", *known.values()), [M], ["ts", "metric_id"], [f"_known_{k}" for k in known], [f"_prev_{k}" for k in known],
+        bucket_s=bucket_s, inclusive=False,
+    )
     parts = [
-        F.struct(F.lit(k).alias("fault_type"), F.col(k).alias("flag"), F.col(s).cast("double").alias("value"))
-        for k, (s, _) in FAULT_SENSOR.items()
+        F.when(F.col(k), F.struct(F.lit(k).alias("fault_type"), F.col(f"_value_{k}").alias("value"), F.col(f"_prev_{k}").alias("prev")))
+        for k in FAULT_SENSOR
     ]
-    long = flags.select("metric_id", M, "ts", F.explode(F.array(*parts)).alias("f")).select(
-        "metric_id", M, "ts", "f.fault_type", "f.flag", "f.value"
-    ).where(F.col("flag").isNotNull())
-    long = materialize(long)
-    keys = [M, "fault_type"]
-    long = sequence.previous_row(long, keys, ["ts", "metric_id"], ["flag", "ts"], prefix="prev_", bucket_s=bucket_s)
-    flagged = long.where(F.col("flag"))
-    starts = ~F.coalesce(F.col("prev_flag"), F.lit(False)) | (seconds_between("ts", "prev_ts") > max_gap_s)
-    flagged = flagged.withColumn("_start", starts.cast("int"))
-    flagged = sequence.running_sum(flagged, keys, ["ts", "metric_id"], "_start", "_ep", bucket_s=bucket_s)
+    flagged = wide.select("metric_id", M, "ts", F.explode(F.array_compact(F.array(*parts))).alias("f")).select("metric_id", M, "ts", "f.*")
+    starts = ~F.coalesce(F.col("prev.flag"), F.lit(False)) | (seconds_between("ts", "prev.ts") > max_gap_s)
+    flagged = materialize(flagged.withColumn("_start", starts.cast("int")).drop("prev"), "flagged-readings")
+    flagged = sequence.running_sum(flagged, [M, "fault_type"], ["ts", "metric_id"], "_start", "_ep", bucket_s=bucket_s)
     g = flagged.groupBy(M, "fault_type", "_ep").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
