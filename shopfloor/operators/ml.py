@@ -201,7 +201,8 @@ def behaviour_clusters(rollup: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     """Group machine-windows by their mean sensor pattern with k-means on
     standardised features; returns the cluster and distance to its centre."""
     feats = [f"{c}_avg" for c in schemas.READINGS]
-    x = rollup.select(M, "window_start", "readings", *[F.col(c).cast("double").alias(c) for c in feats])
+    # Imputer, scaler, every pass of k-means and the scoring read this table instead of making the rollup anew.
+    x = materialize(rollup.select(M, "window_start", "readings", *[F.col(c).cast("double").alias(c) for c in feats]), "cluster-features")
     imp = Imputer(inputCols=feats, outputCols=[f"{c}_i" for c in feats], strategy="mean")
     va = VectorAssembler(inputCols=[f"{c}_i" for c in feats], outputCol="_raw", handleInvalid="keep")
     sc = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from shopfloor.functions import schemas
-from shopfloor.operators import faults
+from shopfloor.operators import faults, ml
 
 
 def test_fault_episodes_write_one_row_per_reading(spark, monkeypatch):
@@ -29,3 +29,20 @@ def test_fault_episodes_write_one_row_per_reading(spark, monkeypatch):
     found = sorted((r.fault_type, r.start_ts, r.readings, r.peak) for r in faults.fault_episodes(readings).collect())
     assert found == [("power_surge", start + timedelta(seconds=30), 2, 4.0), ("power_surge", start + timedelta(seconds=90), 1, 9.0)]
     assert sum(rows) == n + 3
+
+
+def test_behaviour_clusters_make_the_rollup_once(spark):
+    n, made = 60, spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        made.add(1)
+        return float(i % 4)
+
+    averages = [F.col("id").cast("double").alias(f"{c}_avg") for c in schemas.READINGS[1:]]
+    rollup = spark.range(n).select(
+        F.lit("m").alias("machine_id"), F.timestamp_seconds("id").alias("window_start"), F.lit(1).alias("readings"),
+        value("id").alias(f"{schemas.READINGS[0]}_avg"), *averages,
+    )
+    assert len(ml.behaviour_clusters(rollup, k=2).collect()) == n
+    assert made.value == n
