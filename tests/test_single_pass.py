@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import schemas
 from shopfloor.operators import faults, ml
+from shopfloor.plans import reports
 
 
 def test_fault_episodes_write_one_row_per_reading(spark, monkeypatch):
@@ -46,3 +47,10 @@ def test_behaviour_clusters_make_the_rollup_once(spark):
     )
     assert len(ml.behaviour_clusters(rollup, k=2).collect()) == n
     assert made.value == n
+
+
+def test_duplicate_report_moves_digests_instead_of_rows(spark):
+    raws = {kind: spark.createDataFrame([], schemas.wire_schema(kind)) for kind in schemas.STREAMS}
+    plan = reports.duplicate_report(raws)._jdf.queryExecution().analyzed().toString()
+    assert "count(distinct unhex(md5(" in plan
+    assert "count(distinct to_json(" not in plan
