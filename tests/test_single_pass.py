@@ -2,11 +2,14 @@
 
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shopfloor.functions import schemas
 from shopfloor.operators import faults, ml
 from shopfloor.plans import reports
+from shopfloor.streaming import jobs as streaming
+from shopfloor.streaming import stateful
 
 
 def test_fault_episodes_write_one_row_per_reading(spark, monkeypatch):
@@ -54,3 +57,26 @@ def test_duplicate_report_moves_digests_instead_of_rows(spark):
     plan = reports.duplicate_report(raws)._jdf.queryExecution().analyzed().toString()
     assert "count(distinct unhex(md5(" in plan
     assert "count(distinct to_json(" not in plan
+
+
+def test_snapshots_take_each_micro_batch_once(spark, tmp_path):
+    n, made = 5, spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        made.add(1)
+        return i
+
+    for part in range(2):
+        spark.range(part, part + n).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        arrived = spark.readStream.schema("id long").parquet(f"{tmp_path}/in").select(counted("id").alias("id"), F.lit(part).alias("part"))
+        streaming._snapshot_upsert(arrived, f"{tmp_path}/table", f"{tmp_path}/checkpoint", "id", True).awaitTermination()
+    kept = sorted(map(tuple, streaming.read_latest_state(spark, f"{tmp_path}/table").collect()))
+    assert kept == [(0, 0), *((i, 1) for i in range(1, n + 1))]
+    assert made.value == 2 * n
+
+
+def test_live_rows_are_read_without_frames_of_their_own():
+    missing = float("nan")
+    frame = pd.DataFrame([[1, 0, "a", "idle", 3.0, None, missing, False], [2, 2, "b", None, missing, None, 1.5, True]], columns=stateful.ROW_FIELDS)
+    assert list(stateful._rows(iter([frame, frame[:0]]))) == [[1, 0, "a", "idle", 3, None, None, False], [2, 2, "b", None, None, None, 1.5, True]]
