@@ -3,11 +3,14 @@
 from datetime import datetime, timedelta
 
 import pandas as pd
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from shopfloor.functions import schemas
 from shopfloor.operators import faults, ml
-from shopfloor.plans import reports
+from shopfloor.plans import ingest, reports
+from shopfloor.session import materialize
+from shopfloor.sources.dumps import parse_messages
 from shopfloor.streaming import jobs as streaming
 from shopfloor.streaming import stateful
 
@@ -80,3 +83,10 @@ def test_live_rows_are_read_without_frames_of_their_own():
     missing = float("nan")
     frame = pd.DataFrame([[1, 0, "a", "idle", 3.0, None, missing, False], [2, 2, "b", None, missing, None, 1.5, True]], columns=stateful.ROW_FIELDS)
     assert list(stateful._rows(iter([frame, frame[:0]]))) == [[1, 0, "a", "idle", 3, None, None, False], [2, 2, "b", None, None, None, 1.5, True]]
+
+
+def test_messages_are_parsed_once(spark):
+    lines = spark.createDataFrame([("{}",), ("{} x",), ("{},{}",), ("5",)], "value string")
+    parsed = parse_messages(lines, schemas.SENSOR_METRICS)
+    assert sorted(r.broken or "" for r in parsed.collect()) == ["", "5", "{} x", "{},{}"]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
