@@ -85,6 +85,27 @@ def test_live_rows_are_read_without_frames_of_their_own():
     assert list(stateful._rows(iter([frame, frame[:0]]))) == [[1, 0, "a", "idle", 3, None, None, False], [2, 2, "b", None, None, None, 1.5, True]]
 
 
+def test_a_further_load_stores_its_messages_once(spark, tmp_path, monkeypatch):
+    def event(i, arrived):
+        known = {"event_id": f"evt-{i}", "machine_id": "m", "timestamp": f"2024-01-0{i}T00:00:00.000000Z", "event_type": "status_change", "status": "idle", "cycle_count": i}
+        return tuple((known | {"ingested_at": datetime(2024, 2, arrived)}).get(f.name) for f in wire.fields)
+
+    wire = schemas.wire_schema(schemas.MACHINE_EVENTS)
+    load = lambda *events: ingest.load_rows(spark.createDataFrame([event(*e) for e in events], wire), schemas.MACHINE_EVENTS, str(tmp_path))
+    load((1, 1), (2, 5))
+    written, write = {}, ingest.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(ingest, "materialize", counted)
+    stored = load((2, 7), (3, 7), (3, 8), (4, 8))
+    assert sorted((r.event_id, r.ingested_at.day) for r in stored.collect()) == [("evt-1", 1), ("evt-2", 5), ("evt-3", 7), ("evt-4", 8)]
+    assert sum(written.values()) == 2
+
+
 def test_messages_are_parsed_once(spark):
     lines = spark.createDataFrame([("{}",), ("{} x",), ("{},{}",), ("5",)], "value string")
     parsed = parse_messages(lines, schemas.SENSOR_METRICS)
