@@ -111,3 +111,8 @@ def test_messages_are_parsed_once(spark):
     parsed = parse_messages(lines, schemas.SENSOR_METRICS)
     assert sorted(r.broken or "" for r in parsed.collect()) == ["", "5", "{} x", "{},{}"]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_stored_steps_are_packed_tightly(spark):
+    [path] = materialize(spark.range(9).coalesce(1)).inputFiles()
+    assert parquet.ParquetFile(path.removeprefix("file:")).metadata.row_group(0).column(0).compression == "ZSTD"
