@@ -16,6 +16,7 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from shopfloor.llm.texts import map_texts
 
 #: What the vocabulary's merges never cross.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKENS = regex.compile(PRE_TOKEN)
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 WORD_END = regex.compile(r"\S(?=\s)")
 NOT_SPACE = regex.compile(r"\S")
@@ -42,6 +44,15 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def token_lengths(enc: tiktoken.Encoding) -> np.ndarray:
+    """Bytes of each token, by id."""
+    lengths = np.zeros(enc.n_vocab, np.int64)
+    for token in enc.token_byte_values():
+        lengths[enc.encode_single_token(token)] = len(token)
+    return lengths
+
+
 def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -58,24 +69,37 @@ def overlapping_chunks(text: str, size: int = CHUNK_CHARS, overlap: int = OVERLA
         start = end.end() - overlap
 
 
+def pre_token_ends(text: str, overlap: int) -> Iterator[int]:
+    """Where pre-tokens end in the first and last ``overlap`` characters.
+    What lies between is skipped: the end of a word shortly before the last
+    characters is a boundary too, so they are divided from there."""
+    last, at = len(text) - overlap, 0
+    for m in PRE_TOKENS.finditer(text):
+        at = m.end()
+        if at > overlap:
+            break
+        yield at
+    else:
+        return
+    word = WORD_END.search(text, max(at, last - overlap) - 1, max(at, last))
+    if at >= last:
+        yield at
+    for m in PRE_TOKENS.finditer(text, word.end() if word else at):
+        if m.end() >= last:
+            yield m.end()
+
+
 def encode_chunk(enc: tiktoken.Encoding, text: str, overlap: int = OVERLAP_CHARS) -> tuple[bytes, list[int]]:
     """Ids of a chunk, and the pre-token boundaries in its first and last
     ``overlap`` characters: each place in the chunk, then the number of ids before it.
     White space is divided by what follows it, so only boundaries behind other
     characters count: up to there a part has the ids that it has in the whole text."""
-    edges = (m.end() for m in regex.finditer(PRE_TOKEN, text) if m.end() <= overlap or m.end() >= len(text) - overlap)
-    ends = [0, *(e for e in edges if NOT_SPACE.match(text, e - 1))]
-    head = [e for e in ends if e <= overlap]
-    tail = [e for e in ends if e > overlap]
-    ids: list[int] = []
-    marks: list[int] = []
-    at = 0
-    for end in [*head, *tail]:
-        ids += enc.encode_ordinary(text[at:end]) if end > at else []
-        at = end
-        marks += [end, len(ids)]
-    ids += enc.encode_ordinary(text[at:])
-    return as_bytes(ids), marks
+    ids = enc.encode_ordinary(text)
+    ends = [0, *(e for e in pre_token_ends(text, overlap) if NOT_SPACE.match(text, e - 1))]
+    # No token crosses a boundary, so the bytes before it tell the tokens before it.
+    places = np.cumsum([len(text[a:b].encode()) for a, b in pairwise([0, *ends])])
+    before = np.searchsorted(np.cumsum(token_lengths(enc)[ids]), places, "right")
+    return as_bytes(ids), [x for mark in zip(ends, before.tolist(), strict=True) for x in mark]
 
 
 def stitch(chunks: list[tuple[bytes, list[int]]]) -> bytes:
