@@ -10,6 +10,7 @@ from shopfloor.functions import schemas
 from shopfloor.operators import faults, ml
 from shopfloor.plans import ingest, reports
 from shopfloor.session import materialize
+from shopfloor.sources import telemetry
 from shopfloor.sources.dumps import parse_messages
 from shopfloor.streaming import jobs as streaming
 from shopfloor.streaming import stateful
@@ -38,6 +39,13 @@ def test_fault_episodes_write_one_row_per_reading(spark, monkeypatch):
     assert sum(rows) == n + 3
 
 
+def test_copies_are_sorted_after_the_shuffle_only(spark):
+    raw = spark.createDataFrame([], schemas.wire_schema(schemas.SENSOR_METRICS))
+    plan = telemetry.conform_sensor_metrics(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan
+    assert "WindowGroupLimit" not in plan
+
+
 def test_behaviour_clusters_make_the_rollup_once(spark):
     n, made = 60, spark.sparkContext.accumulator(0)
 
