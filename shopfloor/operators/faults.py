@@ -6,11 +6,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import rules
-from shopfloor.functions.expressions import literal_map, seconds_between, wear
+from shopfloor.functions.expressions import US_PER_S, literal_map, seconds_between, wear
 from shopfloor.operators import sequence
 from shopfloor.session import materialize
 
@@ -110,35 +110,60 @@ def fault_episodes(flags: DataFrame, max_gap_s: int = 300, bucket_s: int = seque
     successive flagged ones. Readings whose flag is NULL are skipped.
     ``flags`` holds the sensor values too.
 
-    A reading stays one row until its last known flags before it are found;
-    only flagged readings get a row per fault type."""
-    known = {k: F.when(F.col(k).isNotNull(), F.struct(F.col(k).alias("flag"), "ts")).alias(f"_known_{k}") for k in FAULT_SENSOR}
-    # Values of readings without the flag are never looked at.
-    values = [F.when(F.col(k), F.col(s).cast("double")).alias(f"_value_{k}") for k, (s, _) in FAULT_SENSOR.items()]
-    wide = materialize(flags.select("metric_id", M, "ts", *FAULT_SENSOR, *values))
-    wide = sequence.fill_forward(
-        wide.select("*", *known.values()), [M], ["ts", "metric_id"], [f"_known_{k}" for k in known], [f"_prev_{k}" for k in known],
-        bucket_s=bucket_s, inclusive=False,
-    )
-    parts = [
-        F.when(F.col(k), F.struct(F.lit(k).alias("fault_type"), F.col(f"_value_{k}").alias("value"), F.col(f"_prev_{k}").alias("prev")))
-        for k in FAULT_SENSOR
-    ]
-    flagged = wide.select("metric_id", M, "ts", F.explode(F.array_compact(F.array(*parts))).alias("f")).select("metric_id", M, "ts", "f.*")
-    starts = ~F.coalesce(F.col("prev.flag"), F.lit(False)) | (seconds_between("ts", "prev.ts") > max_gap_s)
-    flagged = materialize(flagged.withColumn("_start", starts.cast("int")).drop("prev"), "flagged-readings")
-    flagged = sequence.running_sum(flagged, [M, "fault_type"], ["ts", "metric_id"], "_start", "_ep", bucket_s=bucket_s)
-    g = flagged.groupBy(M, "fault_type", "_ep").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("readings"),
+    Runs are first made within each machine's time buckets, so readings are
+    shuffled once, and not at all if they still lie by their bucket. Only the
+    runs are stored; one that begins with its bucket may continue an earlier
+    one. Each bucket also tells the last known flag in it, which decides that."""
+    x = sequence.with_bucket(flags, bucket_s=bucket_s)
+    within = Window.partitionBy(M, sequence.BUCKET).orderBy("ts", "metric_id")
+    before, so_far = within.rowsBetween(Window.unboundedPreceding, -1), within.rowsBetween(Window.unboundedPreceding, 0)
+    known = {k: F.when(F.col(k).isNotNull(), F.struct(F.col(k).alias("flag"), "ts")) for k in FAULT_SENSOR}
+    x = x.withColumns({f"_prev_{k}": F.last(v, ignorenulls=True).over(before) for k, v in known.items()} | {"_last": F.lead(F.lit(False), 1, True).over(within)})
+    starts = {k: F.col(k) & _starts_run(F.col(f"_prev_{k}"), max_gap_s) for k in FAULT_SENSOR}
+    x = x.withColumns({f"_run_{k}": F.count_if(v).over(so_far) for k, v in starts.items()})
+    parts = []
+    for k, (sensor, _) in FAULT_SENSOR.items():
+        flagged, final = F.coalesce(F.col(k), F.lit(False)), F.when(F.col("_last"), F.coalesce(known[k], F.col(f"_prev_{k}")))
+        part = F.struct(
+            F.lit(k).alias("fault_type"), F.col(f"_run_{k}").alias("run"),
+            F.when(flagged, F.col("ts")).alias("at"), F.when(flagged, F.col(sensor).cast("double")).alias("value"),
+            F.when(flagged, F.col(f"_prev_{k}").isNull()).alias("first"),
+            final["flag"].alias("last_flag"), final["ts"].alias("last_ts"),
+        )
+        parts.append(F.when(flagged | final.isNotNull(), part))
+    x = x.select(M, sequence.BUCKET, F.explode(F.array_compact(F.array(*parts))).alias("f")).select(M, sequence.BUCKET, "f.*")
+    runs = x.groupBy(M, sequence.BUCKET, "fault_type", "run").agg(
+        F.min("at").alias("start_ts"),
+        F.max("at").alias("end_ts"),
+        F.count("at").alias("readings"),
         F.max("value").alias("_max"),
         F.min("value").alias("_min"),
+        F.max("first").alias("_first"),
+        F.max("last_flag").alias("_flag"),
+        F.max("last_ts").alias("_flag_ts"),
+    )
+    runs = materialize(runs.drop(sequence.BUCKET).withColumn("ts", F.coalesce("start_ts", "_flag_ts")), "fault-runs")
+
+    by, order = [M, "fault_type"], ["ts", "run"]
+    last = F.when(F.col("_flag_ts").isNotNull(), F.struct(F.col("_flag").alias("flag"), F.col("_flag_ts").alias("ts")))
+    runs = sequence.fill_forward(runs.withColumn("_known", last), by, order, "_known", "_prev", bucket_s=bucket_s, inclusive=False)
+    runs = runs.where(F.col("readings") > 0).withColumn("_start", (~F.col("_first") | _starts_run(F.col("_prev"), max_gap_s)).cast("int"))
+    g = sequence.running_sum(runs, by, order, "_start", "_ep", bucket_s=bucket_s).groupBy(*by, "_ep").agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("readings").alias("readings"),
+        F.max("_max").alias("_max"),
+        F.min("_min").alias("_min"),
     )
     peak = F.when(F.col("fault_type") == "pressure_drop", F.col("_min")).otherwise(F.col("_max"))
     return g.select(M, "fault_type", "start_ts", "end_ts", "readings", peak.alias("peak"))
 
 
+def _starts_run(prev: F.Column, max_gap_s: int) -> F.Column:
+    """Whether a flagged reading starts a run, by the last known flag before it."""
+    return ~F.coalesce(prev["flag"], F.lit(False)) | (F.unix_micros("ts") - F.unix_micros(prev["ts"]) > max_gap_s * US_PER_S)
+
+
 def alert_episodes(alerts: DataFrame, gap_s: int = 300, bucket_s: int = sequence.DEFAULT_BUCKET_S) -> DataFrame:
     """Threshold alerts merged per machine and sensor into episodes split by
     quiet gaps longer than ``gap_s``."""

@@ -52,6 +52,7 @@ def sensor_state_asof(
     iv: DataFrame,
     bucket_s: int = sequence.DEFAULT_BUCKET_S,
     carry: list[str] | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Each reading with the machine state in force at its time.
 
@@ -59,7 +60,8 @@ def sensor_state_asof(
     readings are ordered per machine by (ts, kind, id) with events and run
     starts before readings at the same instant, so events win ties. Reading
     columns named in ``carry`` ride along in the union, so no join back to
-    the readings is needed."""
+    the readings is needed. With ``keep_bucket`` they also keep their time
+    bucket, so that steps by machine and bucket find them in place."""
     carry = list(carry or [])
     rd_types = {f.name: f.dataType for f in sm.schema.fields}
     nulls = [F.lit(None).cast(rd_types[c]).alias(c) for c in carry]
@@ -77,6 +79,8 @@ def sensor_state_asof(
         F.lit(None).cast(ev_t).alias("_ev"), F.lit(None).cast("timestamp").alias("_run"), *carry,
     )
     u = ev.unionByName(runs).unionByName(rd)
+    if keep_bucket:
+        u = sequence.with_bucket(u, bucket_s=bucket_s)
     u = sequence.fill_forward(u, [M], ["ts", "_k", "_id"], ["_ev", "_run"], ["_st", "_since"], bucket_s=bucket_s)
     return u.where(F.col("_k") == 1).select(
         F.col("_id").alias("metric_id"),
@@ -86,6 +90,7 @@ def sensor_state_asof(
         F.col("_st.event_id").alias("event_id"),
         F.col("_since").alias("status_since"),
         *carry,
+        *[sequence.BUCKET] * keep_bucket,
     )
 
 

@@ -9,6 +9,9 @@ sum) comes from a per-bucket summary with one row per key and bucket. Only
 that summary is ordered per key, and it has as many rows as a key has
 buckets, not readings.
 
+``fill_forward`` keeps the bucket of rows that hold it already (see
+``with_bucket``), so later steps by the same keys and buckets need no shuffle.
+
 All helpers take ``order`` as a list of columns giving a total order within
 a key (for example ``["ts", "event_id"]``), and ``ts`` as the time column the
 bucket is taken from; rows must be ordered by ``ts`` first.
@@ -25,11 +28,12 @@ from shopfloor.functions.expressions import bucket_id
 
 DEFAULT_BUCKET_S = 3600
 
-_B = "_seq_bucket"
+BUCKET = _B = "_seq_bucket"
 
 
-def _with_bucket(df: DataFrame, ts: str, bucket_s: int) -> DataFrame:
-    return df.withColumn(_B, bucket_id(ts, bucket_s))
+def with_bucket(df: DataFrame, ts: str = "ts", bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Rows with the time bucket that they are partitioned by."""
+    return df if _B in df.columns else df.withColumn(_B, bucket_id(ts, bucket_s))
 
 
 def _inner(keys: Sequence[str], order: Sequence[str]) -> Window:
@@ -51,7 +55,7 @@ def previous_row(
 ) -> DataFrame:
     """Add ``prefix + v`` for each value: that column on the previous row of
     the same key in ``order`` (NULL on the key's first row), like ``lag``."""
-    df = _with_bucket(df, ts, bucket_s)
+    df = with_bucket(df, ts, bucket_s)
     packed = F.struct(*[F.col(v) for v in values])
     df = df.withColumn("_seq_prev", F.lag(packed).over(_inner(keys, order)))
     last = (
@@ -77,7 +81,7 @@ def next_row(
     bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Add ``prefix + v``: the value on the next row of the key, like ``lead``."""
-    df = _with_bucket(df, ts, bucket_s)
+    df = with_bucket(df, ts, bucket_s)
     packed = F.struct(*[F.col(v) for v in values])
     df = df.withColumn("_seq_next", F.lead(packed).over(_inner(keys, order)))
     first = (
@@ -114,7 +118,8 @@ def fill_forward(
     This is the as-of join: union the two sides, carry the right side's
     values (NULL on left rows), then fill forward."""
     values, outs = _as_list(value), _as_list(out)
-    df = _with_bucket(df, ts, bucket_s)
+    kept = _B in df.columns
+    df = with_bucket(df, ts, bucket_s)
     end = 0 if inclusive else -1
     w = _inner(keys, order).rowsBetween(Window.unboundedPreceding, end)
     for v, o in zip(values, outs):
@@ -132,7 +137,7 @@ def fill_forward(
     df = df.join(last, [*keys, _B], "left")
     for o in outs:
         df = df.withColumn(o, F.coalesce(F.col(f"_seq_in_{o}"), F.col(f"_seq_seed_{o}")))
-    return df.drop(*[f"_seq_in_{o}" for o in outs], *[f"_seq_seed_{o}" for o in outs], _B)
+    return df.drop(*[f"_seq_in_{o}" for o in outs], *[f"_seq_seed_{o}" for o in outs], *[_B] * (not kept))
 
 
 def fill_backward(
@@ -150,7 +155,7 @@ def fill_backward(
 
     Rows are gone through from the last to the first, so the frame only grows;
     a frame that ends with the bucket would be read anew for each of its rows."""
-    df = _with_bucket(df, ts, bucket_s)
+    df = with_bucket(df, ts, bucket_s)
     backward = Window.partitionBy(*keys, _B).orderBy(*[F.desc(o) for o in order])
     w = backward.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     df = df.withColumn("_seq_in", F.last(F.col(value), ignorenulls=True).over(w))
@@ -196,7 +201,7 @@ def running_max(
 
 
 def _running(df, keys, order, value, out, ts, bucket_s, agg, prep) -> DataFrame:
-    df = _with_bucket(df, ts, bucket_s)
+    df = with_bucket(df, ts, bucket_s)
     v = prep(F.col(value))
     w = _inner(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_seq_in", agg(v).over(w))
