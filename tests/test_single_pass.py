@@ -1,7 +1,7 @@
 """Steps that read or move no more rows than they need."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 from pyarrow import parquet
@@ -119,6 +119,31 @@ def test_live_rows_are_read_without_frames_of_their_own():
     assert list(stateful._rows(iter([frame, frame[:0]]))) == [[1, 0, "a", "idle", 3, None, None, False], [2, 2, "b", None, None, None, 1.5, True]]
 
 
+def test_machines_share_calls_of_the_live_shift_step(spark, tmp_path, monkeypatch):
+    """Many machines, few calls: each still has its own status, counter and shifts, also when silent and after a restart."""
+    monkeypatch.setattr(stateful, "SLOTS", 2)
+    machines, hour = 8, 3600 * 1_000_000
+    day = int(datetime(2024, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
+    columns = "machine_id string, ts_us long, event_id string, status string, cycle_count long"
+    # Each machine starts at 6:00 and stops after as many hours as its number says; then only the first one goes on.
+    starts = [(f"m{i}", day + 6 * hour, f'evt-"{i}', "running", 10 * i) for i in range(machines)]
+    stops = [(f"m{i}", day + (6 + i) * hour, f"evt-{i}", "idle", 10 * i + i) for i in range(1, machines)]
+    later = [("m0", day + 31 * hour, "evt-x", "idle", 5)]
+    found = []
+    for part in (starts + stops, later):
+        spark.createDataFrame(part, columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        rows = spark.readStream.schema(columns).parquet(f"{tmp_path}/in").withColumn("ts", F.timestamp_micros("ts_us")).withWatermark("ts", "10 minutes")
+        query = stateful.shift_oee_components(stateful.timeline(rows)).writeStream.format("parquet").option("path", f"{tmp_path}/out")
+        query = query.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        found.append(max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]))
+    assert max(found) == 2
+    closed = spark.read.parquet(f"{tmp_path}/out").collect()
+    got = sorted((r.machine_id, (r.shift_start_us - day) // hour, r.observed_us // hour, r.run_us // hour, r.cycles) for r in closed)
+    stopped = [row for i in range(1, machines) for row in ((f"m{i}", 6, 8, i, i), (f"m{i}", 14, 8, 0, 0), (f"m{i}", 22, 8, 0, 0))]
+    assert got == [("m0", 6, 8, 8, 0), ("m0", 14, 8, 8, 0), ("m0", 22, 8, 8, 0), *stopped]
+
+
 def test_a_further_load_stores_its_messages_once(spark, tmp_path, monkeypatch):
     def event(i, arrived):
         known = {"event_id": f"evt-{i}", "machine_id": "m", "timestamp": f"2024-01-0{i}T00:00:00.000000Z", "event_type": "status_change", "status": "idle", "cycle_count": i}
